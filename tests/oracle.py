@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = [
@@ -24,33 +24,47 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
     return con.execute(sql).df()
 
 
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 6) if abs(v) < 1e6 else float(f"{v:.9e}")
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime().replace(tzinfo=None)
-    if hasattr(v, "item"):
-        return _norm(v.item())
-    return v
+def _normalize(df: pd.DataFrame) -> pd.DataFrame:
+    out = {}
+    for c in df.columns:
+        s = df[c]
+        if pd.api.types.is_datetime64_any_dtype(s):
+            s = pd.to_datetime(s).dt.tz_localize(None) if getattr(s.dt, "tz", None) else pd.to_datetime(s)
+            s = s.astype("datetime64[us]")
+            out[c] = s.astype("int64").where(s.notna(), np.nan).astype(float)
+        elif pd.api.types.is_bool_dtype(s) or pd.api.types.is_numeric_dtype(s):
+            out[c] = pd.to_numeric(s.astype(object).where(s.notna(), np.nan), errors="coerce").astype(float)
+        elif s.dtype == object and s.map(lambda v: isinstance(v, (bool, np.bool_))).any():
+            out[c] = s.map(lambda v: np.nan if v is None or v is pd.NA else float(v))
+        else:
+            out[c] = s.astype(object).where(s.notna(), None)
+    return pd.DataFrame(out)
 
 
-def rows(df: pd.DataFrame) -> list[tuple]:
-    out = [tuple(_norm(x) for x in r) for r in df.itertuples(index=False, name=None)]
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+def _sorted(df: pd.DataFrame) -> pd.DataFrame:
+    keys = []
+    for c in df.columns:
+        s = df[c]
+        if s.dtype == float:
+            keys.append(s.round(6).rename(c))
+        else:
+            keys.append(s.map(lambda v: "￿" if v is None else str(v)).rename(c))
+    order = pd.concat(keys, axis=1).sort_values(list(df.columns), na_position="last").index
+    return df.loc[order].reset_index(drop=True)
 
 
 def assert_same(spark_df, duck_df: pd.DataFrame, tol: float = 1e-6) -> None:
     sp = spark_df.toPandas()
     assert list(sp.columns) == list(duck_df.columns), (list(sp.columns), list(duck_df.columns))
-    a, b = rows(sp), rows(duck_df)
-    assert len(a) == len(b), (len(a), len(b))
-    for ra, rb in zip(a, b):
-        for x, y in zip(ra, rb):
-            if isinstance(x, float) and isinstance(y, float):
-                assert math.isclose(x, y, rel_tol=tol, abs_tol=tol), (ra, rb)
-            else:
-                assert x == y, (ra, rb)
+    assert len(sp) == len(duck_df), (len(sp), len(duck_df))
+    a, b = _sorted(_normalize(sp)), _sorted(_normalize(duck_df))
+    for c in a.columns:
+        x, y = a[c], b[c]
+        if x.dtype == float and y.dtype == float:
+            xv, yv = x.to_numpy(), y.to_numpy()
+            same = (np.isnan(xv) & np.isnan(yv)) | np.isclose(xv, yv, rtol=tol, atol=tol)
+        else:
+            same = np.array([u == v for u, v in zip(x, y)])
+        if not same.all():
+            i = int(np.argmin(same))
+            raise AssertionError(f"column {c} row {i}: {a.iloc[i].to_dict()} != {b.iloc[i].to_dict()}")
