@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from demandcast.functions.columns import floor_at_zero
 from demandcast.operators.features import FeatureConfig, calendar_of, features_at
 from demandcast.operators.series import step_after
+from demandcast.session import spread_groups
 
 
 @dataclass(frozen=True)
@@ -211,7 +212,7 @@ def direct_forecast(
             row["status"] = "failed"
         return pd.DataFrame([row])
 
-    out = data.groupBy(*gkeys, "h").applyInPandas(fn, schema)
+    out = spread_groups(data, [*gkeys, "h"]).groupBy(*gkeys, "h").applyInPandas(fn, schema)
     out = out.withColumn("ts", step_after(F.col("origin"), F.col("h"), step_seconds))
     return out.select(*keys, "h", "ts", floor_at_zero("yhat").alias("yhat"), "status", "importance")
 
@@ -303,7 +304,7 @@ def recursive_forecast(
             out["status"] = "failed"
         return out
 
-    out = data.groupBy(*gkeys).applyInPandas(fn, schema)
+    out = spread_groups(data, gkeys).groupBy(*gkeys).applyInPandas(fn, schema)
     out = out.withColumn("ts", step_after(F.col("origin"), F.col("h"), step_seconds))
     return out.select(*keys, "h", "ts", "yhat", "status", "importance")
 

@@ -115,9 +115,9 @@ def direct_training_set(
 
 def origin_rows(features: DataFrame, split: DataFrame, keys: Sequence[str], cfg: FeatureConfig) -> DataFrame:
     """The feature row at each series' forecast origin (without ``y``)."""
-    o = split.select(*keys, "origin").where(F.col("origin").isNotNull()).distinct()
+    o = split.where(F.col("origin").isNotNull()).select(*keys, F.col("origin").alias("ts")).distinct()
     f = features.select(*keys, "ts", *cfg.names)
-    return f.join(o, [*keys], "inner").where(F.col("ts") == F.col("origin")).drop("origin")
+    return f.join(o, [*keys, "ts"], "inner")
 
 
 # -- the same features over a NumPy history, for roll-outs inside a task ----

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.operators.series import step_after
+from demandcast.session import spread_groups
 
 
 def smoothing_grid(steps: int = 10) -> np.ndarray:
@@ -157,7 +158,7 @@ def holt_winters(
         "level double, trend double, sse double, status string"
     )
     fn = _group_fn(gkeys, season, horizon, step_seconds, fixed, 2 * season)
-    out = data.groupBy(*gkeys).applyInPandas(fn, schema)
+    out = spread_groups(data, gkeys).groupBy(*gkeys).applyInPandas(fn, schema)
     out = out.withColumn("ts", F.when(F.col("h").isNotNull(), step_after(F.col("origin"), F.col("h"), step_seconds)))
     cols = [*keys, "h", "ts", "yhat", "alpha", "beta", "gamma", "level", "trend", "sse", "status"]
     return out.select(*cols)

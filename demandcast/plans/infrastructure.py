@@ -19,7 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.functions.columns import bucket_start, nan_to_null, seconds_between
-from demandcast.operators import baselines, metrics, series
+from demandcast.operators import baselines, boosting, features, metrics, series
+from demandcast.operators.holt_winters import holt_winters
+from demandcast.operators.sarima import sarima
+from demandcast.plans import backtest
 from demandcast.session import new_run_dir, table_path
 from demandcast.sources.schemas import REQUEST_COUNTS
 
@@ -147,3 +150,141 @@ def late_request_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         "balancer", "timestamp", "value", "received_at",
         seconds_between(hour_end(), F.col("received_at")).cast("long").alias("lateness"),
     )
+
+
+# -- features and models -----------------------------------------------------
+
+FEATURES = features.FeatureConfig(
+    lags=(1, 2, 3, 6, 12, 24, 48), widths=(6, 24), calendar=("hour", "dow")
+)
+BOOST = boosting.BoostParams(n_trees=300, depth=4)
+HISTORY_SHOWN = 96
+MIN_TRAIN = 96  # two seasons of history plus the horizon's worth of lags
+# Given smoothing weights (alpha, beta, gamma) for the fixed-parameter run.
+FIXED_HW = (0.5, 0.1, 0.2)
+# Given coefficients (phi1, phi2, theta1, theta2, seasonal phi, seasonal theta).
+FIXED_SARIMA = (0.5, -0.1, -0.3, 0.1, 0.2, -0.5)
+
+
+def feature_table_infrastructure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly lags, trailing rolling means and deviations and calendar fields."""
+    return features.feature_table(hourly_request_totals(spark, data_dir), KEYS, FEATURES)
+
+
+def recursive_training_set_infrastructure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete training rows with their own value as the one-step target."""
+    return features.recursive_training_set(feature_table_infrastructure(spark, data_dir), KEYS, FEATURES, HORIZON)
+
+
+def _train(spark, data_dir):
+    return holdout_split_requests(spark, data_dir).where(~F.col("is_test"))
+
+
+def holt_winters_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily-season Holt-Winters per balancer over the smoothing grid."""
+    hw = holt_winters(_train(spark, data_dir), KEYS, SEASON, HORIZON, STEP_HOUR)
+    return hw.select("balancer", "h", "ts", "yhat", "alpha", "beta", "gamma", "sse", "status")
+
+
+def holt_winters_fixed_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holt-Winters with the given weights: final state, error and forecast."""
+    hw = holt_winters(_train(spark, data_dir), KEYS, SEASON, HORIZON, STEP_HOUR, fixed=FIXED_HW)
+    return hw.select("balancer", "h", "ts", "yhat", "level", "trend", "sse")
+
+
+def sarima_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SARIMA(2,1,2)(1,1,1,24) per balancer on the training hours."""
+    return sarima(_train(spark, data_dir), KEYS, SEASON, HORIZON, STEP_HOUR)
+
+
+def sarima_fixed_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """48-hour SARIMA forecasts from the given coefficients."""
+    out = sarima(_train(spark, data_dir), KEYS, SEASON, HORIZON, STEP_HOUR, fixed=FIXED_SARIMA)
+    return out.select("balancer", "h", "ts", "yhat")
+
+
+def _training_features(hourly: DataFrame) -> DataFrame:
+    ft = features.feature_table(hourly, KEYS, FEATURES)
+    split = series.holdout_split(hourly, KEYS, HORIZON).select("balancer", "ts", "origin")
+    return ft.join(split, KEYS + ["ts"]).where(F.col("ts") <= F.col("origin")).drop("origin")
+
+
+def _recursive(hourly: DataFrame, reference_mode: bool = False) -> DataFrame:
+    return boosting.recursive_forecast(
+        _training_features(hourly), KEYS, FEATURES, BOOST, HORIZON, STEP_HOUR, reference_mode
+    )
+
+
+def recursive_boosted_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One one-step boosted model per balancer rolled 48 hours ahead."""
+    return _recursive(hourly_request_totals(spark, data_dir)).select("balancer", "h", "ts", "yhat", "status")
+
+
+def recursive_reference_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The roll-out one step late: each step scores the last existing row."""
+    out = _recursive(hourly_request_totals(spark, data_dir), reference_mode=True)
+    return out.select("balancer", "h", "ts", "yhat", "status")
+
+
+def feature_importance_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalized mean split gain per feature of each balancer's recursive model."""
+    models = _recursive(hourly_request_totals(spark, data_dir)).where(F.col("h") == 1)
+    return boosting.importance_table(models, KEYS, FEATURES.names).select("balancer", "feature", "importance", "rank")
+
+
+def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight most important features per balancer, most important first."""
+    imp = feature_importance_requests(spark, data_dir)
+    return imp.where(F.col("rank") <= 8).select("balancer", "rank", "feature", "importance")
+
+
+def pooled_boosted_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One distributed boosted model over all balancers, scored one step ahead.
+
+    Trains on every balancer's complete training rows (no balancer identity)
+    and scores each test hour whose features, built from actual lags, are
+    complete.
+    """
+    hourly = hourly_request_totals(spark, data_dir)
+    ft = features.feature_table(hourly, KEYS, FEATURES)
+    split = series.holdout_split(hourly, KEYS, HORIZON).select("balancer", "ts", "is_test", "origin")
+    rows = features.complete(ft.join(split, KEYS + ["ts"]), FEATURES.names).persist()
+    train = rows.where(F.col("ts") <= F.col("origin")).withColumnRenamed("y", "target")
+    test = rows.where(F.col("is_test"))
+    assembler, model = boosting.pooled_fit(train, FEATURES.names, BOOST)
+    scored = model.transform(assembler.transform(test))
+    return scored.select("balancer", "ts", "y", F.col("prediction").alias("yhat"))
+
+
+def run_backtest(spark: SparkSession, hourly: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+    out = out_dir.rstrip("/")
+    split = series.holdout_split(hourly, KEYS, HORIZON)
+    train = split.where(~F.col("is_test"))
+    boosted = backtest.write(_recursive(hourly), f"{out}/boosted_models")
+    parts = [
+        baselines.naive(split, KEYS, HORIZON, STEP_HOUR).select(
+            "balancer", F.lit("naive").alias("model"), "h", "ts", "yhat", F.lit("ok").alias("status")
+        ),
+        holt_winters(train, KEYS, SEASON, HORIZON, STEP_HOUR).select(
+            "balancer", F.lit("holt_winters").alias("model"), "h", "ts", "yhat", "status"
+        ),
+        sarima(train, KEYS, SEASON, HORIZON, STEP_HOUR).select(
+            "balancer", F.lit("sarima").alias("model"), "h", "ts", "yhat", "status"
+        ),
+        boosted.select("balancer", F.lit("boosted_recursive").alias("model"), "h", "ts", "yhat", "status"),
+    ]
+    return backtest.finish(
+        spark, split, KEYS, parts, boosted, FEATURES.names, ["mae", "rmse", "mape"], MIN_TRAIN, out,
+        HISTORY_SHOWN, ["sarima", "holt_winters", "boosted_recursive"],
+    )
+
+
+def backtest_infrastructure(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The per-balancer 48-hour backtest; returns the scoreboard."""
+    out = out_dir or new_run_dir(spark, "backtest_infrastructure")
+    return run_backtest(spark, hourly_request_totals(spark, data_dir), out)["scores"]
+
+
+def forecast_comparison_infrastructure(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = out_dir or new_run_dir(spark, "forecast_comparison_infrastructure")
+    return run_backtest(spark, hourly_request_totals(spark, data_dir), out)["comparison"]

@@ -179,12 +179,17 @@ def _by_code_split(spark, data_dir):
     return series.holdout_split(daily_units_by_stock_code(spark, data_dir), ["stock_code"], HORIZON)
 
 
+def weekly_baseline_scores(daily: DataFrame, keys: list[str]) -> DataFrame:
+    """Strict weekly seasonal-naive on each series' last 14 days: n, MAE, RMSE, WAPE."""
+    split = series.holdout_split(daily, keys, HORIZON)
+    fc = baselines.seasonal_naive(split, keys, HORIZON, SEASON, STEP_DAY)
+    actual = split.where(F.col("is_test") & F.col("origin").isNotNull())
+    return metrics.score(actual, fc, keys, ["mae", "rmse", "wape"])
+
+
 def baseline_scores_by_stock_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly seasonal-naive scored on every product's last 14 days."""
-    split = _by_code_split(spark, data_dir)
-    fc = baselines.seasonal_naive(split, ["stock_code"], HORIZON, SEASON, STEP_DAY)
-    actual = split.where(F.col("is_test") & F.col("origin").isNotNull())
-    return metrics.score(actual, fc, ["stock_code"], ["mae", "rmse", "wape"])
+    return weekly_baseline_scores(daily_units_by_stock_code(spark, data_dir), ["stock_code"])
 
 
 def holt_winters_retail(spark: SparkSession, data_dir: str) -> DataFrame:

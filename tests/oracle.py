@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 
 import duckdb
@@ -28,6 +29,8 @@ def _normalize(df: pd.DataFrame) -> pd.DataFrame:
     out = {}
     for c in df.columns:
         s = df[c]
+        if s.dtype == object and s.map(lambda v: isinstance(v, datetime.date)).any():
+            s = pd.to_datetime(s)
         if pd.api.types.is_datetime64_any_dtype(s):
             s = pd.to_datetime(s).dt.tz_localize(None) if getattr(s.dt, "tz", None) else pd.to_datetime(s)
             s = s.astype("datetime64[us]")
