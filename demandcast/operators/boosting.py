@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from demandcast.functions.columns import floor_at_zero
 from demandcast.operators.features import FeatureConfig, calendar_of, features_at
 from demandcast.operators.series import step_after
-from demandcast.session import spread_groups
+from demandcast.operators import grouped
 
 
 @dataclass(frozen=True)
@@ -212,7 +212,8 @@ def direct_forecast(
             row["status"] = "failed"
         return pd.DataFrame([row])
 
-    out = spread_groups(data, [*gkeys, "h"]).groupBy(*gkeys, "h").applyInPandas(fn, schema)
+    cols = [*gkeys, "h", "origin", "yhat", "status", "importance"]
+    out = grouped.map_series(data, [*gkeys, "h"], ["_score", "_t"], fn, schema, cols)
     out = out.withColumn("ts", step_after(F.col("origin"), F.col("h"), step_seconds))
     return out.select(*keys, "h", "ts", floor_at_zero("yhat").alias("yhat"), "status", "importance")
 
@@ -304,7 +305,8 @@ def recursive_forecast(
             out["status"] = "failed"
         return out
 
-    out = spread_groups(data, gkeys).groupBy(*gkeys).applyInPandas(fn, schema)
+    cols = [*gkeys, "h", "origin", "yhat", "status", "importance"]
+    out = grouped.map_series(data, gkeys, ["ts"], fn, schema, cols)
     out = out.withColumn("ts", step_after(F.col("origin"), F.col("h"), step_seconds))
     return out.select(*keys, "h", "ts", "yhat", "status", "importance")
 

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.operators.series import step_after
-from demandcast.session import spread_groups
+from demandcast.operators import grouped
 
 
 def smoothing_grid(steps: int = 10) -> np.ndarray:
@@ -58,32 +58,64 @@ def run(
 ):
     """Run the recursion for every parameter row at once.
 
-    Returns ``(level, trend, season, sse)``; ``season[:, j]`` holds the latest
-    season term of positions ``t`` with ``t % m == j`` (``t`` counted from 1).
+    ``y`` is one series (``T``) or a stack of equal-length series (``S x T``).
+    Returns ``(level, trend, season, sse)`` with a leading series axis when
+    ``y`` is 2-D; ``season[..., :, j]`` holds the latest season term of
+    positions ``t`` with ``t % m == j`` (``t`` counted from 1).
     """
     y = np.asarray(y, dtype=float)
+    single = y.ndim == 1
+    y2 = y[None, :] if single else y
     params = np.atleast_2d(params)
     a, b_, g = params[:, 0], params[:, 1], params[:, 2]
-    l0, b0, s0 = state if state is not None else initial_state(y, m)
-    n = params.shape[0]
-    level = np.full(n, float(l0))
-    trend = np.full(n, float(b0))
-    season = np.empty((n, m))
+    if state is not None:
+        l0 = np.full(y2.shape[0], float(state[0]))
+        b0 = np.full(y2.shape[0], float(state[1]))
+        s0 = np.tile(np.asarray(state[2], dtype=float), (y2.shape[0], 1))
+    else:
+        l0 = y2[:, :m].mean(axis=1)
+        b0 = (y2[:, m : 2 * m].mean(axis=1) - l0) / m
+        s0 = y2[:, :m] - l0[:, None]
+    n_s, n_p = y2.shape[0], params.shape[0]
+    level = np.repeat(l0[:, None], n_p, axis=1)
+    trend = np.repeat(b0[:, None], n_p, axis=1)
+    # season[j] holds the terms of positions t with t % m == j, contiguous per step.
+    season = np.empty((m, n_s, n_p))
     for t in range(1, m + 1):
-        season[:, t % m] = s0[t - 1]
-    sse = np.zeros(n)
+        season[t % m] = s0[:, t - 1][:, None]
+    sse = np.zeros((n_s, n_p))
     one_a, one_b, one_g = 1.0 - a, 1.0 - b_, 1.0 - g
-    for t in range(1, len(y) + 1):
-        j = t % m
-        yt = y[t - 1]
-        s_old = season[:, j]
-        lb = level + trend
-        err = yt - (lb + s_old)
-        sse += err * err
-        new_level = a * (yt - s_old) + one_a * lb
-        trend = b_ * (new_level - level) + one_b * trend
-        season[:, j] = g * (yt - lb) + one_g * s_old
-        level = new_level
+    lb = np.empty((n_s, n_p))
+    err = np.empty((n_s, n_p))
+    tmp = np.empty((n_s, n_p))
+    new_level = np.empty((n_s, n_p))
+    for t in range(1, y2.shape[1] + 1):
+        s_old = season[t % m]
+        yt = y2[:, t - 1][:, None]
+        np.add(level, trend, out=lb)
+        np.add(lb, s_old, out=err)
+        np.subtract(yt, err, out=err)
+        np.multiply(err, err, out=tmp)
+        sse += tmp
+        # new level = a (y - s_old) + (1 - a) lb
+        np.subtract(yt, s_old, out=tmp)
+        np.multiply(a, tmp, out=new_level)
+        np.multiply(one_a, lb, out=tmp)
+        new_level += tmp
+        # trend = b (new level - level) + (1 - b) trend
+        np.subtract(new_level, level, out=tmp)
+        tmp *= b_
+        trend *= one_b
+        trend += tmp
+        # season = g (y - lb) + (1 - g) s_old, written in place of s_old
+        np.subtract(yt, lb, out=tmp)
+        tmp *= g
+        s_old *= one_g
+        s_old += tmp
+        level, new_level = new_level, level
+    season = np.moveaxis(season, 0, 2)
+    if single:
+        return level[0], trend[0], season[0], sse[0]
     return level, trend, season, sse
 
 
@@ -96,41 +128,78 @@ def forecast(level: float, trend: float, season_row: np.ndarray, t_last: int, ho
 def fit_best(y: np.ndarray, m: int, grid: np.ndarray | None = None):
     """Grid search; returns ``(params, level, trend, season_row, sse)``."""
     grid = smoothing_grid() if grid is None else grid
-    level, trend, season, sse = run(y, m, grid)
+    level, trend, season, sse = run(np.asarray(y, dtype=float), m, grid)
     i = int(np.argmin(sse))  # first minimum, i.e. the tie-break order of the grid
     return grid[i], level[i], trend[i], season[i], sse[i]
 
 
-def _group_fn(keys, m, horizon, step_seconds, fixed, min_train):
-    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("ts")
-        y = pdf["y"].to_numpy(dtype=float)
-        base = {k: pdf[k].iloc[0] for k in keys}
-        origin = pdf["ts"].iloc[-1]
-        if len(y) < min_train or np.isnan(y).any():
-            status = "too_short" if len(y) < min_train else "failed"
-            if fixed is not None:
-                return pd.DataFrame(columns=[*keys, "h", "origin", "yhat", "alpha", "beta", "gamma", "level", "trend", "sse", "status"])
-            row = {**base, "h": None, "origin": origin, "yhat": None, "alpha": None, "beta": None,
-                   "gamma": None, "level": None, "trend": None, "sse": None, "status": status}
-            return pd.DataFrame([row])
-        if fixed is not None:
-            params = np.array(fixed, dtype=float)
-            lv, tr, se, sse = run(y, m, params)
-            lv, tr, se, sse = lv[0], tr[0], se[0], sse[0]
-        else:
-            params, lv, tr, se, sse = fit_best(y, m)
-        yhat = forecast(lv, tr, se, len(y), horizon)
-        out = pd.DataFrame({"h": np.arange(1, horizon + 1, dtype="int32"), "yhat": yhat})
-        for k in keys:
-            out[k] = base[k]
-        out["origin"] = origin
-        out["alpha"], out["beta"], out["gamma"] = params
-        out["level"], out["trend"], out["sse"] = lv, tr, sse
-        out["status"] = "ok"
-        return out
-
-    return fn
+# Series fitted together in one vectorized pass (bounds the memory of a pass).
+CHUNK = 32
+
+
+def _fit_chunk(ys: np.ndarray, m: int, horizon: int, fixed, grid: np.ndarray):
+    """Fit a stack of equal-length series; returns per-series arrays."""
+    params = np.atleast_2d(np.array(fixed, dtype=float)) if fixed is not None else grid
+    level, trend, season, sse = run(ys, m, params)
+    best = np.zeros(len(ys), dtype=int) if fixed is not None else np.argmin(sse, axis=1)
+    rows = np.arange(len(ys))
+    lv, tr, se, ss = level[rows, best], trend[rows, best], season[rows, best], sse[rows, best]
+    h = np.arange(1, horizon + 1)
+    yhat = lv[:, None] + h[None, :] * tr[:, None] + se[rows[:, None], (ys.shape[1] + h[None, :]) % m]
+    return params[best], lv, tr, ss, yhat
+
+
+def _partition_fn(keys, m, horizon, fixed, min_train):
+    grid = smoothing_grid()
+    out_cols = [*keys, "h", "origin", "yhat", "alpha", "beta", "gamma", "level", "trend", "sse", "status"]
+
+    def fit_series(done: pd.DataFrame) -> pd.DataFrame:
+        outs = []
+        groups = done.groupby(keys, sort=False, dropna=False)
+        ready = []
+        for key, part in groups:
+            key = key if isinstance(key, tuple) else (key,)
+            y = part["y"].to_numpy(dtype=float)
+            origin = part["ts"].iloc[-1]
+            bad = len(y) < min_train or not np.all(np.isfinite(y))
+            if bad:
+                if fixed is None:
+                    row = dict(zip(keys, key))
+                    row.update(h=None, origin=origin, yhat=None, alpha=None, beta=None, gamma=None,
+                               level=None, trend=None, sse=None,
+                               status="too_short" if len(y) < min_train else "failed")
+                    outs.append(pd.DataFrame([row]))
+                continue
+            ready.append((key, y, origin))
+        by_len: dict[int, list] = {}
+        for item in ready:
+            by_len.setdefault(len(item[1]), []).append(item)
+        for items in by_len.values():
+            for i in range(0, len(items), CHUNK):
+                chunk = items[i : i + CHUNK]
+                ys = np.stack([c[1] for c in chunk])
+                params, lv, tr, ss, yhat = _fit_chunk(ys, m, horizon, fixed, grid)
+                n = len(chunk)
+                block = pd.DataFrame({
+                    "h": np.tile(np.arange(1, horizon + 1, dtype="int32"), n),
+                    "origin": np.repeat(np.array([c[2] for c in chunk]), horizon),
+                    "yhat": yhat.ravel(),
+                    "alpha": np.repeat(params[:, 0], horizon),
+                    "beta": np.repeat(params[:, 1], horizon),
+                    "gamma": np.repeat(params[:, 2], horizon),
+                    "level": np.repeat(lv, horizon),
+                    "trend": np.repeat(tr, horizon),
+                    "sse": np.repeat(ss, horizon),
+                    "status": "ok",
+                })
+                for j, k in enumerate(keys):
+                    block[k] = np.repeat(np.array([c[0][j] for c in chunk], dtype=object), horizon)
+                outs.append(block)
+        if not outs:
+            return pd.DataFrame(columns=out_cols)
+        return pd.concat(outs, ignore_index=True)[out_cols]
+
+    return fit_series
 
 
 def holt_winters(
@@ -146,6 +215,11 @@ def holt_winters(
     Returns ``keys..., h, ts, yhat, alpha, beta, gamma, level, trend, sse, status``.
     Series shorter than two seasons get one row with status ``too_short``
     (none at all when ``fixed`` weights are given).
+
+    Rows are hash-partitioned by series and sorted by ``(keys, ts)`` inside
+    each partition; each partition is streamed through ``mapInPandas`` and up
+    to ``CHUNK`` complete series of equal length are fitted together, so a
+    task never holds more than one batch plus one chunk in memory.
     """
     keys = list(keys)
     gkeys = keys or ["_series"]
@@ -157,8 +231,8 @@ def holt_winters(
         f"{key_fields}, h int, origin timestamp_ntz, yhat double, alpha double, beta double, gamma double, "
         "level double, trend double, sse double, status string"
     )
-    fn = _group_fn(gkeys, season, horizon, step_seconds, fixed, 2 * season)
-    out = spread_groups(data, gkeys).groupBy(*gkeys).applyInPandas(fn, schema)
+    fn = _partition_fn(gkeys, season, horizon, fixed, 2 * season)
+    out = grouped.map_series_batches(data, gkeys, ["ts"], fn, schema)
     out = out.withColumn("ts", F.when(F.col("h").isNotNull(), step_after(F.col("origin"), F.col("h"), step_seconds)))
     cols = [*keys, "h", "ts", "yhat", "alpha", "beta", "gamma", "level", "trend", "sse", "status"]
     return out.select(*cols)

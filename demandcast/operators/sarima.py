@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.operators.series import step_after
-from demandcast.session import spread_groups
+from demandcast.operators import grouped
 
 COEFFICIENTS = ["phi1", "phi2", "theta1", "theta2", "sphi", "stheta"]
 
@@ -200,6 +200,7 @@ def sarima(
     schema = f"{key_fields}, h int, origin timestamp_ntz, yhat double, {coef_fields}, css double, status string"
     need = min_train if min_train is not None else 2 * season + 2
     fn = _group_fn(gkeys, season, horizon, fixed, need)
-    out = spread_groups(data, gkeys).groupBy(*gkeys).applyInPandas(fn, schema)
+    cols = [*gkeys, "h", "origin", "yhat", *COEFFICIENTS, "css", "status"]
+    out = grouped.map_series(data, gkeys, ["ts"], fn, schema, cols)
     out = out.withColumn("ts", F.when(F.col("h").isNotNull(), step_after(F.col("origin"), F.col("h"), step_seconds)))
     return out.select(*keys, "h", "ts", "yhat", *COEFFICIENTS, "css", "status")

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandcast.functions.columns import bucket_start, nan_to_null
+from demandcast.operators import grouped
 
 
 def _keys(keys: Sequence[str]) -> list[Column]:
@@ -156,12 +157,12 @@ def resample(
     buckets without a non-null value are dropped.
     """
     b = bucket_start(ts, width).alias(out_ts)
-    grouped = df.groupBy(*_keys(keys), b)
+    buckets = df.groupBy(*_keys(keys), b)
     if how == "sum":
-        return grouped.agg(F.coalesce(F.sum(value), F.lit(0.0)).cast("double").alias(out_value))
+        return buckets.agg(F.coalesce(F.sum(value), F.lit(0.0)).cast("double").alias(out_value))
     if how == "mean":
         return (
-            grouped.agg(
+            buckets.agg(
                 F.avg(value).alias(out_value),
                 F.count(value).alias("n_readings"),
             ).where(F.col("n_readings") > 0)
@@ -184,6 +185,10 @@ def zero_filled_days(
     ``F.min("ts")`` or a literal date), giving the span to fill.
     """
     spans = totals.groupBy(*_keys(keys)).agg(start.alias("_a"), end.alias("_b"))
+    if keys:
+        # The span table is tiny but explodes into the full grid: give the
+        # explode as many tasks as the cluster has slots.
+        spans = spans.repartition(grouped.partition_count(spans), F.xxhash64(*keys))
     grid = spans.select(
         *_keys(keys),
         F.explode(F.sequence("_a", "_b", F.expr("INTERVAL 1 DAY"))).alias(ts),

@@ -57,17 +57,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
     return df.checkpoint(eager=True)
-
-
-def spread_groups(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Hash-partition ``df`` by ``keys`` into enough tasks to use every core.
-
-    Model fits in grouped maps are heavy on CPU but light on bytes, so the
-    adaptive planner would merge their small shuffle into very few tasks.
-    An explicit partition count keeps one group per task slot in rotation;
-    the following ``groupBy(keys)`` reuses this partitioning without another
-    exchange.
-    """
-    spark = df.sparkSession
-    n = max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return df.repartition(n, *keys)
