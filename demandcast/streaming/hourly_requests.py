@@ -3,69 +3,34 @@
 Rows are read in arrival order from a folder of Parquet files.  A row
 belongs to the clock hour of its timestamp; it is late when it arrives more
 than two hours after that hour ends, and late rows go to a side table only.
-For on-time rows the state of each ``(balancer, hour)`` keeps, per 5-minute
-slot, the row with the latest ``received_at`` (ties to the larger value,
-NULL and NaN lowest), and every change re-emits the hour's total.
-
-State is bounded: an hour's state is dropped once the arrival-time
-watermark has passed the end of its lateness allowance, after which no
-on-time row for it can arrive.  Both queries checkpoint to the shared
-folder, so a restart resumes without loss or double counting; the hourly
-table is written as batch-stamped updates (see ``tables``).
+
+On-time rows feed a streaming aggregation keyed by ``(balancer, timestamp)``
+that keeps, per 5-minute slot, the row with the latest ``received_at`` (ties
+to the larger value, NULL and NaN lowest).  It runs in the JVM state store;
+an event-time watermark drops a slot's state once no on-time row can still
+reach it.  Each micro-batch's changed slots are appended to a slot table
+partitioned by day, and the totals of the hours they touch are recomputed
+from it and appended to the hourly table, both stamped with the batch number
+(see ``tables``).  Both queries checkpoint to the shared folder, so a restart
+resumes without loss or double counting.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
+import uuid
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from demandcast.functions.columns import bucket_start, nan_to_null
-from demandcast.plans.infrastructure import LATE_AFTER_SECONDS, hour_end, is_late
+from demandcast.plans.infrastructure import is_late
 from demandcast.session import new_run_dir
 from demandcast.sources.schemas import REQUEST_COUNTS
 from demandcast.streaming import tables
 
-OUTPUT_SCHEMA = "balancer string, hour timestamp, y double, n_slots long"
-STATE_SCHEMA = "slots string"
-# Extra allowance on the arrival-time watermark before an hour's state is dropped.
-WATERMARK_DELAY = "2 hours"
-
-
-def _better(new: tuple, old: tuple) -> bool:
-    """Latest received_at wins; then the larger value, NULL lowest."""
-    if new[0] != old[0]:
-        return new[0] > old[0]
-    if old[1] is None:
-        return new[1] is not None
-    return new[1] is not None and new[1] > old[1]
-
-
-def _update_hour(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    balancer, hour = key
-    if state.hasTimedOut:
-        state.remove()
-        return
-    slots = json.loads(state.get[0]) if state.exists else {}
-    for pdf in batches:
-        for ts, rec, val in zip(pdf["timestamp"], pdf["received_ms"], pdf["value"]):
-            k = str(pd.Timestamp(ts).value)
-            v = None if val is None or pd.isna(val) else float(val)
-            new = (int(rec), v)
-            if k not in slots or _better(new, tuple(slots[k])):
-                slots[k] = list(new)
-    state.update((json.dumps(slots),))
-    hour_ts = pd.Timestamp(hour)
-    expire = hour_ts + pd.Timedelta(hours=1) + pd.Timedelta(seconds=LATE_AFTER_SECONDS)
-    state.setTimeoutTimestamp(int(expire.value // 1_000_000))
-    values = [v for _, v in slots.values() if v is not None]
-    yield pd.DataFrame(
-        {"balancer": [balancer], "hour": [hour_ts], "y": [float(sum(values))], "n_slots": [len(slots)]}
-    )
+# Event-time allowance before a slot's state is dropped.  An on-time row is at
+# most three hours behind its arrival, so six hours keeps every on-time row.
+WATERMARK_DELAY = "6 hours"
 
 
 def read_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
@@ -75,12 +40,46 @@ def read_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet", f
     return reader.parquet(source_dir)
 
 
+def _hours_from_slots(batch: DataFrame, batch_id: int, out: str) -> None:
+    spark = batch.sparkSession
+    slots = batch.select(
+        "balancer",
+        F.col("_slot").cast("timestamp_ntz").alias("timestamp"),
+        F.col("_best.value").alias("value"),
+        F.col("_best.received_at").alias("received_at"),
+    ).withColumn("hour", bucket_start("timestamp", "1 hour")).withColumn("day", F.to_date("hour"))
+    slots = slots.persist()
+    try:
+        days = [r.day for r in slots.select("day").distinct().collect()]
+        if not days:
+            return
+        path = f"{out}/slots/batch_id={int(batch_id)}/attempt={uuid.uuid4().hex}"
+        slots.write.partitionBy("day").parquet(path)
+        hours = slots.select("balancer", "hour").distinct()
+        _write_hours(spark, hours, days, batch_id, out)
+    finally:
+        slots.unpersist()
+
+
+def _write_hours(spark: SparkSession, hours: DataFrame, days: list, batch_id: int, out: str) -> None:
+    """Recompute the totals of the touched hours from the slot table."""
+    every = spark.read.option("basePath", f"{out}/slots").parquet(f"{out}/slots/batch_id=*/attempt=*")
+    touched = every.where(F.col("day").isin(days))
+    current = touched.groupBy("balancer", "timestamp").agg(
+        F.max_by(F.struct("value", "hour"), "batch_id").alias("_v")
+    ).select("balancer", "timestamp", "_v.value", "_v.hour")
+    totals = current.join(hours, ["balancer", "hour"]).groupBy("balancer", "hour").agg(
+        F.coalesce(F.sum("value"), F.lit(0.0)).alias("y"), F.count(F.lit(1)).alias("n_slots")
+    )
+    tables.append_batch(totals, f"{out}/hourly_updates", batch_id)
+
+
 def run(spark: SparkSession, stream: DataFrame, out_dir: str) -> None:
     """Process all available input (resuming from the checkpoints) and stop."""
     out = out_dir.rstrip("/")
-    late = stream.where(is_late())
     late_q = (
-        late.writeStream.format("parquet")
+        stream.where(is_late())
+        .writeStream.format("parquet")
         .option("path", f"{out}/late_rows")
         .option("checkpointLocation", f"{out}/checkpoints/late_rows")
         .trigger(availableNow=True)
@@ -88,35 +87,30 @@ def run(spark: SparkSession, stream: DataFrame, out_dir: str) -> None:
     )
     on_time = stream.where(~is_late()).select(
         "balancer",
-        "timestamp",
-        nan_to_null("value").alias("value"),
-        bucket_start("timestamp", "1 hour").cast("timestamp").alias("hour"),
-        F.col("received_at").cast("timestamp").alias("arrived"),
-        F.floor(F.unix_micros(F.col("received_at").cast("timestamp")) / 1000).alias("received_ms"),
+        F.col("timestamp").cast("timestamp").alias("_slot"),
+        F.struct("received_at", nan_to_null("value").alias("value")).alias("_row"),
     )
-    hourly = (
-        on_time.withWatermark("arrived", WATERMARK_DELAY)
-        .groupBy("balancer", "hour")
-        .applyInPandasWithState(_update_hour, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout)
+    slots = (
+        on_time.withWatermark("_slot", WATERMARK_DELAY)
+        .groupBy("balancer", "_slot")
+        .agg(F.max("_row").alias("_best"))
     )
-    hourly_q = (
-        hourly.writeStream.foreachBatch(lambda df, bid: tables.append_batch(df, f"{out}/hourly_updates", bid))
-        .option("checkpointLocation", f"{out}/checkpoints/hourly")
+    slots_q = (
+        slots.writeStream.foreachBatch(lambda df, bid: _hours_from_slots(df, bid, out))
+        .option("checkpointLocation", f"{out}/checkpoints/slots")
         .outputMode("update")
         .trigger(availableNow=True)
         .start()
     )
     late_q.awaitTermination()
-    hourly_q.awaitTermination()
+    slots_q.awaitTermination()
 
 
 def hourly_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current hourly totals: ``balancer, hour, y, n_slots``."""
     root = f"{out_dir.rstrip('/')}/hourly_updates"
     cur = tables.current(spark, root, ["balancer", "hour"], ["y", "n_slots"])
-    return cur.select(
-        "balancer", F.col("hour").cast("timestamp_ntz").alias("hour"), "y", F.col("n_slots").cast("long").alias("n_slots")
-    )
+    return cur.select("balancer", "hour", "y", F.col("n_slots").cast("long").alias("n_slots"))
 
 
 def late_table(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -128,6 +122,3 @@ def stream_hourly_requests(spark: SparkSession, data_dir: str, out_dir: str | No
     out = out_dir or new_run_dir(spark, "stream_hourly_requests")
     run(spark, read_stream(spark, data_dir, "request_counts.parquet"), out)
     return hourly_table(spark, out)
-
-
-__all__ = ["hour_end", "stream_hourly_requests", "run", "read_stream", "hourly_table", "late_table"]
