@@ -41,8 +41,14 @@ def read_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current value per ``(balancer, timestamp)``; see ``series.current_values``."""
-    raw = read_request_counts(spark, data_dir)
+    """One current value per ``(balancer, timestamp)``; see ``series.current_values``.
+
+    Raw rows are clustered by balancer once: repeats are a few percent, so a
+    map-side combine would save little, and with this clustering the
+    current-value aggregate, the grid, the hourly totals and the features
+    all run inside the same exchange.
+    """
+    raw = read_request_counts(spark, data_dir).repartition("balancer")
     return series.current_values(raw, KEYS, "timestamp", "value", "received_at")
 
 
