@@ -175,10 +175,6 @@ def baseline_scores_retail(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.score(actual, fc, [], ["mae", "rmse", "wape"])
 
 
-def _by_code_split(spark, data_dir):
-    return series.holdout_split(daily_units_by_stock_code(spark, data_dir), ["stock_code"], HORIZON)
-
-
 def weekly_baseline_scores(daily: DataFrame, keys: list[str]) -> DataFrame:
     """Strict weekly seasonal-naive on each series' last 14 days: n, MAE, RMSE, WAPE."""
     split = series.holdout_split(daily, keys, HORIZON)
@@ -198,16 +194,29 @@ def holt_winters_retail(spark: SparkSession, data_dir: str) -> DataFrame:
     return hw.where(F.col("status") == "ok").select("h", "ts", "yhat", "alpha", "beta", "gamma", "sse")
 
 
+def weekly_holt_winters_scores(daily: DataFrame, key: str) -> DataFrame:
+    """Weekly Holt-Winters per series, scored on its last 14 days, with the chosen weights."""
+    split = series.holdout_split(daily, [key], HORIZON)
+    hw = holt_winters(split.where(~F.col("is_test")), [key], SEASON, HORIZON, STEP_DAY)
+    actual = split.where(F.col("is_test") & F.col("origin").isNotNull())
+    scores = metrics.score(actual, hw.where(F.col("h").isNotNull()), [key], ["mae", "rmse", "wape"])
+    params = hw.groupBy(key).agg(F.first("alpha").alias("alpha"), F.first("beta").alias("beta"), F.first("gamma").alias("gamma"))
+    return scores.join(params, key, "left").select(key, "n", "mae", "rmse", "wape", "alpha", "beta", "gamma")
+
+
 def holt_winters_by_stock_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly Holt-Winters per product, scored on its last 14 days."""
-    split = _by_code_split(spark, data_dir)
-    hw = holt_winters(split.where(~F.col("is_test")), ["stock_code"], SEASON, HORIZON, STEP_DAY)
-    actual = split.where(F.col("is_test") & F.col("origin").isNotNull())
-    scores = metrics.score(actual, hw.where(F.col("h").isNotNull()), ["stock_code"], ["mae", "rmse", "wape"])
-    params = hw.groupBy("stock_code").agg(F.first("alpha").alias("alpha"), F.first("beta").alias("beta"), F.first("gamma").alias("gamma"))
-    return scores.join(params, "stock_code", "left").select(
-        "stock_code", "n", "mae", "rmse", "wape", "alpha", "beta", "gamma"
-    )
+    return weekly_holt_winters_scores(daily_units_by_stock_code(spark, data_dir), "stock_code")
+
+
+def baseline_scores_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly seasonal-naive scored on every market's last 14 days."""
+    return weekly_baseline_scores(daily_units_by_country(spark, data_dir), ["country"])
+
+
+def holt_winters_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly Holt-Winters per market, scored on its last 14 days."""
+    return weekly_holt_winters_scores(daily_units_by_country(spark, data_dir), "country")
 
 
 def best_model_by_stock_code(spark: SparkSession, data_dir: str) -> DataFrame:

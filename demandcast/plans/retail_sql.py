@@ -79,22 +79,29 @@ WHERE a.is_test AND a.origin IS NOT NULL"""
 
 BASELINE_SCORES_RETAIL = _with(_KEPT, _DAILY, _SPLIT, _SNAIVE) + _SCORE
 
-BASELINE_SCORES_BY_STOCK_CODE = _with(_KEPT, _by("stock_code")) + """,
-split AS (SELECT stock_code, ts, y, is_test,
-                 max(CASE WHEN NOT is_test THEN ts END) OVER (PARTITION BY stock_code) AS origin
-          FROM (SELECT *, row_number() OVER (PARTITION BY stock_code ORDER BY ts DESC) <= 14 AS is_test FROM daily)),
+
+def _weekly_scores(key: str) -> str:
+    return _with(_KEPT, _by(key)) + f""",
+split AS (SELECT {key}, ts, y, is_test,
+                 max(CASE WHEN NOT is_test THEN ts END) OVER (PARTITION BY {key}) AS origin
+          FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY ts DESC) <= 14 AS is_test FROM daily)),
 snaive AS (
-  SELECT o.stock_code, o.origin + r.h * INTERVAL 1 DAY AS ts, s.y AS yhat
-  FROM (SELECT DISTINCT stock_code, origin FROM split WHERE origin IS NOT NULL) o CROSS JOIN range(1, 15) r(h)
-  LEFT JOIN split s ON s.stock_code = o.stock_code AND NOT s.is_test
+  SELECT o.{key}, o.origin + r.h * INTERVAL 1 DAY AS ts, s.y AS yhat
+  FROM (SELECT DISTINCT {key}, origin FROM split WHERE origin IS NOT NULL) o CROSS JOIN range(1, 15) r(h)
+  LEFT JOIN split s ON s.{key} = o.{key} AND NOT s.is_test
        AND s.ts = o.origin + (r.h - 7 * ceil(r.h / 7.0)::INTEGER) * INTERVAL 1 DAY)
-SELECT a.stock_code, count(f.yhat)::BIGINT AS n,
+SELECT a.{key}, count(f.yhat)::BIGINT AS n,
   CASE WHEN count(f.yhat) = count(*) THEN avg(abs(a.y - f.yhat)) END AS mae,
   CASE WHEN count(f.yhat) = count(*) THEN sqrt(avg((a.y - f.yhat) * (a.y - f.yhat))) END AS rmse,
   CASE WHEN count(f.yhat) = count(*) AND sum(abs(a.y)) <> 0 THEN 100 * sum(abs(a.y - f.yhat)) / sum(abs(a.y)) END AS wape
-FROM split a LEFT JOIN snaive f ON a.stock_code = f.stock_code AND a.ts = f.ts
+FROM split a LEFT JOIN snaive f ON a.{key} = f.{key} AND a.ts = f.ts
 WHERE a.is_test AND a.origin IS NOT NULL
-GROUP BY a.stock_code"""
+GROUP BY a.{key}"""
+
+
+BASELINE_SCORES_BY_STOCK_CODE = _weekly_scores("stock_code")
+
+BASELINE_SCORES_BY_COUNTRY = _weekly_scores("country")
 
 _FT = f"""
 ft AS ({feature_select('daily', [], _LAGS, _WIDTHS, _CAL)})"""
