@@ -27,24 +27,24 @@ from demandcast.plans import infrastructure, retail
 from demandcast.session import new_run_dir
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def _mark_applied(spark: SparkSession, root: str, batch: str) -> None:
-    spark.createDataFrame([(batch,)], "batch string").write.mode("errorifexists").json(
-        f"{root}/_applied/batch={batch}/attempt={uuid.uuid4().hex}"
-    )
+    """Write the batch's marker file after its data is committed."""
+    p, fs = _fs(spark, f"{root}/_applied/{batch}.{uuid.uuid4().hex}.done")
+    out = fs.create(p, False)
+    out.write(bytearray(batch.encode()))
+    out.close()
 
 
 def _is_applied(spark: SparkSession, root: str, batch: str) -> bool:
-    marker = f"{root}/_applied/batch={batch}"
-    if not _exists(spark, marker):
-        return False
-    done = spark.read.json(f"{marker}/attempt=*")
-    return done.limit(1).count() > 0
+    p, fs = _fs(spark, f"{root}/_applied/{batch}.*.done")
+    found = fs.globStatus(p)
+    return found is not None and len(found) > 0
 
 
 # -- request counts, one arrival day per batch --------------------------------
