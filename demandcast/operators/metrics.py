@@ -104,3 +104,15 @@ def best_by(
     )
     allkeys = scores.select(*keys).distinct()
     return allkeys.join(best, list(keys), "left")
+
+
+def round_scores(scores: DataFrame, decimals: int = 3, percent_decimals: int = 2) -> DataFrame:
+    """Round error columns for reports: MAE and RMSE to ``decimals``, percents to ``percent_decimals``."""
+    out = scores
+    for c in ("mae", "rmse"):
+        if c in scores.columns:
+            out = out.withColumn(c, F.round(c, decimals))
+    for c in ("mape", "wape"):
+        if c in scores.columns:
+            out = out.withColumn(c, F.round(c, percent_decimals))
+    return out

@@ -26,6 +26,7 @@ from demandcast.operators.holt_winters import holt_winters
 from demandcast.operators.sarima import sarima
 from demandcast.plans import backtest
 from demandcast.session import new_run_dir, table_path
+from demandcast.sources import readers
 from demandcast.sources.schemas import RETAIL_COLUMNS, RETAIL_LINES
 
 log = logging.getLogger(__name__)
@@ -73,7 +74,7 @@ def combine_retail_extracts(spark: SparkSession, data_dir: str, out_dir: str | N
     extracts = [lines.where(F.col("sheet") == s) for s in extract_names(lines)]
     combined = combine_extracts(extracts)
     out = out_dir or new_run_dir(spark, "combine_retail_extracts")
-    combined.write.mode("errorifexists").option("header", True).csv(f"{out.rstrip('/')}/combined_csv")
+    readers.write_csv(combined, f"{out.rstrip('/')}/combined_csv")
     report = combined.agg(F.count(F.lit(1)), F.min("invoice_date"), F.max("invoice_date")).first()
     log.info("combined %s lines from %s to %s", *report)
     return combined
