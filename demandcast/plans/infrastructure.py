@@ -7,10 +7,11 @@ totals clock hours, holds out the last 48 hours and scores forecasts.
 
 Partitioning: the current-value step groups by ``(balancer, timestamp)``
 with map-side combine; every later step is keyed by ``balancer`` and runs
-inside one exchange on that key (grid, interpolation, hourly totals, lags
-and rolling statistics are windows or aggregates whose clustering the
-balancer partitioning already satisfies).  A balancer's rows are bounded
-by the fixed time span, so no task holds more than one span of one series.
+inside one more exchange on that key (grid, interpolation, hourly totals,
+lags and rolling statistics are windows or aggregates whose clustering the
+balancer partitioning already satisfies).  After the first step a
+balancer's rows are its distinct slots, bounded by the fixed time span, so
+no task holds more than one span of one series.
 """
 
 from __future__ import annotations
@@ -43,12 +44,12 @@ def read_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current value per ``(balancer, timestamp)``; see ``series.current_values``.
 
-    Raw rows are clustered by balancer once: repeats are a few percent, so a
-    map-side combine would save little, and with this clustering the
-    current-value aggregate, the grid, the hourly totals and the features
-    all run inside the same exchange.
+    Repeats are combined map-side and raw rows are shuffled on
+    ``(balancer, timestamp)``, so even a balancer holding a large share of
+    all rows (through redeliveries) is spread over many tasks; the later
+    per-balancer steps only see its distinct slots, bounded by the span.
     """
-    raw = read_request_counts(spark, data_dir).repartition("balancer")
+    raw = read_request_counts(spark, data_dir)
     return series.current_values(raw, KEYS, "timestamp", "value", "received_at")
 
 
