@@ -105,15 +105,15 @@ def fit(X: np.ndarray, y: np.ndarray, p: BoostParams) -> Booster:
     n_rows = max(1, int(round(n * p.subsample)))
     lam = p.l2
     all_rows = np.arange(n)
+    n_cuts = np.array([len(c) for c in cuts])
     for t in range(p.n_trees):
         rows = np.sort(rng.choice(n, n_rows, replace=False)) if n_rows < n else all_rows
         cols = np.sort(rng.choice(nf, n_cols, replace=False))
         nc = len(cols)
         g = (pred - y)[rows]
-        b = bins[rows][:, cols] + (np.arange(nc) * nb)[None, :]
+        b = bins[np.ix_(rows, cols)] + (np.arange(nc) * nb)[None, :]
         gw = np.repeat(g, nc)
-        ncut = np.array([len(cuts[c]) for c in cols])
-        cut_ok = np.arange(nb - 1)[None, None, :] < ncut[None, :, None]
+        cut_ok = np.arange(nb - 1)[None, :] < n_cuts[cols][:, None]
         node = np.zeros(n, dtype=np.int64)
         for d in range(p.depth):
             first, width = 2**d - 1, 2**d
@@ -121,17 +121,19 @@ def fit(X: np.ndarray, y: np.ndarray, p: BoostParams) -> Booster:
             idx = (local[:, None] * (nc * nb) + b).ravel()
             size = width * nc * nb
             G = np.bincount(idx, weights=gw, minlength=size).reshape(width, nc, nb)
-            H = np.bincount(idx, minlength=size).astype(float).reshape(width, nc, nb)
+            H = np.bincount(idx, minlength=size).reshape(width, nc, nb)
             GL = np.cumsum(G, axis=2)[:, :, :-1]
             HL = np.cumsum(H, axis=2)[:, :, :-1]
-            Gt = G.sum(axis=2)[:, :, None]
-            Ht = H.sum(axis=2)[:, :, None]
-            GR, HR = Gt - GL, Ht - HL
-            gain = 0.5 * (GL**2 / (HL + lam) + GR**2 / (HR + lam) - Gt**2 / (Ht + lam))
-            valid = (HL >= p.min_child_weight) & (HR >= p.min_child_weight) & cut_ok
-            flat = np.where(valid, gain, -np.inf).reshape(width, -1)
+            # Node totals are the same for every feature of a node.
+            Gt = np.bincount(local, weights=g, minlength=width)
+            Ht = np.bincount(local, minlength=width).astype(float)
+            GR = Gt[:, None, None] - GL
+            HR = Ht[:, None, None] - HL
+            score = GL * GL / (HL + lam) + GR * GR / (HR + lam)
+            valid = (HL >= p.min_child_weight) & (HR >= p.min_child_weight) & cut_ok[None, :, :]
+            flat = np.where(valid, score, -np.inf).reshape(width, -1)
             best = np.argmax(flat, axis=1)
-            best_gain = flat[np.arange(width), best]
+            best_gain = 0.5 * (flat[np.arange(width), best] - Gt * Gt / (Ht + lam))
             for k in np.nonzero(best_gain > 1e-12)[0]:
                 ci, cb = divmod(int(best[k]), nb - 1)
                 j = int(cols[ci])
