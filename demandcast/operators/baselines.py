@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandcast.operators.series import future_grid, step_after
@@ -63,3 +63,35 @@ def seasonal_naive(
     return grid.join(src, [*keys, "_src"], "left").select(
         *keys, h.cast("int").alias("h"), "ts", "yhat"
     )
+
+
+def with_baseline(
+    split: DataFrame,
+    keys: Sequence[str],
+    horizon: int,
+    season: int | None,
+) -> DataFrame:
+    """Add ``h`` and the strict baseline ``yhat`` to the test rows of a split.
+
+    For a series on a regular grid (every step present, as the grid and
+    zero-fill steps produce), the value one season back from test step ``h``
+    is ``m * ceil(h / m)`` rows earlier, so the strict seasonal-naive forecast
+    needs only ``ceil(horizon / m)`` constant-offset lags in the window the
+    split already uses: no forecast table and no join back to the actuals.
+    With ``season=None`` it is the last-value naive forecast (the origin's
+    value).  Training rows get NULL ``h`` and ``yhat``.
+    """
+    part = Window.partitionBy(*keys) if keys else Window.partitionBy()
+    w = part.orderBy("ts")
+    h = F.sum(F.col("is_test").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    out = split.withColumn("h", F.when(F.col("is_test"), h.cast("int")))
+    if season is None:
+        origin_value = F.max(F.when(F.col("ts") == F.col("origin"), F.col("y"))).over(part)
+        yhat = origin_value
+    else:
+        k = F.ceil(F.col("h") / F.lit(season))
+        yhat = None
+        for i in range(1, -(-horizon // season) + 1):
+            lagged = F.lag("y", i * season).over(w)
+            yhat = F.when(k == i, lagged) if yhat is None else yhat.when(k == i, lagged)
+    return out.withColumn("yhat", F.when(F.col("is_test") & F.col("origin").isNotNull(), yhat))

@@ -69,6 +69,15 @@ def score_aligned(
     )
 
 
+def score_test_rows(split: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
+    """Scores per series from a split whose test rows carry their own ``yhat``.
+
+    Only series with a training part (non-NULL ``origin``) are scored.
+    """
+    rows = split.where(F.col("is_test") & F.col("origin").isNotNull())
+    return score_aligned(rows, list(keys), metrics)
+
+
 def score(
     actuals: DataFrame,
     forecasts: DataFrame,

@@ -157,10 +157,8 @@ def seasonal_naive_energy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def baseline_scores_energy(spark: SparkSession, data_dir: str) -> DataFrame:
-    split = _split(spark, data_dir)
-    fc = baselines.seasonal_naive(split, KEYS, HORIZON, SEASON, STEP_HOUR)
-    actual = split.where(F.col("is_test") & F.col("origin").isNotNull())
-    return metrics.score(actual, fc, KEYS, ["mae", "rmse", "wape"])
+    split = baselines.with_baseline(_split(spark, data_dir), KEYS, HORIZON, SEASON)
+    return metrics.score_test_rows(split, KEYS, ["mae", "rmse", "wape"])
 
 
 def feature_table_energy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -128,9 +128,8 @@ def test_actuals(split: DataFrame) -> DataFrame:
 
 def baseline_scores_infrastructure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last-value naive scored by MAE, RMSE and MAPE per balancer."""
-    split = holdout_split_requests(spark, data_dir)
-    fc = baselines.naive(split, KEYS, HORIZON, STEP_HOUR)
-    return metrics.score(test_actuals(split), fc, KEYS, ["mae", "rmse", "mape"])
+    split = baselines.with_baseline(holdout_split_requests(spark, data_dir), KEYS, HORIZON, None)
+    return metrics.score_test_rows(split, KEYS, ["mae", "rmse", "mape"])
 
 
 def future_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -170,18 +170,14 @@ def seasonal_naive_reference_mode(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def baseline_scores_retail(spark: SparkSession, data_dir: str) -> DataFrame:
-    split = _split(spark, data_dir)
-    fc = baselines.seasonal_naive(split, [], HORIZON, SEASON, STEP_DAY)
-    actual = split.where(F.col("is_test") & F.col("origin").isNotNull())
-    return metrics.score(actual, fc, [], ["mae", "rmse", "wape"])
+    split = baselines.with_baseline(_split(spark, data_dir), [], HORIZON, SEASON)
+    return metrics.score_test_rows(split, [], ["mae", "rmse", "wape"])
 
 
 def weekly_baseline_scores(daily: DataFrame, keys: list[str]) -> DataFrame:
     """Strict weekly seasonal-naive on each series' last 14 days: n, MAE, RMSE, WAPE."""
-    split = series.holdout_split(daily, keys, HORIZON)
-    fc = baselines.seasonal_naive(split, keys, HORIZON, SEASON, STEP_DAY)
-    actual = split.where(F.col("is_test") & F.col("origin").isNotNull())
-    return metrics.score(actual, fc, keys, ["mae", "rmse", "wape"])
+    split = baselines.with_baseline(series.holdout_split(daily, keys, HORIZON), keys, HORIZON, SEASON)
+    return metrics.score_test_rows(split, keys, ["mae", "rmse", "wape"])
 
 
 def baseline_scores_by_stock_code(spark: SparkSession, data_dir: str) -> DataFrame:
