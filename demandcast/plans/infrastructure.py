@@ -24,7 +24,7 @@ from demandcast.operators import baselines, boosting, features, metrics, series
 from demandcast.operators.holt_winters import holt_winters
 from demandcast.operators.sarima import sarima
 from demandcast.plans import backtest
-from demandcast.session import new_run_dir, table_path
+from demandcast.session import cut_lineage, new_run_dir, table_path
 from demandcast.sources.schemas import REQUEST_COUNTS
 
 KEYS = ["balancer"]
@@ -254,7 +254,10 @@ def pooled_boosted_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     hourly = hourly_request_totals(spark, data_dir)
     ft = features.feature_table(hourly, KEYS, FEATURES)
     split = series.holdout_split(hourly, KEYS, HORIZON).select("balancer", "ts", "is_test", "origin")
-    rows = features.complete(ft.join(split, KEYS + ["ts"]), FEATURES.names).persist()
+    # Training iterates over these rows hundreds of times: cut the lineage
+    # with a reliable checkpoint so a lost executor re-reads instead of
+    # recomputing the whole feature pipeline.
+    rows = cut_lineage(features.complete(ft.join(split, KEYS + ["ts"]), FEATURES.names))
     train = rows.where(F.col("ts") <= F.col("origin")).withColumnRenamed("y", "target")
     test = rows.where(F.col("is_test"))
     assembler, model = boosting.pooled_fit(train, FEATURES.names, BOOST)
