@@ -220,3 +220,26 @@ def test_direct_forecast_ignores_test_values_and_floors(spark):
     assert len(outs[0]) == 24 and (outs[0].status == "ok").all()
     assert (outs[0].yhat >= 0).all()
     np.testing.assert_array_equal(outs[0].yhat.to_numpy(float), outs[1].yhat.to_numpy(float))
+
+
+def test_pooled_model_ignores_test_values(spark):
+    cfg = features.FeatureConfig(lags=(1, 2, 24), widths=(6,), calendar=("hour",))
+    params = boosting.BoostParams(n_trees=8, depth=3)
+    panel = _panel(n=3, hours=200)
+    changed = {k: np.concatenate([v[:-24], v[-24:] * 2]) for k, v in panel.items()}
+    probe = None
+    preds = []
+    for data in (panel, changed):
+        df = _series_df(spark, data)
+        ft = features.feature_table(df, ["k"], cfg)
+        split = series.holdout_split(df, ["k"], 24).select("k", "ts", "is_test", "origin")
+        rows = features.complete(ft.join(split, ["k", "ts"]), cfg.names)
+        train = rows.where("ts <= origin").withColumnRenamed("y", "target")
+        assert train.where("is_test").count() == 0
+        assembler, model = boosting.pooled_fit(train, cfg.names, params)
+        if probe is None:
+            probe = rows.where("is_test").select(*cfg.names).orderBy(*cfg.names)
+        out = model.transform(assembler.transform(probe)).select("prediction").toPandas()
+        preds.append(out.prediction.to_numpy())
+    assert np.all(np.isfinite(preds[0]))
+    np.testing.assert_allclose(preds[0], preds[1])
