@@ -328,11 +328,21 @@ def importance_table(models: DataFrame, keys: Sequence[str], names: Sequence[str
     return rows.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
-def pooled_fit(training: DataFrame, names: Sequence[str], params: BoostParams):
-    """Distributed MLlib boosted trees over a training table of any size."""
+def pooled_fit(training: DataFrame, names: Sequence[str], params: BoostParams, order: Sequence[str] = ()):
+    """Distributed MLlib boosted trees over a training table of any size.
+
+    MLlib's row subsampling and split sampling depend on which rows each
+    partition holds and in what order, so the table is first hash-partitioned
+    and sorted by ``order`` (unique row keys): the same rows then always give
+    the same model, including after a task retry.
+    """
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import GBTRegressor
 
+    if order:
+        n = grouped.partition_count(training)
+        training = training.repartition(n, *order).sortWithinPartitions(*order)
+
     assembler = VectorAssembler(inputCols=list(names), outputCol="_features")
     gbt = GBTRegressor(
         featuresCol="_features",

@@ -260,7 +260,7 @@ def pooled_boosted_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = cut_lineage(features.complete(ft.join(split, KEYS + ["ts"]), FEATURES.names))
     train = rows.where(F.col("ts") <= F.col("origin")).withColumnRenamed("y", "target")
     test = rows.where(F.col("is_test"))
-    assembler, model = boosting.pooled_fit(train, FEATURES.names, BOOST)
+    assembler, model = boosting.pooled_fit(train, FEATURES.names, BOOST, order=["balancer", "ts"])
     scored = model.transform(assembler.transform(test))
     return scored.select("balancer", "ts", "y", F.col("prediction").alias("yhat"))
 

@@ -236,7 +236,7 @@ def test_pooled_model_ignores_test_values(spark):
         rows = features.complete(ft.join(split, ["k", "ts"]), cfg.names)
         train = rows.where("ts <= origin").withColumnRenamed("y", "target")
         assert train.where("is_test").count() == 0
-        assembler, model = boosting.pooled_fit(train, cfg.names, params)
+        assembler, model = boosting.pooled_fit(train, cfg.names, params, order=["k", "ts"])
         if probe is None:
             probe = rows.where("is_test").select(*cfg.names).orderBy(*cfg.names)
         out = model.transform(assembler.transform(probe)).select("prediction").toPandas()
