@@ -99,9 +99,45 @@ def shift_timestamp(ts: str | Column, steps: str | Column | int, unit: str) -> C
     raise ValueError(f"unknown unit {unit!r}")
 
 
+def epoch_micros(ts: str | Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a ``timestamp_ntz`` wall-clock time.
+
+    Built from the date and time-of-day fields, which do not depend on the
+    session time zone; interval functions that convert to a zoned timestamp
+    internally would shift times across a daylight-saving change.
+    """
+    c = col_(ts)
+    days = F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("long")
+    whole = days * 86400 + F.hour(c).cast("long") * 3600 + F.minute(c).cast("long") * 60
+    return whole * 1_000_000 + (F.date_part(F.lit("SECOND"), c) * 1_000_000).cast("long")
+
+
+def micros_between(start: str | Column, end: str | Column) -> Column:
+    """Microseconds from ``start`` to ``end`` (``timestamp_ntz``), zone-free."""
+    return epoch_micros(end) - epoch_micros(start)
+
+
 def seconds_between(start: str | Column, end: str | Column) -> Column:
-    """Whole seconds from ``start`` to ``end`` (works on ``timestamp_ntz``)."""
-    return F.timestamp_diff("SECOND", col_(start), col_(end))
+    """Whole seconds from ``start`` to ``end``, rounded down."""
+    return F.floor(micros_between(start, end) / 1_000_000).cast("long")
+
+
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def ntz_as_utc(c: str | Column) -> Column:
+    """A ``timestamp_ntz`` wall-clock time as the zoned instant with that UTC time.
+
+    Independent of the session time zone, so no wall-clock time is shifted by
+    a daylight-saving gap (a plain cast would be).
+    """
+    return F.timestamp_micros(epoch_micros(c))
+
+
+def utc_as_ntz(c: str | Column) -> Column:
+    """Inverse of :func:`ntz_as_utc`."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(col_(c)), _epoch_ntz())
 
 
 def floor_at_zero(c: str | Column) -> Column:

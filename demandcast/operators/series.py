@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandcast.functions.columns import bucket_start, nan_to_null
+from demandcast.functions.columns import bucket_start, micros_between, nan_to_null
 from demandcast.operators import grouped
 
 
@@ -89,7 +89,7 @@ def regularize(
     on_grid = (
         df.select(*_keys(keys), F.col(ts).alias("_t"), F.col(value).alias("_v"))
         .withColumn("_first", first)
-        .withColumn("_us", F.timestamp_diff("MICROSECOND", F.col("_first"), F.col("_t")))
+        .withColumn("_us", micros_between("_first", "_t"))
         .where(F.col("_us") % (step * 1_000_000) == 0)
         .withColumn("_pos", (F.col("_us") / (step * 1_000_000)).cast("long"))
         .drop("_us")

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.functions.columns import bucket_start, nan_to_null, seconds_between
+from demandcast.functions.columns import bucket_start, micros_between, nan_to_null, seconds_between
 from demandcast.operators import baselines, boosting, features, metrics, series
 from demandcast.operators.holt_winters import holt_winters
 from demandcast.operators.sarima import sarima
@@ -146,7 +146,7 @@ def hour_end(ts: str = "timestamp"):
 
 def is_late(ts: str = "timestamp", received: str = "received_at"):
     """Arrived more than the allowance after the end of its clock hour."""
-    return F.timestamp_diff("MICROSECOND", hour_end(ts), F.col(received)) > LATE_AFTER_SECONDS * 1_000_000
+    return micros_between(hour_end(ts), F.col(received)) > LATE_AFTER_SECONDS * 1_000_000
 
 
 def late_request_rows(spark: SparkSession, data_dir: str) -> DataFrame:

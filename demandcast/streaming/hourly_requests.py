@@ -22,7 +22,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.functions.columns import bucket_start, nan_to_null
+from demandcast.functions.columns import bucket_start, nan_to_null, ntz_as_utc, utc_as_ntz
 from demandcast.plans.infrastructure import is_late
 from demandcast.session import new_run_dir
 from demandcast.sources.schemas import REQUEST_COUNTS
@@ -44,7 +44,7 @@ def _hours_from_slots(batch: DataFrame, batch_id: int, out: str) -> None:
     spark = batch.sparkSession
     slots = batch.select(
         "balancer",
-        F.col("_slot").cast("timestamp_ntz").alias("timestamp"),
+        utc_as_ntz("_slot").alias("timestamp"),
         F.col("_best.value").alias("value"),
         F.col("_best.received_at").alias("received_at"),
     ).withColumn("hour", bucket_start("timestamp", "1 hour")).withColumn("day", F.to_date("hour"))
@@ -87,7 +87,7 @@ def run(spark: SparkSession, stream: DataFrame, out_dir: str) -> None:
     )
     on_time = stream.where(~is_late()).select(
         "balancer",
-        F.col("timestamp").cast("timestamp").alias("_slot"),
+        ntz_as_utc("timestamp").alias("_slot"),
         F.struct("received_at", nan_to_null("value").alias("value")).alias("_row"),
     )
     slots = (
