@@ -169,3 +169,30 @@ def test_approx_describe_rank_bound(spark, data_root):
             lo, hi = np.searchsorted(vals, q, "left") + 1, np.searchsorted(vals, q, "right")
             assert lo <= hi, "quantile must be one of the readings"
             assert min(abs(k - p * n) for k in (lo, hi)) <= 0.01 * n or lo <= p * n <= hi
+
+
+def test_current_values_law_repeats_change_only_counts(spark, data_root):
+    import os
+
+    from demandcast.plans import infrastructure
+
+    raw = infrastructure.read_request_counts(spark, os.path.join(data_root, "odd"))
+    once = series.current_values(raw, ["balancer"], "timestamp", "value", "received_at").toPandas()
+    twice = series.current_values(raw.unionByName(raw), ["balancer"], "timestamp", "value", "received_at").toPandas()
+    key = ["balancer", "timestamp"]
+    a, b = once.sort_values(key).reset_index(drop=True), twice.sort_values(key).reset_index(drop=True)
+    pd.testing.assert_frame_equal(a.drop(columns="n_rows"), b.drop(columns="n_rows"))
+    assert (b.n_rows == 2 * a.n_rows).all()
+
+
+def test_hourly_totals_keep_the_interpolated_sum(spark, data_root):
+    import os
+
+    from demandcast.plans import infrastructure
+
+    d = os.path.join(data_root, "odd")
+    grid = infrastructure.request_grid_interpolated(spark, d).groupBy("balancer").agg(F.sum("value").alias("s"))
+    hourly = infrastructure.hourly_request_totals(spark, d).groupBy("balancer").agg(F.sum("y").alias("s"))
+    got = {r.balancer: r.s for r in hourly.collect()}
+    for r in grid.collect():
+        assert got[r.balancer] == pytest.approx(r.s or 0.0, rel=1e-9)
