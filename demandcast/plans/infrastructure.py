@@ -16,7 +16,7 @@ no task holds more than one span of one series.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandcast.functions.columns import bucket_start, micros_between, nan_to_null, seconds_between
@@ -297,3 +297,50 @@ def backtest_infrastructure(spark: SparkSession, data_dir: str, out_dir: str | N
 def forecast_comparison_infrastructure(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     out = out_dir or new_run_dir(spark, "forecast_comparison_infrastructure")
     return run_backtest(spark, hourly_request_totals(spark, data_dir), out)["comparison"]
+
+
+# -- rolling-origin evaluation -------------------------------------------------
+
+FOLDS = 4
+
+
+def rolling_origin_split(hourly: DataFrame, keys: list[str], horizon: int, folds: int) -> DataFrame:
+    """Copies of each series for ``folds`` consecutive holdout windows.
+
+    Fold ``f`` holds out the ``f``-th block of ``horizon`` rows from the end
+    and trains on everything before it (later rows are left out).  A row
+    takes part in fold ``f`` only when it is in or before that block, so the
+    expansion is at most ``folds`` times the series, computed in one window.
+    """
+    w = Window.partitionBy(*keys)
+    rn = F.row_number().over(w.orderBy(F.col("ts").desc()))
+    ranked = hourly.withColumn("_rn", rn)
+    top = F.least(F.lit(folds), F.ceil(F.col("_rn") / F.lit(horizon)).cast("int"))
+    rows = ranked.select("*", F.explode(F.sequence(F.lit(1), top)).alias("fold"))
+    rows = rows.withColumn("is_test", F.col("_rn") <= F.col("fold") * horizon)
+    wf = Window.partitionBy(*keys, "fold")
+    return rows.withColumn("origin", F.max(F.when(~F.col("is_test"), F.col("ts"))).over(wf)).drop("_rn")
+
+
+def rolling_origin_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Naive and same-hour-yesterday scored on four consecutive 48-hour folds per balancer.
+
+    A single holdout ranks models on one window of two days; averaging over
+    several origins gives a steadier comparison.  Scores are computed per
+    fold (NULL when a fold lacks a forecast) and averaged over the folds that
+    have them; ``n_folds`` counts those folds.
+    """
+    hourly = hourly_request_totals(spark, data_dir)
+    split = rolling_origin_split(hourly, KEYS, HORIZON, FOLDS)
+    fold_keys = [*KEYS, "fold"]
+    parts = []
+    for model, season in [("naive", None), ("seasonal_naive", SEASON)]:
+        scored = metrics.score_test_rows(baselines.with_baseline(split, fold_keys, HORIZON, season), fold_keys, ["mae", "rmse", "mape"])
+        parts.append(scored.withColumn("model", F.lit(model)))
+    per_fold = parts[0].unionByName(parts[1])
+    return per_fold.groupBy(*KEYS, "model").agg(
+        F.count("mae").alias("n_folds"),
+        F.avg("mae").alias("mae"),
+        F.avg("rmse").alias("rmse"),
+        F.avg("mape").alias("mape"),
+    )

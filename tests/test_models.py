@@ -243,3 +243,39 @@ def test_pooled_model_ignores_test_values(spark):
         preds.append(out.prediction.to_numpy())
     assert np.all(np.isfinite(preds[0]))
     np.testing.assert_allclose(preds[0], preds[1])
+
+
+def test_rolling_origin_baselines_match_brute_force(spark, data_root):
+    import os
+
+    from demandcast.plans import infrastructure
+
+    d = os.path.join(data_root, "odd")
+    got = infrastructure.rolling_origin_baselines(spark, d).toPandas().set_index(["balancer", "model"])
+    hourly = infrastructure.hourly_request_totals(spark, d).toPandas()
+    H, m = 48, 24
+    for b, part in hourly.groupby("balancer"):
+        y = part.sort_values("ts")["y"].to_numpy()
+        for model in ["naive", "seasonal_naive"]:
+            maes = []
+            for f in range(1, 5):
+                end = len(y) - (f - 1) * H
+                start = end - H
+                if start <= 0 or end <= 0:
+                    continue
+                test = y[max(start, 0):end]
+                if model == "naive":
+                    fc = np.full(len(test), y[start - 1])
+                else:
+                    hs = np.arange(1, len(test) + 1)
+                    src = start - 1 + hs - m * np.ceil(hs / m).astype(int)
+                    if (src < 0).any():
+                        maes.append(None)
+                        continue
+                    fc = y[src]
+                maes.append(np.mean(np.abs(test - fc)))
+            scored = [v for v in maes if v is not None]
+            row = got.loc[(b, model)]
+            assert row.n_folds == len(scored)
+            if scored:
+                assert row.mae == pytest.approx(np.mean(scored), rel=1e-9)
