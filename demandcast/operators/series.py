@@ -85,7 +85,9 @@ def regularize(
     """
     step = int(step_seconds)
     w = _series_window(keys)
-    first = F.min(F.col("_t")).over(w)
+    # The running first value in time order is the series' first timestamp;
+    # using the ascending order the later windows need saves a separate sort.
+    first = F.first(F.col("_t")).over(w.orderBy("_t").rowsBetween(Window.unboundedPreceding, Window.currentRow))
     on_grid = (
         df.select(*_keys(keys), F.col(ts).alias("_t"), F.col(value).alias("_v"))
         .withColumn("_first", first)
