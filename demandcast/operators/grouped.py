@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 def partition_count(df: DataFrame) -> int:
     """Enough partitions to keep every core busy (and more on a bigger cluster)."""
     spark = df.sparkSession
-    return max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def spread(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
