@@ -16,6 +16,7 @@ MISSING_MARKER = "?"
 
 
 def col_(c: str | Column) -> Column:
+    """A column from a name or a column expression."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -58,6 +59,7 @@ def bucket_start(ts: str | Column, width: str) -> Column:
 
 
 def calendar_hour(ts: str | Column) -> Column:
+    """Hour of day, 0 to 23."""
     return F.hour(col_(ts)).cast("int")
 
 
@@ -67,14 +69,17 @@ def calendar_dow(ts: str | Column) -> Column:
 
 
 def calendar_weekend(ts: str | Column) -> Column:
+    """1 on Saturday and Sunday, else 0."""
     return (F.weekday(col_(ts)) >= 5).cast("int")
 
 
 def calendar_month(ts: str | Column) -> Column:
+    """Month, 1 to 12."""
     return F.month(col_(ts)).cast("int")
 
 
 def calendar_day(ts: str | Column) -> Column:
+    """Day of the month, 1 to 31."""
     return F.dayofmonth(col_(ts)).cast("int")
 
 

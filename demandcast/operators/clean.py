@@ -28,4 +28,5 @@ def keep_positive(df: DataFrame, columns: Sequence[str] = ("quantity", "price"))
 
 
 def drop_missing(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Drop rows with a NULL in any of ``columns``."""
     return df.dropna(how="any", subset=list(columns))

@@ -45,6 +45,7 @@ def smoothing_grid(steps: int = 10) -> np.ndarray:
 
 
 def initial_state(y: np.ndarray, m: int) -> tuple[float, float, np.ndarray]:
+    """Level, trend and season terms from the first two seasons of ``y``."""
     l0 = float(np.mean(y[:m]))
     b0 = (float(np.mean(y[m : 2 * m])) - l0) / m
     return l0, b0, y[:m] - l0
@@ -120,6 +121,7 @@ def run(
 
 
 def forecast(level: float, trend: float, season_row: np.ndarray, t_last: int, horizon: int) -> np.ndarray:
+    """``yhat[T+h]`` for ``h = 1..horizon`` from the final level, trend and season terms."""
     m = len(season_row)
     h = np.arange(1, horizon + 1)
     return level + h * trend + season_row[(t_last + h) % m]

@@ -16,6 +16,7 @@ from demandcast.operators import boosting, metrics, series
 
 
 def write(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new Parquet folder and return it as read back (cuts the lineage)."""
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 

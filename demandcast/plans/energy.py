@@ -81,6 +81,7 @@ def ingest_power_readings(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed minute readings of every readable row (unreadable rows left out)."""
     return parse_readings(read_power_readings(spark, data_dir))
 
 
@@ -93,6 +94,7 @@ def power_valid_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_mean(parsed: DataFrame) -> DataFrame:
+    """Mean active power and reading count per meter and clock hour."""
     return series.resample(parsed, KEYS, "ts", "global_active_power", "1 hour", "mean")
 
 
@@ -109,6 +111,7 @@ def recent_hours(hourly: DataFrame) -> DataFrame:
 
 
 def recent_power_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each meter's latest 2,160 observed hours, re-gridded hourly with interpolated gaps."""
     return recent_hours(hourly_power_mean(spark, data_dir))
 
 
@@ -129,6 +132,7 @@ def series_extent_power(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_hourly_power(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, sample deviation, extremes and quartiles of each meter's hourly means."""
     return series.describe(hourly_power_mean(spark, data_dir), KEYS)
 
 
@@ -142,6 +146,7 @@ def _split(spark, data_dir):
 
 
 def holdout_split_power(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last 48 recent hours of each meter are test; ``origin`` is the last training hour."""
     s = _split(spark, data_dir)
     return s.select("meter", "ts", "y", "is_imputed", "is_test", "origin")
 
@@ -153,19 +158,23 @@ def same_hour_yesterday_power(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seasonal_naive_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Same hour of the last training day for each of the 48 held-out hours."""
     return baselines.seasonal_naive(_split(spark, data_dir), KEYS, HORIZON, SEASON, STEP_HOUR)
 
 
 def baseline_scores_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strict seasonal-naive scored by MAE, RMSE and WAPE per meter."""
     split = baselines.with_baseline(_split(spark, data_dir), KEYS, HORIZON, SEASON)
     return metrics.score_test_rows(split, KEYS, ["mae", "rmse", "wape"])
 
 
 def feature_table_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly lags up to one week, trailing rolling statistics and calendar fields per meter."""
     return features.feature_table(recent_power_hours(spark, data_dir), KEYS, FEATURES)
 
 
 def direct_training_set_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features at ``t`` with mean power ``h`` hours later, labels inside the training part only."""
     return features.direct_training_set(feature_table_energy(spark, data_dir), KEYS, FEATURES, HORIZON)
 
 
@@ -178,6 +187,7 @@ def origin_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holt_winters_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily-season Holt-Winters per meter over the smoothing grid, 48-hour forecast."""
     train = _split(spark, data_dir).where(~F.col("is_test"))
     hw = holt_winters(train, KEYS, SEASON, HORIZON, STEP_HOUR)
     return hw.select("meter", "h", "ts", "yhat", "alpha", "beta", "gamma", "sse", "status")
@@ -203,11 +213,13 @@ def direct_boosted_energy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_importance_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalized mean split gain per feature of each meter's one-hour-ahead model."""
     models = _boosted(recent_power_hours(spark, data_dir)).where(F.col("h") == 1)
     return boosting.importance_table(models, KEYS, FEATURES.names).select("meter", "feature", "importance", "rank")
 
 
 def run_backtest(spark: SparkSession, recent: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+    """Forecast each meter's held-out hours with all four models; write and score them."""
     out = out_dir.rstrip("/")
     split = series.holdout_split(recent, KEYS, HORIZON)
     train = split.where(~F.col("is_test"))
@@ -237,5 +249,6 @@ def backtest_energy(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def forecast_comparison_energy(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """History, actuals and model forecasts per meter on one time axis (chart data)."""
     out = out_dir or new_run_dir(spark, "forecast_comparison_energy")
     return run_backtest(spark, recent_power_hours(spark, data_dir), out)["comparison"]

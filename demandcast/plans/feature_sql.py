@@ -16,6 +16,7 @@ _CAL = {
 
 
 def feature_names(lags, widths, calendar) -> list[str]:
+    """Feature column names in table order."""
     out = [f"lag_{k}" for k in lags]
     for w in widths:
         out += [f"roll_mean_{w}", f"roll_std_{w}"]

@@ -108,6 +108,7 @@ def series_extent_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_hourly_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, sample deviation, extremes and interpolated quartiles of each balancer's hourly totals."""
     return series.describe(hourly_request_totals(spark, data_dir), KEYS)
 
 
@@ -117,6 +118,7 @@ def holdout_split_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def naive_forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last training hour's total repeated for each of the 48 held-out hours."""
     split = holdout_split_requests(spark, data_dir)
     return baselines.naive(split, KEYS, HORIZON, STEP_HOUR)
 
@@ -141,6 +143,7 @@ def future_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hour_end(ts: str = "timestamp"):
+    """End of the clock hour holding ``ts``."""
     return F.timestamp_add("HOUR", F.lit(1), bucket_start(ts, "1 hour"))
 
 
@@ -266,6 +269,7 @@ def pooled_boosted_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_backtest(spark: SparkSession, hourly: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+    """Forecast each balancer's held-out hours with all four models; write and score them."""
     out = out_dir.rstrip("/")
     split = series.holdout_split(hourly, KEYS, HORIZON)
     train = split.where(~F.col("is_test"))
@@ -295,6 +299,7 @@ def backtest_infrastructure(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def forecast_comparison_infrastructure(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """History, actuals and model forecasts per balancer on one time axis (chart data)."""
     out = out_dir or new_run_dir(spark, "forecast_comparison_infrastructure")
     return run_backtest(spark, hourly_request_totals(spark, data_dir), out)["comparison"]
 

@@ -97,10 +97,12 @@ def clean_retail_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def drop_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines whose invoice does not mark a cancellation (upper-case ``C``)."""
     return clean.drop_cancellations(read_retail_lines(spark, data_dir))
 
 
 def keep_positive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines with strictly positive quantity and unit price."""
     return clean.keep_positive(read_retail_lines(spark, data_dir), ["quantity", "price"])
 
 
@@ -144,14 +146,17 @@ def daily_units_by(lines: DataFrame, key: str, start: str = RANGE_START, end: st
 
 
 def daily_units_by_stock_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One zero-filled daily units series per product over the modelled range."""
     return daily_units_by(read_retail_lines(spark, data_dir), "stock_code")
 
 
 def daily_units_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One zero-filled daily units series per customer country over the modelled range."""
     return daily_units_by(read_retail_lines(spark, data_dir), "country")
 
 
 def describe_daily_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, sample deviation, extremes and quartiles of the daily units series."""
     return series.describe(daily_units_sold(spark, data_dir), [])
 
 
@@ -170,6 +175,7 @@ def seasonal_naive_reference_mode(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def baseline_scores_retail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strict weekly seasonal-naive scored on the last 14 days by MAE, RMSE and WAPE."""
     split = baselines.with_baseline(_split(spark, data_dir), [], HORIZON, SEASON)
     return metrics.score_test_rows(split, [], ["mae", "rmse", "wape"])
 
@@ -186,6 +192,7 @@ def baseline_scores_by_stock_code(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def holt_winters_retail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly-season Holt-Winters on the daily units series, 14-day forecast."""
     train = _split(spark, data_dir).where(~F.col("is_test"))
     hw = holt_winters(train, [], SEASON, HORIZON, STEP_DAY)
     return hw.where(F.col("status") == "ok").select("h", "ts", "yhat", "alpha", "beta", "gamma", "sse")
@@ -232,10 +239,12 @@ def best_model_by_stock_code(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_table_retail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily lags, trailing rolling statistics and calendar fields of units sold."""
     return features.feature_table(daily_units_sold(spark, data_dir), [], FEATURES)
 
 
 def direct_training_set_retail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features at ``t`` with units ``h`` days later, labels inside the training part only."""
     return features.direct_training_set(feature_table_retail(spark, data_dir), [], FEATURES, HORIZON)
 
 
@@ -301,5 +310,6 @@ def backtest_retail(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def forecast_comparison_retail(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """History, actuals and model forecasts of daily units on one time axis (chart data)."""
     out = out_dir or new_run_dir(spark, "forecast_comparison_retail")
     return run_backtest(spark, daily_units_sold(spark, data_dir), out)["comparison"]

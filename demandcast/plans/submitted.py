@@ -21,6 +21,7 @@ KEYS = ["balancer"]
 
 
 def read_submitted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Submitted forecasts with the declared schema, columns bound by name."""
     return spark.read.schema(SUBMITTED_FORECASTS).parquet(table_path(data_dir, "submitted_forecasts"))
 
 

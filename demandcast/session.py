@@ -20,6 +20,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One input table, read from ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(table_path(data_dir, name))
 
 

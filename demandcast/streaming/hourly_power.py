@@ -22,6 +22,7 @@ from demandcast.streaming import tables
 
 
 def read_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
+    """Raw meter text as a stream of Parquet files arriving in ``source_dir``."""
     reader = spark.readStream.schema(POWER_READINGS).option("pathGlobFilter", glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -61,6 +62,7 @@ def hourly_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def quarantine_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Rows the stream could not read, unchanged."""
     return spark.read.parquet(f"{out_dir.rstrip('/')}/quarantine")
 
 

@@ -34,6 +34,7 @@ WATERMARK_DELAY = "6 hours"
 
 
 def read_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
+    """Raw request counts as a stream of Parquet files arriving in ``source_dir``."""
     reader = spark.readStream.schema(REQUEST_COUNTS).option("pathGlobFilter", glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -114,6 +115,7 @@ def hourly_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def late_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Rows that arrived too late for their hour's total, unchanged."""
     return spark.read.parquet(f"{out_dir.rstrip('/')}/late_rows")
 
 
