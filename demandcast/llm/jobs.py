@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.llm import line_frequency, packing, phrase_index, repetition, simhash
+from demandcast.llm import line_frequency, packing, phrase_index, repetition, simhash, substring_dedup
 from demandcast.session import read_table
 
 
@@ -51,3 +51,8 @@ def site_lines_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that more than a tenth of its source's documents show."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
     return line_frequency.drop_boilerplate(docs, count_as="n_dropped")
+
+
+def repeated_strings_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how many bytes go because an earlier document has them, and a digest of the rest."""
+    return substring_dedup.remove_repeats(read_table(spark, data_dir, "documents"))
