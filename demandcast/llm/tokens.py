@@ -16,10 +16,10 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from demandcast.llm.text_arrays import WHITESPACE, row_slices, text_bytes
+from demandcast.llm.text_arrays import LOWER, WHITESPACE, row_slices, text_bytes
 
 _SLICE_BYTES = 6 << 20
-_REMEMBERED_WORDS = 400_000
+_REMEMBERED_WORDS = 900_000
 _LETTERS = np.isin(np.arange(256), [*range(0x41, 0x5B), *range(0x61, 0x7B)])
 _STOPS = np.isin(np.arange(256), list(b".,"))
 
@@ -38,7 +38,9 @@ def _load(path: str) -> tuple[Tokenizer, dict[str, bytes]]:
 def _word_ids(path: str, words: list[str]) -> list[bytes]:
     tokenizer, known = _load(path)
     if len(known) > _REMEMBERED_WORDS:
+        recent = {w: known[w] for w in words if w in known}
         known.clear()
+        known.update(recent)
     new = [w for w in words if w not in known]
     for at in range(0, len(new), 10_000):
         some = new[at : at + 10_000]
@@ -50,8 +52,9 @@ def _word_ids(path: str, words: list[str]) -> list[bytes]:
 def token_ids(column: pa.Array, path: str) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Slices of a string column: first row, ids of all its rows, and offsets between the rows' ids.
 
-    The vocabulary must split at white space, and between a letter and a stop
-    or comma after it, as those with word ends do.  Null texts have no ids.
+    The vocabulary must ignore case, and split at white space and between a
+    letter and a stop or comma after it, as those with word ends do.  Null
+    texts have no ids.
     """
     data, offsets = text_bytes(column)
     for first, last in row_slices(offsets, _SLICE_BYTES):
@@ -63,8 +66,10 @@ def token_ids(column: pa.Array, path: str) -> Iterator[tuple[int, np.ndarray, np
         begins[heads] = inside[heads]
         starts = np.flatnonzero(begins)
         bounds = np.concatenate([[0], np.cumsum(inside, dtype=np.int32)])[np.concatenate([starts, [len(text)]])]
+        letters = text[inside]
+        letters[bounds[:-1]] = LOWER[letters[bounds[:-1]]]  # words at the start of a sentence are no new words
         packed = pa.StringArray.from_buffers(
-            len(starts), pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(text[inside]))
+            len(starts), pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(letters)
         ).dictionary_encode()
         by_word = _word_ids(path, packed.dictionary.to_pylist())
         sizes = np.fromiter(map(len, by_word), np.int64, len(by_word)) // 4
