@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.llm import line_frequency, packing, phrase_index, repetition, simhash, substring_dedup
+from demandcast.llm import line_frequency, packing, phrase_index, repetition, sharding, simhash, substring_dedup
 from demandcast.session import read_table
 
 
@@ -56,3 +56,10 @@ def site_lines_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_strings_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many bytes go because an earlier document has them, and a digest of the rest."""
     return substring_dedup.remove_repeats(read_table(spark, data_dir, "documents"))
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A shard from 0 to 15 and a slot in it for every document, with nearly equal bytes in each shard."""
+    found = sharding.shard_by_bytes(read_table(spark, data_dir, "documents"))
+    no_growth = F.lit(None).cast("int").alias("grown_shard")
+    return found.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", no_growth)

@@ -152,9 +152,9 @@ def _route(batch: pa.RecordBatch, parts: int) -> Iterator[tuple]:
         own = order[bounds[p] : bounds[p + 1]]
         sent = own[~known[own]]
         used, rows = np.unique(row[own], return_inverse=True)
-        keys = (key[sent] // np.uint64(parts)).astype(np.uint32)
+        keys = (key[sent] // np.uint64(parts)).astype(np.uint32) & np.uint32(0xFFFFFF)  # enough to tell a part's buckets apart
         text = _bytes_at(data[starts[sent[0]] : starts[sent[-1]] + _LONGEST], starts[sent] - starts[sent[0]], count[sent] + WIDTH - 1) if len(sent) else keys
-        columns = (ids[used], keys, rows.astype(np.uint32), (starts[own] - offsets[row[own]]).astype(np.uint32), count[own].astype(np.uint8), text)
+        columns = (ids[used], keys, rows.astype(np.uint32), np.diff(starts[own] - offsets[row[own]], prepend=0).astype(np.uint32), count[own].astype(np.uint8), text)
         yield p, *map(_squeeze, columns)
 
 
@@ -185,7 +185,7 @@ def _judge(table: pa.Table) -> pa.Table:
     for blob in table.to_pylist():
         ids, keys = _restore(blob["doc_ids"], np.int64), _restore(blob["keys"], np.uint32)
         doc = ids[_restore(blob["rows"], np.uint32)]
-        starts, count = _restore(blob["starts"], np.uint32).astype(np.int64), _restore(blob["counts"], np.uint8).astype(np.int64)
+        starts, count = np.cumsum(_restore(blob["starts"], np.uint32), dtype=np.uint32).astype(np.int64), _restore(blob["counts"], np.uint8).astype(np.int64)
         n = len(keys)
         found.append((doc[n:], starts[n:], starts[n:] + count[n:] + WIDTH - 1))
         held.append((keys, doc[:n], starts[:n], count[:n], _restore(blob["text"], np.uint8) if n else np.zeros(0, np.uint8)))
