@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 from demandcast.llm.text_arrays import LOWER, WHITESPACE, row_slices, text_bytes
 
 _SLICE_BYTES = 6 << 20
-_REMEMBERED_WORDS = 900_000
+_REMEMBERED_WORDS = 600_000
 _LETTERS = np.isin(np.arange(256), [*range(0x41, 0x5B), *range(0x61, 0x7B)])
 _STOPS = np.isin(np.arange(256), list(b".,"))
 
