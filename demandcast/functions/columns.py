@@ -10,7 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Parse pattern for day-first meter dates and times: 1/9/2023 is 1 September.
-DAY_FIRST_PATTERN = "d/M/yyyy H:mm:ss"
+DAY_FIRST_PATTERN = "d/M/yyyy H:mm:ssXXX"
+# A decimal number; casts alone would also take NaN, Infinity, type suffixes and hexadecimal.
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Text that marks a missing meter reading.
 MISSING_MARKER = "?"
 
@@ -29,24 +31,23 @@ def nan_to_null(c: str | Column) -> Column:
 def parse_day_first(date: str | Column, time: str | Column) -> Column:
     """Day-first date text plus ``H:mm:ss`` time text into ``timestamp_ntz``.
 
-    Unreadable text gives NULL instead of failing the job.
+    Unreadable text gives NULL instead of failing the job.  The text is read
+    as UTC, so no written time falls into a gap of the session's time zone.
     """
-    text = F.concat_ws(" ", F.trim(col_(date)), F.trim(col_(time)))
-    return F.try_to_timestamp(text, F.lit(DAY_FIRST_PATTERN)).cast("timestamp_ntz")
+    text = F.concat(F.trim(col_(date)), F.lit(" "), F.trim(col_(time)), F.lit("Z"))
+    return utc_as_ntz(F.try_to_timestamp(text, F.lit(DAY_FIRST_PATTERN)))
 
 
 def reading_value(text: str | Column) -> Column:
     """Meter text into a double: ``?`` or blank text is NULL; else the number."""
     t = F.trim(col_(text))
-    return F.when((t == MISSING_MARKER) | (t == ""), F.lit(None).cast("double")).otherwise(
-        t.try_cast("double")
-    )
+    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
 
 def reading_is_bad(text: str | Column) -> Column:
     """True when a measure text is neither a number, ``?`` nor blank."""
     t = F.trim(col_(text))
-    return t.isNotNull() & (t != MISSING_MARKER) & (t != "") & t.try_cast("double").isNull()
+    return t.isNotNull() & (t != MISSING_MARKER) & (t != "") & ~t.rlike(DECIMAL_PATTERN)
 
 
 def bucket_start(ts: str | Column, width: str) -> Column:

@@ -214,6 +214,12 @@ def holdout_split(
     return out.withColumn("origin", F.max(F.when(~F.col("is_test"), F.col(ts))).over(w))
 
 
+def without_training(split: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row with status ``too_short`` for each series whose rows are all held out."""
+    trained = F.max((~F.col("is_test")).cast("int")).alias("_trained")
+    return split.groupBy(*keys).agg(trained).where("_trained = 0").select(*keys, F.lit("too_short").alias("status"))
+
+
 def recent_history(df: DataFrame, keys: Sequence[str], n: int, ts: str = "ts") -> DataFrame:
     """Keep the latest ``n`` rows of each series."""
     w = _series_window(keys).orderBy(F.col(ts).desc())

@@ -53,13 +53,17 @@ def finish(
     out_dir: str,
     history: int,
     labels: Sequence[str],
+    baseline: str,
+    short: str = "too_short",
 ) -> dict[str, DataFrame]:
     """Write forecasts, importances, top 8 and the comparison; return all with scores.
 
     ``parts``: forecasts per model, each ``keys, model, h, ts, yhat, status``.
     ``boosted``: the boosted model rows with ``importance`` (already written).
-    A series with fewer than ``min_train`` training rows is ``too_short`` for
-    every model; one failed model never fails the job, it shows ``failed``.
+    The scores have a row for every series and each of ``baseline`` and
+    ``labels``.  A series with fewer than ``min_train`` training rows, none
+    included, has the status ``short`` for every model; one failed model never
+    fails the job, it shows ``failed``.
     """
     keys = list(keys)
     out = out_dir.rstrip("/")
@@ -67,21 +71,17 @@ def finish(
     for p in parts[1:]:
         union = union.unionByName(p)
     fc = write(union, f"{out}/forecasts")
-    n_train = split.where(~F.col("is_test")).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n_train"))
-    status = fc.groupBy(*keys, "model").agg(
+    n_train = split.groupBy(*keys).agg(F.sum((~F.col("is_test")).cast("int")).alias("_n_train"))
+    models = F.explode(F.array(*[F.lit(m) for m in (baseline, *labels)])).alias("model")
+    known = fc.groupBy(*keys, "model").agg(
         F.when(F.max(F.when(F.col("status") == "failed", 1)) == 1, "failed")
-        .when(F.max(F.when(F.col("status") == "too_short", 1)) == 1, "too_short")
+        .when(F.max(F.when(F.col("status") == "too_short", 1)) == 1, short)
         .otherwise("ok")
         .alias("_status")
     )
-    if keys:
-        status = status.join(n_train, keys, "left")
-    else:
-        # One series: attach its training length through a constant key.
-        status = status.withColumn("_one", F.lit(1)).join(n_train.withColumn("_one", F.lit(1)), "_one", "left").drop("_one")
+    status = n_train.select(*keys, "_n_train", models).join(known, [*keys, "model"], "left")
     status = status.withColumn(
-        "status",
-        F.when(F.coalesce(F.col("_n_train"), F.lit(0)) < min_train, "too_short").otherwise(F.col("_status")),
+        "status", F.when(F.col("_n_train") < min_train, short).otherwise(F.coalesce("_status", F.lit("failed")))
     )
     actual = split.where(F.col("is_test") & F.col("origin").isNotNull())
     scored = metrics.score(actual, fc.where(F.col("h").isNotNull()), keys, metric_names, by=["model"])

@@ -188,8 +188,9 @@ def origin_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holt_winters_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily-season Holt-Winters per meter over the smoothing grid, 48-hour forecast."""
-    train = _split(spark, data_dir).where(~F.col("is_test"))
-    hw = holt_winters(train, KEYS, SEASON, HORIZON, STEP_HOUR)
+    split = _split(spark, data_dir)
+    hw = holt_winters(split.where(~F.col("is_test")), KEYS, SEASON, HORIZON, STEP_HOUR)
+    hw = hw.unionByName(series.without_training(split, KEYS), allowMissingColumns=True)
     return hw.select("meter", "h", "ts", "yhat", "alpha", "beta", "gamma", "sse", "status")
 
 
@@ -199,12 +200,13 @@ def sarima_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     return sarima(train, KEYS, SEASON, HORIZON, STEP_HOUR)
 
 
-def _boosted(recent: DataFrame) -> DataFrame:
+def _boosted(recent: DataFrame, steps: int = HORIZON) -> DataFrame:
+    """Models for the first ``steps`` hours ahead."""
     ft = features.feature_table(recent, KEYS, FEATURES)
     split = series.holdout_split(recent, KEYS, HORIZON)
-    training = features.direct_training_set(ft, KEYS, FEATURES, HORIZON)
+    training = features.direct_training_set(ft, KEYS, FEATURES, HORIZON).where(F.col("h") <= steps)
     origin = features.origin_rows(ft, split, KEYS, FEATURES)
-    return boosting.direct_forecast(training, origin, KEYS, FEATURES, BOOST, HORIZON, STEP_HOUR)
+    return boosting.direct_forecast(training, origin, KEYS, FEATURES, BOOST, steps, STEP_HOUR)
 
 
 def direct_boosted_energy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,7 +216,7 @@ def direct_boosted_energy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalized mean split gain per feature of each meter's one-hour-ahead model."""
-    models = _boosted(recent_power_hours(spark, data_dir)).where(F.col("h") == 1)
+    models = _boosted(recent_power_hours(spark, data_dir), steps=1)
     return boosting.importance_table(models, KEYS, FEATURES.names).select("meter", "feature", "importance", "rank")
 
 
@@ -238,7 +240,7 @@ def run_backtest(spark: SparkSession, recent: DataFrame, out_dir: str) -> dict[s
     ]
     return backtest.finish(
         spark, split, KEYS, parts, boosted, FEATURES.names, ["mae", "rmse", "wape"], MIN_TRAIN, out,
-        HISTORY_SHOWN, ["sarima", "holt_winters", "boosted_direct"],
+        HISTORY_SHOWN, ["sarima", "holt_winters", "boosted_direct"], "seasonal_naive",
     )
 
 

@@ -191,7 +191,9 @@ def _train(spark, data_dir):
 
 def holt_winters_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily-season Holt-Winters per balancer over the smoothing grid."""
-    hw = holt_winters(_train(spark, data_dir), KEYS, SEASON, HORIZON, STEP_HOUR)
+    split = holdout_split_requests(spark, data_dir)
+    hw = holt_winters(split.where(~F.col("is_test")), KEYS, SEASON, HORIZON, STEP_HOUR)
+    hw = hw.unionByName(series.without_training(split, KEYS), allowMissingColumns=True)
     return hw.select("balancer", "h", "ts", "yhat", "alpha", "beta", "gamma", "sse", "status")
 
 
@@ -288,7 +290,7 @@ def run_backtest(spark: SparkSession, hourly: DataFrame, out_dir: str) -> dict[s
     ]
     return backtest.finish(
         spark, split, KEYS, parts, boosted, FEATURES.names, ["mae", "rmse", "mape"], MIN_TRAIN, out,
-        HISTORY_SHOWN, ["sarima", "holt_winters", "boosted_recursive"],
+        HISTORY_SHOWN, ["sarima", "holt_winters", "boosted_recursive"], "naive",
     )
 
 

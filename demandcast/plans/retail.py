@@ -119,16 +119,20 @@ def daily_totals(lines: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def daily_units(lines: DataFrame, start: str = RANGE_START, end: str = RANGE_END) -> DataFrame:
-    """One zero-filled daily series over all lines, within the data's span and the range."""
-    kept = clean_lines(lines)
-    totals = daily_totals(kept.where(_in_range(start, end)), [])
-    span = kept.agg(
-        F.min(bucket_start("invoice_date", "1 day")).alias("_a"), F.max(bucket_start("invoice_date", "1 day")).alias("_b")
-    )
-    lo = F.greatest(F.col("_a"), F.lit(start).cast("timestamp_ntz"))
-    hi = F.least(F.col("_b"), F.lit(end).cast("timestamp_ntz"))
-    grid = span.select(F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 DAY"))).alias("ts"))
-    return grid.join(totals, "ts", "left").select("ts", F.coalesce("y", F.lit(0.0)).alias("y"))
+    """One zero-filled daily series over all lines, within the data's span and the range.
+
+    Without lines, or with none that make the span meet the range, there are no days.
+    """
+    totals = daily_totals(clean_lines(lines), []).where("ts IS NOT NULL")
+    # One row with all days: the lines are read once, for the span and for the totals.
+    days = totals.agg(
+        F.greatest(F.min("ts"), F.lit(start).cast("timestamp_ntz")).alias("_a"),
+        F.least(F.max("ts"), F.lit(end).cast("timestamp_ntz")).alias("_b"),
+        F.min("ts").alias("_first"),
+        F.map_from_entries(F.collect_list(F.struct("ts", "y"))).alias("_units"),
+    ).where("_first IS NOT NULL AND _a <= _b")
+    grid = days.select(F.explode(F.sequence("_a", "_b", F.expr("INTERVAL 1 DAY"))).alias("ts"), "_units")
+    return grid.select("ts", F.coalesce(F.try_element_at("_units", F.col("ts")), F.lit(0.0)).alias("y"))
 
 
 def daily_units_sold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,12 +263,13 @@ def sarima_retail(spark: SparkSession, data_dir: str) -> DataFrame:
     return sarima(train, [], SEASON, HORIZON, STEP_DAY)
 
 
-def _boosted(daily: DataFrame) -> DataFrame:
+def _boosted(daily: DataFrame, steps: int = HORIZON) -> DataFrame:
+    """Models for the first ``steps`` days ahead."""
     ft = features.feature_table(daily, [], FEATURES)
     split = series.holdout_split(daily, [], HORIZON)
-    training = features.direct_training_set(ft, [], FEATURES, HORIZON)
+    training = features.direct_training_set(ft, [], FEATURES, HORIZON).where(F.col("h") <= steps)
     origin = features.origin_rows(ft, split, [], FEATURES)
-    return boosting.direct_forecast(training, origin, [], FEATURES, BOOST, HORIZON, STEP_DAY)
+    return boosting.direct_forecast(training, origin, [], FEATURES, BOOST, steps, STEP_DAY)
 
 
 def direct_boosted_retail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,7 +279,7 @@ def direct_boosted_retail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance_retail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relative importance of each feature in the one-day-ahead model."""
-    models = _boosted(daily_units_sold(spark, data_dir)).where(F.col("h") == 1)
+    models = _boosted(daily_units_sold(spark, data_dir), steps=1)
     return boosting.importance_table(models, [], FEATURES.names).select("feature", "importance", "rank")
 
 
@@ -296,7 +301,7 @@ def run_backtest(spark: SparkSession, daily: DataFrame, out_dir: str) -> dict[st
     ]
     return backtest.finish(
         spark, split, [], parts, boosted, FEATURES.names, ["mae", "rmse", "wape"], 2 * SEASON, out,
-        HISTORY_SHOWN, ["sarima", "holt_winters", "boosted_direct"],
+        HISTORY_SHOWN, ["sarima", "holt_winters", "boosted_direct"], "seasonal_naive", short="failed",
     )
 
 

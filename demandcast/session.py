@@ -19,6 +19,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """The same table as the source of a stream, whether it is one file or a folder of part files.
+
+    A file stream takes folders or patterns, not a single file; this pattern
+    matches the table alone.
+    """
+    return f"{table_path(data_dir, name)[:-1]}[t]"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, read from ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(table_path(data_dir, name))

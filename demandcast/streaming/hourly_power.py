@@ -16,17 +16,17 @@ from pyspark.sql import functions as F
 
 from demandcast.functions.columns import bucket_start
 from demandcast.plans.energy import parse_readings, quarantine
-from demandcast.session import new_run_dir
+from demandcast.session import new_run_dir, stream_path
 from demandcast.sources.schemas import POWER_READINGS
 from demandcast.streaming import tables
 
 
-def read_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
-    """Raw meter text as a stream of Parquet files arriving in ``source_dir``."""
-    reader = spark.readStream.schema(POWER_READINGS).option("pathGlobFilter", glob)
+def read_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Raw meter text as a stream of the Parquet files that arrive in ``path``."""
+    reader = spark.readStream.schema(POWER_READINGS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source_dir)
+    return reader.parquet(path)
 
 
 def run(spark: SparkSession, stream: DataFrame, out_dir: str) -> None:
@@ -69,5 +69,5 @@ def quarantine_table(spark: SparkSession, out_dir: str) -> DataFrame:
 def stream_hourly_power(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the ``power_readings`` table and return the final hourly means."""
     out = out_dir or new_run_dir(spark, "stream_hourly_power")
-    run(spark, read_stream(spark, data_dir, "power_readings.parquet"), out)
+    run(spark, read_stream(spark, stream_path(data_dir, "power_readings")), out)
     return hourly_table(spark, out)

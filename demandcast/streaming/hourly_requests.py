@@ -4,75 +4,51 @@ Rows are read in arrival order from a folder of Parquet files.  A row
 belongs to the clock hour of its timestamp; it is late when it arrives more
 than two hours after that hour ends, and late rows go to a side table only.
 
-On-time rows feed a streaming aggregation keyed by ``(balancer, timestamp)``
-that keeps, per 5-minute slot, the row with the latest ``received_at`` (ties
-to the larger value, NULL and NaN lowest).  It runs in the JVM state store;
-an event-time watermark drops a slot's state once no on-time row can still
-reach it.  Each micro-batch's changed slots are appended to a slot table
-partitioned by day, and the totals of the hours they touch are recomputed
-from it and appended to the hourly table, both stamped with the batch number
-(see ``tables``).  Both queries checkpoint to the shared folder, so a restart
-resumes without loss or double counting.
+Each micro-batch keeps, per ``(balancer, timestamp)`` slot, its on-time row
+with the latest ``received_at`` (ties to the larger value, NULL and NaN
+lowest) and appends it to a slot table.  Readers take the latest row over all
+batches, so the result depends neither on the order of the files nor on the
+batch sizes, and a batch replayed after a restart changes nothing.  No state is
+held between batches and no timestamp, however odd, makes other rows late.
+Now and then the slots so far are merged into one table, which readers then
+start from.  Both queries checkpoint to the shared folder.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.functions.columns import bucket_start, nan_to_null, ntz_as_utc, utc_as_ntz
+from demandcast.functions.columns import bucket_start, nan_to_null
 from demandcast.plans.infrastructure import is_late
-from demandcast.session import new_run_dir
+from demandcast.session import new_run_dir, stream_path
 from demandcast.sources.schemas import REQUEST_COUNTS
 from demandcast.streaming import tables
 
-# Event-time allowance before a slot's state is dropped.  An on-time row is at
-# most three hours behind its arrival, so six hours keeps every on-time row.
-WATERMARK_DELAY = "6 hours"
+SLOT_KEYS = ["balancer", "timestamp"]
+# Slots of so many batches are merged into one table.
+MERGE_EVERY = 50
 
 
-def read_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
-    """Raw request counts as a stream of Parquet files arriving in ``source_dir``."""
-    reader = spark.readStream.schema(REQUEST_COUNTS).option("pathGlobFilter", glob)
+def read_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Raw request counts as a stream of the Parquet files that arrive in ``path``."""
+    reader = spark.readStream.schema(REQUEST_COUNTS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source_dir)
-
-
-def _hours_from_slots(batch: DataFrame, batch_id: int, out: str) -> None:
-    spark = batch.sparkSession
-    slots = batch.select(
-        "balancer",
-        utc_as_ntz("_slot").alias("timestamp"),
-        F.col("_best.value").alias("value"),
-        F.col("_best.received_at").alias("received_at"),
-    ).withColumn("hour", bucket_start("timestamp", "1 hour")).withColumn("day", F.to_date("hour"))
-    slots = slots.persist()
-    try:
-        days = [r.day for r in slots.select("day").distinct().collect()]
-        if not days:
-            return
-        path = f"{out}/slots/batch_id={int(batch_id)}/attempt={uuid.uuid4().hex}"
-        slots.write.partitionBy("day").parquet(path)
-        hours = slots.select("balancer", "hour").distinct()
-        _write_hours(spark, hours, days, batch_id, out)
-    finally:
-        slots.unpersist()
-
-
-def _write_hours(spark: SparkSession, hours: DataFrame, days: list, batch_id: int, out: str) -> None:
-    """Recompute the totals of the touched hours from the slot table."""
-    every = spark.read.option("basePath", f"{out}/slots").parquet(f"{out}/slots/batch_id=*/attempt=*")
-    touched = every.where(F.col("day").isin(days))
-    current = touched.groupBy("balancer", "timestamp").agg(
-        F.max_by(F.struct("value", "hour"), "batch_id").alias("_v")
-    ).select("balancer", "timestamp", "_v.value", "_v.hour")
-    totals = current.join(hours, ["balancer", "hour"]).groupBy("balancer", "hour").agg(
-        F.coalesce(F.sum("value"), F.lit(0.0)).alias("y"), F.count(F.lit(1)).alias("n_slots")
-    )
-    tables.append_batch(totals, f"{out}/hourly_updates", batch_id)
+    return reader.parquet(path)
+
+
+def _latest(rows: DataFrame) -> DataFrame:
+    """Per slot the row that arrived last."""
+    best = F.max(F.struct("received_at", "value")).alias("_best")
+    return rows.groupBy(*SLOT_KEYS).agg(best).select(*SLOT_KEYS, "_best.received_at", "_best.value")
+
+
+def _append(batch: DataFrame, batch_id: int, out: str) -> None:
+    rows = batch.select(*SLOT_KEYS, "received_at", nan_to_null("value").alias("value"))
+    tables.append_batch(_latest(rows), f"{out}/slots", batch_id)
+    if (batch_id + 1) % MERGE_EVERY == 0:
+        tables.append_merged(_latest(tables.since_merge(batch.sparkSession, f"{out}/slots")), f"{out}/slots", batch_id)
 
 
 def run(spark: SparkSession, stream: DataFrame, out_dir: str) -> None:
@@ -86,20 +62,10 @@ def run(spark: SparkSession, stream: DataFrame, out_dir: str) -> None:
         .trigger(availableNow=True)
         .start()
     )
-    on_time = stream.where(~is_late()).select(
-        "balancer",
-        ntz_as_utc("timestamp").alias("_slot"),
-        F.struct("received_at", nan_to_null("value").alias("value")).alias("_row"),
-    )
-    slots = (
-        on_time.withWatermark("_slot", WATERMARK_DELAY)
-        .groupBy("balancer", "_slot")
-        .agg(F.max("_row").alias("_best"))
-    )
     slots_q = (
-        slots.writeStream.foreachBatch(lambda df, bid: _hours_from_slots(df, bid, out))
+        stream.where(~is_late())
+        .writeStream.foreachBatch(lambda df, bid: _append(df, bid, out))
         .option("checkpointLocation", f"{out}/checkpoints/slots")
-        .outputMode("update")
         .trigger(availableNow=True)
         .start()
     )
@@ -109,9 +75,10 @@ def run(spark: SparkSession, stream: DataFrame, out_dir: str) -> None:
 
 def hourly_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current hourly totals: ``balancer, hour, y, n_slots``."""
-    root = f"{out_dir.rstrip('/')}/hourly_updates"
-    cur = tables.current(spark, root, ["balancer", "hour"], ["y", "n_slots"])
-    return cur.select("balancer", "hour", "y", F.col("n_slots").cast("long").alias("n_slots"))
+    slots = _latest(tables.since_merge(spark, f"{out_dir.rstrip('/')}/slots"))
+    return slots.groupBy("balancer", bucket_start("timestamp", "1 hour").alias("hour")).agg(
+        F.coalesce(F.sum("value"), F.lit(0.0)).alias("y"), F.count(F.lit(1)).alias("n_slots")
+    )
 
 
 def late_table(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -122,5 +89,5 @@ def late_table(spark: SparkSession, out_dir: str) -> DataFrame:
 def stream_hourly_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the ``request_counts`` table and return the final hourly totals."""
     out = out_dir or new_run_dir(spark, "stream_hourly_requests")
-    run(spark, read_stream(spark, data_dir, "request_counts.parquet"), out)
+    run(spark, read_stream(spark, stream_path(data_dir, "request_counts")), out)
     return hourly_table(spark, out)

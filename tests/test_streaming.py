@@ -67,16 +67,16 @@ def test_stream_hourly_requests_restart_and_batch_sizes(spark, tmp_path):
     half = len(pdf) // 2
     _write_parts(pdf.iloc[:half], src, 3, "a")
     out = str(tmp_path / "out")
-    hourly_requests.run(spark, hourly_requests.read_stream(spark, src, "*.parquet", files_per_batch=1), out)
+    hourly_requests.run(spark, hourly_requests.read_stream(spark, src, files_per_batch=1), out)
     _write_parts(pdf.iloc[half:], src, 4, "b")
     # A restart on the same checkpoint picks up only the new files.
-    hourly_requests.run(spark, hourly_requests.read_stream(spark, src, "*.parquet", files_per_batch=2), out)
+    hourly_requests.run(spark, hourly_requests.read_stream(spark, src, files_per_batch=2), out)
     got = _got(spark, out)
     pd.testing.assert_frame_equal(got[["balancer", "y", "n_slots"]], want[["balancer", "y", "n_slots"]], check_dtype=False)
     assert (got.hour.values == want.hour.values).all()
 
     one_shot = str(tmp_path / "one")
-    hourly_requests.run(spark, hourly_requests.read_stream(spark, src, "*.parquet"), one_shot)
+    hourly_requests.run(spark, hourly_requests.read_stream(spark, src), one_shot)
     pd.testing.assert_frame_equal(_got(spark, one_shot), got)
 
     late = hourly_requests.late_table(spark, out).count()
@@ -135,7 +135,7 @@ def test_stream_hourly_power_counts_resent_minutes(spark, tmp_path):
             part[c] = "0.0"
         pq.write_table(pa.Table.from_pandas(part, preserve_index=False), os.path.join(src, f"p{i}.parquet"))
     out = str(tmp_path / "out")
-    hourly_power.run(spark, hourly_power.read_stream(spark, src, "*.parquet", files_per_batch=1), out)
+    hourly_power.run(spark, hourly_power.read_stream(spark, src, files_per_batch=1), out)
     got = hourly_power.hourly_table(spark, out).collect()
     assert len(got) == 1
     assert got[0].ts == dt.datetime(2023, 9, 1, 0, 0)
