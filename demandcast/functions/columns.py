@@ -93,18 +93,6 @@ CALENDAR = {
 }
 
 
-def shift_timestamp(ts: str | Column, steps: str | Column | int, unit: str) -> Column:
-    """``ts + steps * unit`` for unit ``hour``, ``day`` or ``minute``."""
-    n = F.lit(steps) if isinstance(steps, int) else col_(steps)
-    if unit == "hour":
-        return col_(ts) + F.make_dt_interval(F.lit(0), n)
-    if unit == "day":
-        return col_(ts) + F.make_dt_interval(n)
-    if unit == "minute":
-        return col_(ts) + F.make_dt_interval(F.lit(0), F.lit(0), n)
-    raise ValueError(f"unknown unit {unit!r}")
-
-
 def epoch_micros(ts: str | Column) -> Column:
     """Microseconds from 1970-01-01 00:00 to a ``timestamp_ntz`` wall-clock time.
 

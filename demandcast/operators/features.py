@@ -32,11 +32,6 @@ class FeatureConfig:
             out += [f"roll_mean_{w}", f"roll_std_{w}"]
         return out + list(self.calendar)
 
-    @property
-    def warmup(self) -> int:
-        return max([*self.lags, *self.widths])
-
-
 def _window(keys: Sequence[str]) -> Window:
     w = Window.partitionBy(*keys) if keys else Window.partitionBy()
     return w.orderBy("ts")

@@ -44,13 +44,6 @@ def smoothing_grid(steps: int = 10) -> np.ndarray:
     return np.array(rows, dtype=float)
 
 
-def initial_state(y: np.ndarray, m: int) -> tuple[float, float, np.ndarray]:
-    """Level, trend and season terms from the first two seasons of ``y``."""
-    l0 = float(np.mean(y[:m]))
-    b0 = (float(np.mean(y[m : 2 * m])) - l0) / m
-    return l0, b0, y[:m] - l0
-
-
 def run(
     y: np.ndarray,
     m: int,
@@ -127,14 +120,6 @@ def forecast(level: float, trend: float, season_row: np.ndarray, t_last: int, ho
     return level + h * trend + season_row[(t_last + h) % m]
 
 
-def fit_best(y: np.ndarray, m: int, grid: np.ndarray | None = None):
-    """Grid search; returns ``(params, level, trend, season_row, sse)``."""
-    grid = smoothing_grid() if grid is None else grid
-    level, trend, season, sse = run(np.asarray(y, dtype=float), m, grid)
-    i = int(np.argmin(sse))  # first minimum, i.e. the tie-break order of the grid
-    return grid[i], level[i], trend[i], season[i], sse[i]
-
-
 # Series fitted together in one vectorized pass (bounds the memory of a pass).
 CHUNK = 32
 

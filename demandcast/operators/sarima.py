@@ -101,6 +101,7 @@ def fit(y: np.ndarray, m: int, max_iter: int = 60, tol: float = 1e-9):
         return c, f, False
     lam = 1e-3
     h = 1e-6
+    converged = False
     for _ in range(max_iter):
         jac = np.empty((len(r), 6))
         for i in range(6):
@@ -129,8 +130,9 @@ def fit(y: np.ndarray, m: int, max_iter: int = 60, tol: float = 1e-9):
                 break
             lam *= 10
         if not improved or done:
+            converged = True
             break
-    return c, f, math.isfinite(f)
+    return c, f, converged and math.isfinite(f)
 
 
 def _group_fn(keys, m, horizon, fixed, min_train):

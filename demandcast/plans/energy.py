@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.functions.columns import parse_day_first, reading_is_bad, reading_value
-from demandcast.operators import baselines, boosting, features, metrics, series
+from demandcast.operators import baselines, boosting, clean, features, metrics, series
 from demandcast.operators.holt_winters import holt_winters
 from demandcast.operators.sarima import sarima
 from demandcast.plans import backtest
@@ -88,7 +88,7 @@ def readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def power_valid_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute series of non-null active power per meter (repeats kept)."""
     r = readings(spark, data_dir)
-    return r.where(F.col("global_active_power").isNotNull()).select(
+    return clean.drop_missing(r, ["global_active_power"]).select(
         "meter", "ts", F.col("global_active_power").alias("y")
     )
 
@@ -223,8 +223,8 @@ def feature_importance_energy(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_backtest(spark: SparkSession, recent: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     """Forecast each meter's held-out hours with all four models; write and score them."""
     out = out_dir.rstrip("/")
-    split = series.holdout_split(recent, KEYS, HORIZON)
-    train = split.where(~F.col("is_test"))
+    split = backtest.write(series.holdout_split(recent, KEYS, HORIZON), f"{out}/split")
+    recent, train = split.select("meter", "ts", "y"), split.where(~F.col("is_test"))
     boosted = backtest.write(_boosted(recent), f"{out}/boosted_models")
     parts = [
         baselines.seasonal_naive(split, KEYS, HORIZON, SEASON, STEP_HOUR).select(

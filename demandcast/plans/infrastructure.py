@@ -123,11 +123,6 @@ def naive_forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return baselines.naive(split, KEYS, HORIZON, STEP_HOUR)
 
 
-def test_actuals(split: DataFrame) -> DataFrame:
-    """Held-out rows of series that also have a training part."""
-    return split.where(F.col("is_test") & F.col("origin").isNotNull())
-
-
 def baseline_scores_infrastructure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last-value naive scored by MAE, RMSE and MAPE per balancer."""
     split = baselines.with_baseline(holdout_split_requests(spark, data_dir), KEYS, HORIZON, None)
@@ -273,8 +268,8 @@ def pooled_boosted_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_backtest(spark: SparkSession, hourly: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     """Forecast each balancer's held-out hours with all four models; write and score them."""
     out = out_dir.rstrip("/")
-    split = series.holdout_split(hourly, KEYS, HORIZON)
-    train = split.where(~F.col("is_test"))
+    split = backtest.write(series.holdout_split(hourly, KEYS, HORIZON), f"{out}/split")
+    hourly, train = split.select("balancer", "ts", "y"), split.where(~F.col("is_test"))
     boosted = backtest.write(_recursive(hourly), f"{out}/boosted_models")
     parts = [
         baselines.naive(split, KEYS, HORIZON, STEP_HOUR).select(

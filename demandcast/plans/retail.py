@@ -25,7 +25,7 @@ from demandcast.operators import baselines, boosting, clean, features, metrics,
 from demandcast.operators.holt_winters import holt_winters
 from demandcast.operators.sarima import sarima
 from demandcast.plans import backtest
-from demandcast.session import new_run_dir, table_path
+from demandcast.session import cut_lineage, new_run_dir, table_path
 from demandcast.sources import readers
 from demandcast.sources.schemas import RETAIL_COLUMNS, RETAIL_LINES
 
@@ -205,7 +205,8 @@ def holt_winters_retail(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_holt_winters_scores(daily: DataFrame, key: str) -> DataFrame:
     """Weekly Holt-Winters per series, scored on its last 14 days, with the chosen weights."""
     split = series.holdout_split(daily, [key], HORIZON)
-    hw = holt_winters(split.where(~F.col("is_test")), [key], SEASON, HORIZON, STEP_DAY)
+    # Scores and weights both come from the fits, which are stored so that each runs once.
+    hw = cut_lineage(holt_winters(split.where(~F.col("is_test")), [key], SEASON, HORIZON, STEP_DAY))
     actual = split.where(F.col("is_test") & F.col("origin").isNotNull())
     scores = metrics.score(actual, hw.where(F.col("h").isNotNull()), [key], ["mae", "rmse", "wape"])
     params = hw.groupBy(key).agg(F.first("alpha").alias("alpha"), F.first("beta").alias("beta"), F.first("gamma").alias("gamma"))
@@ -286,8 +287,8 @@ def feature_importance_retail(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_backtest(spark: SparkSession, daily: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     """Forecast the held-out days with all four models; write and score them."""
     out = out_dir.rstrip("/")
-    split = series.holdout_split(daily, [], HORIZON)
-    train = split.where(~F.col("is_test"))
+    split = backtest.write(series.holdout_split(daily, [], HORIZON), f"{out}/split")
+    daily, train = split.select("ts", "y"), split.where(~F.col("is_test"))
     boosted = backtest.write(_boosted(daily), f"{out}/boosted_models")
     parts = [
         baselines.seasonal_naive(split, [], HORIZON, SEASON, STEP_DAY).select(

@@ -74,7 +74,7 @@ def test_holt_winters_grid_search_matches_brute_force():
     y = 50 + 0.2 * t + 10 * np.sin(2 * np.pi * t / 12) + rng.normal(0, 1, len(t))
     grid = holt_winters.smoothing_grid()
     assert len(grid) == 286
-    params, *_rest, sse = holt_winters.fit_best(y, 12)
+    params, *_rest, sse, _ = (x[0] for x in holt_winters._fit_chunk(y[None, :], 12, 3, None, grid))
     brute = [_hw_brute(y, 12, *p) for p in grid]
     assert sse == pytest.approx(min(brute), rel=1e-9)
     assert tuple(params) == tuple(grid[int(np.argmin(brute))])
