@@ -49,21 +49,20 @@ def finish(
     boosted: DataFrame,
     feature_names: Sequence[str],
     metric_names: Sequence[str],
-    min_train: int,
+    min_train: dict[str, int],
     out_dir: str,
     history: int,
     labels: Sequence[str],
-    baseline: str,
     short: str = "too_short",
 ) -> dict[str, DataFrame]:
     """Write forecasts, importances, top 8 and the comparison; return all with scores.
 
     ``parts``: forecasts per model, each ``keys, model, h, ts, yhat, status``.
     ``boosted``: the boosted model rows with ``importance`` (already written).
-    The scores have a row for every series and each of ``baseline`` and
-    ``labels``.  A series with fewer than ``min_train`` training rows, none
-    included, has the status ``short`` for every model; one failed model never
-    fails the job, it shows ``failed``.
+    The scores have a row for every series and every model in ``min_train``,
+    which says how many training rows each needs.  With fewer, none included,
+    the status is ``short``; one failed model never fails the job, it shows
+    ``failed``.
     """
     keys = list(keys)
     out = out_dir.rstrip("/")
@@ -72,7 +71,7 @@ def finish(
         union = union.unionByName(p)
     fc = write(union, f"{out}/forecasts")
     n_train = split.groupBy(*keys).agg(F.sum((~F.col("is_test")).cast("int")).alias("_n_train"))
-    models = F.explode(F.array(*[F.lit(m) for m in (baseline, *labels)])).alias("model")
+    models = F.explode(F.create_map(*[F.lit(x) for item in min_train.items() for x in item])).alias("model", "_least")
     known = fc.groupBy(*keys, "model").agg(
         F.when(F.max(F.when(F.col("status") == "failed", 1)) == 1, "failed")
         .when(F.max(F.when(F.col("status") == "too_short", 1)) == 1, short)
@@ -81,7 +80,7 @@ def finish(
     )
     status = n_train.select(*keys, "_n_train", models).join(known, [*keys, "model"], "left")
     status = status.withColumn(
-        "status", F.when(F.col("_n_train") < min_train, short).otherwise(F.coalesce("_status", F.lit("failed")))
+        "status", F.when(F.col("_n_train") < F.col("_least"), short).otherwise(F.coalesce("_status", F.lit("failed")))
     )
     actual = split.where(F.col("is_test") & F.col("origin").isNotNull())
     scored = metrics.score(actual, fc.where(F.col("h").isNotNull()), keys, metric_names, by=["model"])

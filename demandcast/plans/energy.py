@@ -39,7 +39,8 @@ FEATURES = features.FeatureConfig(
 )
 BOOST = boosting.BoostParams(n_trees=200, depth=3)
 HISTORY_SHOWN = 96
-MIN_TRAIN = 216  # longest lag plus the horizon
+# Training hours each model needs; direct boosting has its first training row 48 hours ahead of the last one.
+MIN_TRAIN = {"seasonal_naive": 24, "holt_winters": 216, "sarima": 216, "boosted_direct": 217}
 
 
 def read_power_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,7 +241,7 @@ def run_backtest(spark: SparkSession, recent: DataFrame, out_dir: str) -> dict[s
     ]
     return backtest.finish(
         spark, split, KEYS, parts, boosted, FEATURES.names, ["mae", "rmse", "wape"], MIN_TRAIN, out,
-        HISTORY_SHOWN, ["sarima", "holt_winters", "boosted_direct"], "seasonal_naive",
+        HISTORY_SHOWN, ["sarima", "holt_winters", "boosted_direct"],
     )
 
 

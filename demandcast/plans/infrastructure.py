@@ -163,7 +163,8 @@ FEATURES = features.FeatureConfig(
 )
 BOOST = boosting.BoostParams(n_trees=300, depth=4)
 HISTORY_SHOWN = 96
-MIN_TRAIN = 96  # two seasons of history plus the horizon's worth of lags
+# Training hours each model needs.
+MIN_TRAIN = {"naive": 1, "holt_winters": 96, "sarima": 96, "boosted_recursive": 96}
 # Given smoothing weights (alpha, beta, gamma) for the fixed-parameter run.
 FIXED_HW = (0.5, 0.1, 0.2)
 # Given coefficients (phi1, phi2, theta1, theta2, seasonal phi, seasonal theta).
@@ -285,7 +286,7 @@ def run_backtest(spark: SparkSession, hourly: DataFrame, out_dir: str) -> dict[s
     ]
     return backtest.finish(
         spark, split, KEYS, parts, boosted, FEATURES.names, ["mae", "rmse", "mape"], MIN_TRAIN, out,
-        HISTORY_SHOWN, ["sarima", "holt_winters", "boosted_recursive"], "naive",
+        HISTORY_SHOWN, ["sarima", "holt_winters", "boosted_recursive"],
     )
 
 

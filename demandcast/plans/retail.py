@@ -42,6 +42,7 @@ FEATURES = features.FeatureConfig(
 )
 BOOST = boosting.BoostParams(n_trees=200, depth=3)
 HISTORY_SHOWN = 60
+MODELS = ("seasonal_naive", "holt_winters", "sarima", "boosted_direct")
 
 
 def read_retail_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -301,8 +302,8 @@ def run_backtest(spark: SparkSession, daily: DataFrame, out_dir: str) -> dict[st
         boosted.select(F.lit("boosted_direct").alias("model"), "h", "ts", "yhat", "status"),
     ]
     return backtest.finish(
-        spark, split, [], parts, boosted, FEATURES.names, ["mae", "rmse", "wape"], 2 * SEASON, out,
-        HISTORY_SHOWN, ["sarima", "holt_winters", "boosted_direct"], "seasonal_naive", short="failed",
+        spark, split, [], parts, boosted, FEATURES.names, ["mae", "rmse", "wape"], dict.fromkeys(MODELS, 2 * SEASON), out,
+        HISTORY_SHOWN, ["sarima", "holt_winters", "boosted_direct"], short="failed",
     )
 
 

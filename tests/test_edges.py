@@ -88,7 +88,7 @@ def test_backtest_scores_every_series_and_model(spark, tmp_path):
     good = test.select("k", F.lit("naive").alias("model"), "h", "ts", (F.col("y") - 1).alias("yhat"), F.lit("ok").alias("status"))
     bad = spark.createDataFrame([("long", "other", None, None, None, "failed")], good.schema.simpleString()[7:-1].replace(":", " "))
     boosted = test.select("k", "h", F.array(F.lit(0.25), F.lit(0.75)).alias("importance"))
-    got = backtest.finish(spark, split, ["k"], [good, bad], boosted, ["a", "b"], ["mae"], 3, str(tmp_path / "out"), 1, ["other"], "naive")
+    got = backtest.finish(spark, split, ["k"], [good, bad], boosted, ["a", "b"], ["mae"], {"naive": 1, "other": 3}, str(tmp_path / "out"), 1, ["other"])
     assert {(r.k, r.model, r.n, r.mae, r.status) for r in got["scores"].collect()} == {
         ("long", "naive", 2, 1.0, "ok"), ("long", "other", 0, None, "failed"),
         ("short", "naive", 0, None, "too_short"), ("short", "other", 0, None, "too_short"),
