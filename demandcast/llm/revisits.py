@@ -18,9 +18,20 @@ from pyspark.sql import functions as F
 SLICES = 64
 #: Headers that describe the stored body or one connection; a revisit never changes them.
 KEPT_HEADERS = (
-    "connection", "content-encoding", "content-length", "content-range", "content-type", "keep-alive",
-    "proxy-authenticate", "proxy-authentication-info", "proxy-connection", "te", "trailer", "transfer-encoding", "upgrade",
-)
+    "connection",
+    "content-encoding",
+    "content-length",
+    "content-range",
+    "content-type",
+    "keep-alive",
+    "proxy-authenticate",
+    "proxy-authentication-info",
+    "proxy-connection",
+    "te",
+    "trailer",
+    "transfer-encoding",
+    "upgrade",
+)
 
 CAPTURE_COLUMNS = ("capture_id", "url", "captured_at", "status", "headers")
 
