@@ -92,8 +92,8 @@ def test_backtest_scores_every_series_and_model(spark, tmp_path):
     assert {(r.k, r.model, r.n, r.mae, r.status) for r in got["scores"].collect()} == {
         ("long", "naive", 2, 1.0, "ok"), ("long", "other", 0, None, "failed"),
         ("short", "naive", 0, None, "too_short"), ("short", "other", 0, None, "too_short"),
-    }
+    }
     assert [(r.feature, r.importance) for r in got["importances"].orderBy("rank").collect()] == [("b", 0.75), ("a", 0.25)]
     assert {(r.k, r.label, r.value) for r in got["comparison"].collect()} == {
         ("long", "history", 3.0), ("long", "actual", 4.0), ("long", "actual", 5.0), ("short", "actual", 0.0), ("short", "actual", 1.0)
-    }
+    }
