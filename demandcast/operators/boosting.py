@@ -73,15 +73,14 @@ class Booster:
 
 
 def _cuts(col: np.ndarray, max_bins: int) -> np.ndarray:
+    """Distinct values at evenly spaced ranks, ``max_bins`` of them or all if there are fewer.
+
+    The least value is no cut, since nothing lies below it.
+    """
     u = np.unique(col)
     if len(u) <= 1:
         return np.empty(0)
-    cand = u[1:]  # splitting below the minimum would leave one side empty
-    if len(cand) > max_bins:
-        q = np.linspace(0, 1, max_bins + 1)[1:-1]
-        cand = np.unique(np.quantile(u, q))
-        cand = cand[cand > u[0]]
-    return cand
+    return u[np.unique(np.linspace(1, len(u) - 1, max_bins).round().astype(int))]
 
 
 def fit(X: np.ndarray, y: np.ndarray, p: BoostParams) -> Booster:
@@ -228,6 +227,7 @@ def roll_out(
     horizon: int,
     cfg: FeatureConfig,
     reference_mode: bool = False,
+    floor: float = -np.inf,
 ) -> np.ndarray:
     """Recursive multi-step forecast from one one-step model.
 
@@ -235,6 +235,7 @@ def roll_out(
     history extended by the earlier predictions.  ``reference_mode`` scores
     the features of the last existing row instead and stores the result one
     step later (the output of step 1 is then the fitted value of ``y[T]``).
+    Predictions below ``floor`` become ``floor`` before they join the history.
     """
     hist = list(np.asarray(history, dtype=float))
     ts = list(timestamps)
@@ -247,6 +248,7 @@ def roll_out(
             pos, at = len(hist), nxt
         x = features_at(np.array(hist), pos, calendar_of(at), cfg)
         yhat = float(model_predict(x[None, :]))
+        yhat = floor if yhat < floor else yhat
         out.append(yhat)
         hist.append(yhat)
         ts.append(nxt)
@@ -261,13 +263,14 @@ def recursive_forecast(
     horizon: int,
     step_seconds: int,
     reference_mode: bool = False,
+    floor: float = -np.inf,
 ) -> DataFrame:
     """One one-step model per series, rolled ``horizon`` steps ahead.
 
     ``features``: the feature table restricted to training rows
     (``keys, ts, y, features...``, ``ts <= origin``).  Returns
     ``keys, h, ts, yhat, status, importance``; ``yhat`` is NULL unless the
-    status is ``ok`` and is not floored.
+    status is ``ok`` and is at least ``floor``.
     """
     keys = list(keys)
     gkeys = keys or ["_series"]
@@ -295,7 +298,7 @@ def recursive_forecast(
             return out
         try:
             model = fit(train[names].to_numpy(float), train["y"].to_numpy(float), params)
-            yhat = roll_out(model.predict, pdf["y"].to_numpy(float), list(pdf["ts"]), step, horizon, cfg, reference_mode)
+            yhat = roll_out(model.predict, pdf["y"].to_numpy(float), list(pdf["ts"]), step, horizon, cfg, reference_mode, floor)
             if not np.all(np.isfinite(yhat)):
                 raise FloatingPointError("non-finite prediction")
             out["yhat"] = yhat

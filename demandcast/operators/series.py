@@ -214,6 +214,24 @@ def holdout_split(
     return out.withColumn("origin", F.max(F.when(~F.col("is_test"), F.col(ts))).over(w))
 
 
+def rolling_split(df: DataFrame, keys: Sequence[str], horizon: int, folds: int, stride: int, ts: str = "ts") -> DataFrame:
+    """Copies of each series for ``folds`` holdouts, each starting ``stride`` rows before the last one.
+
+    Fold 1 holds out the last ``horizon`` rows, fold 2 those that end
+    ``stride`` rows earlier, and so on; each trains on everything before its
+    holdout and leaves later rows out.  Adds ``fold``, ``is_test`` and
+    ``origin`` (the latest training timestamp, NULL without training rows).
+    A row is copied at most ``folds`` times.
+    """
+    rn = F.row_number().over(_series_window(keys).orderBy(F.col(ts).desc()))
+    ranked = df.withColumn("_rn", rn)
+    top = F.least(F.lit(folds), F.ceil(F.col("_rn") / F.lit(stride)).cast("int"))
+    rows = ranked.select("*", F.explode(F.sequence(F.lit(1), top)).alias("fold"))
+    rows = rows.withColumn("is_test", F.col("_rn") <= (F.col("fold") - 1) * stride + horizon)
+    fold = _series_window([*keys, "fold"])
+    return rows.withColumn("origin", F.max(F.when(~F.col("is_test"), F.col(ts))).over(fold)).drop("_rn")
+
+
 def without_training(split: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row with status ``too_short`` for each series whose rows are all held out."""
     trained = F.max((~F.col("is_test")).cast("int")).alias("_trained")

@@ -16,6 +16,8 @@ no task holds more than one span of one series.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -41,7 +43,7 @@ def read_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(REQUEST_COUNTS).parquet(table_path(data_dir, "request_counts"))
 
 
-def current_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_counts(raw: DataFrame) -> DataFrame:
     """One current value per ``(balancer, timestamp)``; see ``series.current_values``.
 
     Repeats are combined map-side and raw rows are shuffled on
@@ -49,7 +51,6 @@ def current_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     all rows (through redeliveries) is spread over many tasks; the later
     per-balancer steps only see its distinct slots, bounded by the span.
     """
-    raw = read_request_counts(spark, data_dir)
     return series.current_values(raw, KEYS, "timestamp", "value", "received_at")
 
 
@@ -61,13 +62,16 @@ def ingest_request_counts(spark: SparkSession, data_dir: str, out_dir: str | Non
     """
     out = out_dir or new_run_dir(spark, "ingest_request_counts")
     path = f"{out.rstrip('/')}/current_values"
-    current_request_counts(spark, data_dir).write.mode("errorifexists").parquet(path)
+    current_counts(read_request_counts(spark, data_dir)).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
+def _regular(raw: DataFrame) -> DataFrame:
+    return series.regularize(current_counts(raw), KEYS, "timestamp", "value", STEP_RAW)
+
+
 def _grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    cur = current_request_counts(spark, data_dir)
-    return series.regularize(cur, KEYS, "timestamp", "value", STEP_RAW)
+    return _regular(read_request_counts(spark, data_dir))
 
 
 def request_grid_5min(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,10 +88,14 @@ def request_grid_interpolated(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def hourly_totals(raw: DataFrame) -> DataFrame:
+    """Clock-hour totals of the interpolated grid of raw request counts."""
+    return series.resample(_regular(raw), KEYS, "timestamp", "y_filled", "1 hour", "sum")
+
+
 def hourly_request_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clock-hour totals of the interpolated grid: the infrastructure demand series."""
-    g = _grid(spark, data_dir)
-    return series.resample(g, KEYS, "timestamp", "y_filled", "1 hour", "sum")
+    return hourly_totals(read_request_counts(spark, data_dir))
 
 
 def series_extent_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,32 +218,26 @@ def sarima_fixed_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("balancer", "h", "ts", "yhat")
 
 
-def _training_features(hourly: DataFrame) -> DataFrame:
-    ft = features.feature_table(hourly, KEYS, FEATURES)
-    split = series.holdout_split(hourly, KEYS, HORIZON).select("balancer", "ts", "origin")
-    return ft.join(split, KEYS + ["ts"]).where(F.col("ts") <= F.col("origin")).drop("origin")
-
-
-def _recursive(hourly: DataFrame, reference_mode: bool = False) -> DataFrame:
-    return boosting.recursive_forecast(
-        _training_features(hourly), KEYS, FEATURES, BOOST, HORIZON, STEP_HOUR, reference_mode
-    )
+def _rolled_forward(train: DataFrame, keys: list[str], reference_mode: bool = False) -> DataFrame:
+    """One boosted model per series of training rows, rolled ahead; features only look back."""
+    table = features.feature_table(train, keys, FEATURES)
+    return boosting.recursive_forecast(table, keys, FEATURES, BOOST, HORIZON, STEP_HOUR, reference_mode)
 
 
 def recursive_boosted_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """One one-step boosted model per balancer rolled 48 hours ahead."""
-    return _recursive(hourly_request_totals(spark, data_dir)).select("balancer", "h", "ts", "yhat", "status")
+    return _rolled_forward(_train(spark, data_dir), KEYS).select("balancer", "h", "ts", "yhat", "status")
 
 
 def recursive_reference_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roll-out one step late: each step scores the last existing row."""
-    out = _recursive(hourly_request_totals(spark, data_dir), reference_mode=True)
+    out = _rolled_forward(_train(spark, data_dir), KEYS, reference_mode=True)
     return out.select("balancer", "h", "ts", "yhat", "status")
 
 
 def feature_importance_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalized mean split gain per feature of each balancer's recursive model."""
-    models = _recursive(hourly_request_totals(spark, data_dir)).where(F.col("h") == 1)
+    models = _rolled_forward(_train(spark, data_dir), KEYS).where(F.col("h") == 1)
     return boosting.importance_table(models, KEYS, FEATURES.names).select("balancer", "feature", "importance", "rank")
 
 
@@ -266,27 +268,27 @@ def pooled_boosted_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("balancer", "ts", "y", F.col("prediction").alias("yhat"))
 
 
+def fit_models(split: DataFrame, keys: list[str], boosted: DataFrame) -> DataFrame:
+    """Forecasts of all four models, ``keys, model, h, ts, yhat, status``; ``boosted`` is already fitted."""
+    train = split.where(~F.col("is_test"))
+    parts = {
+        "naive": baselines.naive(split, keys, HORIZON, STEP_HOUR).withColumn("status", F.lit("ok")),
+        "holt_winters": holt_winters(train, keys, SEASON, HORIZON, STEP_HOUR),
+        "sarima": sarima(train, keys, SEASON, HORIZON, STEP_HOUR),
+        "boosted_recursive": boosted,
+    }
+    out = [p.select(*keys, F.lit(model).alias("model"), "h", "ts", "yhat", "status") for model, p in parts.items()]
+    return reduce(DataFrame.unionByName, out)
+
+
 def run_backtest(spark: SparkSession, hourly: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     """Forecast each balancer's held-out hours with all four models; write and score them."""
     out = out_dir.rstrip("/")
     split = backtest.write(series.holdout_split(hourly, KEYS, HORIZON), f"{out}/split")
-    hourly, train = split.select("balancer", "ts", "y"), split.where(~F.col("is_test"))
-    boosted = backtest.write(_recursive(hourly), f"{out}/boosted_models")
-    parts = [
-        baselines.naive(split, KEYS, HORIZON, STEP_HOUR).select(
-            "balancer", F.lit("naive").alias("model"), "h", "ts", "yhat", F.lit("ok").alias("status")
-        ),
-        holt_winters(train, KEYS, SEASON, HORIZON, STEP_HOUR).select(
-            "balancer", F.lit("holt_winters").alias("model"), "h", "ts", "yhat", "status"
-        ),
-        sarima(train, KEYS, SEASON, HORIZON, STEP_HOUR).select(
-            "balancer", F.lit("sarima").alias("model"), "h", "ts", "yhat", "status"
-        ),
-        boosted.select("balancer", F.lit("boosted_recursive").alias("model"), "h", "ts", "yhat", "status"),
-    ]
+    boosted = backtest.write(_rolled_forward(split.where(~F.col("is_test")), KEYS), f"{out}/boosted_models")
     return backtest.finish(
-        spark, split, KEYS, parts, boosted, FEATURES.names, ["mae", "rmse", "mape"], MIN_TRAIN, out,
-        HISTORY_SHOWN, ["sarima", "holt_winters", "boosted_recursive"],
+        spark, split, KEYS, [fit_models(split, KEYS, boosted)], boosted, FEATURES.names, ["mae", "rmse", "mape"],
+        MIN_TRAIN, out, HISTORY_SHOWN, ["sarima", "holt_winters", "boosted_recursive"],
     )
 
 
@@ -307,24 +309,6 @@ def forecast_comparison_infrastructure(spark: SparkSession, data_dir: str, out_d
 FOLDS = 4
 
 
-def rolling_origin_split(hourly: DataFrame, keys: list[str], horizon: int, folds: int) -> DataFrame:
-    """Copies of each series for ``folds`` consecutive holdout windows.
-
-    Fold ``f`` holds out the ``f``-th block of ``horizon`` rows from the end
-    and trains on everything before it (later rows are left out).  A row
-    takes part in fold ``f`` only when it is in or before that block, so the
-    expansion is at most ``folds`` times the series, computed in one window.
-    """
-    w = Window.partitionBy(*keys)
-    rn = F.row_number().over(w.orderBy(F.col("ts").desc()))
-    ranked = hourly.withColumn("_rn", rn)
-    top = F.least(F.lit(folds), F.ceil(F.col("_rn") / F.lit(horizon)).cast("int"))
-    rows = ranked.select("*", F.explode(F.sequence(F.lit(1), top)).alias("fold"))
-    rows = rows.withColumn("is_test", F.col("_rn") <= F.col("fold") * horizon)
-    wf = Window.partitionBy(*keys, "fold")
-    return rows.withColumn("origin", F.max(F.when(~F.col("is_test"), F.col("ts"))).over(wf)).drop("_rn")
-
-
 def rolling_origin_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Naive and same-hour-yesterday scored on four consecutive 48-hour folds per balancer.
 
@@ -334,7 +318,7 @@ def rolling_origin_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     have them; ``n_folds`` counts those folds.
     """
     hourly = hourly_request_totals(spark, data_dir)
-    split = rolling_origin_split(hourly, KEYS, HORIZON, FOLDS)
+    split = series.rolling_split(hourly, KEYS, HORIZON, FOLDS, HORIZON)
     fold_keys = [*KEYS, "fold"]
     parts = []
     for model, season in [("naive", None), ("seasonal_naive", SEASON)]:
@@ -347,3 +331,82 @@ def rolling_origin_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("rmse").alias("rmse"),
         F.avg("mape").alias("mape"),
     )
+
+
+def rolling_backtest(hourly: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+    """All four models on four successive 48-hour holdouts per balancer, fitted anew for each.
+
+    Only folds with enough training hours for every model are used.  Writes
+    the forecasts and the scores of every fold.  Returns ``forecasts``,
+    ``errors`` (``y`` and ``yhat`` of every held-out hour and model) and
+    ``ranks``: a row for every balancer and model with its scores averaged
+    over the used folds, NULL if a used fold lacks a forecast, and its rank by
+    MAPE.
+    """
+    out, fold_keys = out_dir.rstrip("/"), [*KEYS, "fold"]
+    hourly = backtest.write(hourly, f"{out}/hourly")
+    n_train = F.sum((~F.col("is_test")).cast("int")).over(Window.partitionBy(*fold_keys))
+    split = series.rolling_split(hourly, KEYS, HORIZON, FOLDS, HORIZON).withColumn("_n_train", n_train)
+    split = backtest.write(split.where(F.col("_n_train") >= max(MIN_TRAIN.values())).drop("_n_train"), f"{out}/split")
+
+    fitted = fit_models(split, fold_keys, _rolled_forward(split.where(~F.col("is_test")), fold_keys))
+    forecasts = backtest.write(fitted.where("h IS NOT NULL").select(*KEYS, "model", "fold", "h", "ts", "yhat"), f"{out}/forecasts")
+    model = F.explode(F.array(*map(F.lit, MIN_TRAIN))).alias("model")
+    hours = split.where("is_test").select(*fold_keys, "ts", "y", model)
+    errors = hours.join(forecasts.drop("h"), [*fold_keys, "model", "ts"], "left")
+    names = ["mae", "rmse", "mape"]
+    scores = metrics.score_aligned(errors, [*KEYS, "model", "fold"], names)
+    scores = backtest.write(scores, f"{out}/fold_scores")
+
+    complete = F.count("mae") == F.count(F.lit(1))
+    means = scores.groupBy(*KEYS, "model").agg(
+        F.count_if(F.col("n") == HORIZON).cast("int").alias("n_folds"), *[F.when(complete, F.avg(m)).alias(m) for m in names]
+    )
+    board = hourly.select(*KEYS).distinct().select(*KEYS, model).join(means, [*KEYS, "model"], "left")
+    order = F.array_position(F.array(*map(F.lit, MIN_TRAIN)), F.col("model"))
+    rank = F.row_number().over(Window.partitionBy(*KEYS).orderBy(F.col("mape").asc_nulls_last(), order))
+    ranks = board.select(
+        *KEYS, "model", F.coalesce("n_folds", F.lit(0)).alias("n_folds"), *names, F.when(F.col("mape").isNotNull(), rank).alias("rank")
+    )
+    return {"forecasts": forecasts, "errors": errors, "ranks": ranks}
+
+
+def rolling_origin_backtest_infrastructure(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rank the four models per balancer by their mean scores over four successive 48-hour holdouts."""
+    out = out_dir or new_run_dir(spark, "rolling_origin_backtest_infrastructure")
+    return rolling_backtest(hourly_request_totals(spark, data_dir), out)["ranks"]
+
+
+def forecast_ahead(hourly: DataFrame, out_dir: str) -> DataFrame:
+    """The 48 hours after each balancer's latest one, by the model that did best on past holdouts.
+
+    A model that gives no forecast is replaced by the next in rank, and
+    balancers too short for a holdout get the last value.  ``lower`` and
+    ``upper`` add the 5% and 95% quantiles of the model's past errors, NULL
+    where it has none.
+    """
+    out = out_dir.rstrip("/")
+    past = rolling_backtest(hourly, f"{out}/rolling")
+    latest = F.max("ts").over(Window.partitionBy(*KEYS))
+    known = hourly.sparkSession.read.parquet(f"{out}/rolling/hourly")
+    known = known.withColumn("is_test", F.lit(False)).withColumn("origin", latest)
+    ahead = fit_models(known, KEYS, _rolled_forward(known, KEYS))
+    ahead = backtest.write(ahead.where("yhat IS NOT NULL"), f"{out}/forecasts")
+
+    given = ahead.groupBy(*KEYS, "model").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == HORIZON)
+    ranked = given.join(past["ranks"], [*KEYS, "model"]).where("rank IS NOT NULL OR model = 'naive'")
+    chosen = ranked.groupBy(*KEYS).agg(F.min_by("model", F.coalesce("rank", F.lit(len(MIN_TRAIN)))).alias("model"))
+    band = past["errors"].groupBy(*KEYS, "model").agg(
+        F.percentile(F.col("y") - F.col("yhat"), F.array(F.lit(0.05), F.lit(0.95))).alias("_band")
+    )
+    rows = ahead.join(chosen, [*KEYS, "model"]).join(band, [*KEYS, "model"], "left")
+    return rows.select(
+        *KEYS, "h", series.step_after(F.col("ts"), -F.col("h"), STEP_HOUR).alias("origin"), "ts", "model", "yhat",
+        (F.col("yhat") + F.col("_band")[0]).alias("lower"), (F.col("yhat") + F.col("_band")[1]).alias("upper"),
+    )
+
+
+def production_forecast_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each balancer's next 48 hours with an error band, by its best model on past holdouts."""
+    out = out_dir or new_run_dir(spark, "production_forecast_requests")
+    return forecast_ahead(hourly_request_totals(spark, data_dir), out)

@@ -16,6 +16,7 @@ of days in the range.  The date-range filter reaches the Parquet scan.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -320,3 +321,46 @@ def forecast_comparison_retail(spark: SparkSession, data_dir: str, out_dir: str
     """History, actuals and model forecasts of daily units on one time axis (chart data)."""
     out = out_dir or new_run_dir(spark, "forecast_comparison_retail")
     return run_backtest(spark, daily_units_sold(spark, data_dir), out)["comparison"]
+
+
+# Origins of the comparison by days ahead: four weeks, so each step meets every weekday equally often.
+ORIGINS = 28
+
+
+def errors_by_step(daily: DataFrame, out_dir: str) -> DataFrame:
+    """Errors of three strategies for 1 to 14 days ahead, from 28 successive origins.
+
+    ``direct`` has a model for each day ahead, ``recursive`` rolls a one-day
+    model forward over its own predictions, ``seasonal_naive`` repeats the
+    last week.  Each is fitted anew on the days up to each origin.  Scores are
+    NULL unless every origin has a forecast for the step.
+    """
+    out, keys = out_dir.rstrip("/"), ["fold"]
+    split = backtest.write(series.rolling_split(daily, [], HORIZON, ORIGINS, 1), f"{out}/split")
+    table = features.feature_table(split, keys, FEATURES)
+    known = features.feature_table(split.where("NOT is_test"), keys, FEATURES)
+    training = features.direct_training_set(table, keys, FEATURES, HORIZON)
+    origin = features.origin_rows(table, split, keys, FEATURES)
+    forecasts = {
+        "seasonal_naive": baselines.seasonal_naive(split, keys, HORIZON, SEASON, STEP_DAY),
+        "direct": boosting.direct_forecast(training, origin, keys, FEATURES, BOOST, HORIZON, STEP_DAY),
+        "recursive": boosting.recursive_forecast(known, keys, FEATURES, BOOST, HORIZON, STEP_DAY, floor=0.0),
+    }
+    rows = [f.select(F.lit(name).alias("strategy"), "fold", "h", "ts", "yhat") for name, f in forecasts.items()]
+    made = backtest.write(reduce(DataFrame.unionByName, rows), f"{out}/forecasts")
+    paired = made.join(split.where("is_test").select("fold", "ts", "y"), ["fold", "ts"])
+    names = ["mae", "rmse", "wape"]
+    scores = metrics.score_aligned(paired, ["strategy", "h"], names)
+    steps = daily.sparkSession.range(1, HORIZON + 1).select(
+        F.explode(F.array(*map(F.lit, forecasts))).alias("strategy"), F.col("id").cast("int").alias("h")
+    )
+    full = F.col("n") == ORIGINS
+    return steps.join(scores, ["strategy", "h"], "left").select(
+        "strategy", "h", F.coalesce("n", F.lit(0)).cast("long").alias("n"), *[F.when(full, F.col(m)).alias(m) for m in names]
+    )
+
+
+def recursive_vs_direct_retail(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How the error of units-sold forecasts grows with the days ahead, rolled forward or made directly."""
+    out = out_dir or new_run_dir(spark, "recursive_vs_direct_retail")
+    return errors_by_step(daily_units_sold(spark, data_dir), out)

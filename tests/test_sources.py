@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -25,6 +26,25 @@ def test_csv_round_trip_binds_by_name(spark, data_root, tmp_path):
     assert_same(got, want.toPandas())
 
 
+def test_csv_keeps_every_text(spark, tmp_path):
+    # Made-up texts with everything that has a meaning in CSV files.
+    texts = [None, "", " edge ", 'a "quoted" word', '"', '\\"', "back\\", "a,b;c", "two\nlines", "dos\r\nlines", "old\rlines", "\r", "\n", "#x", "Žluť 漢字 😀", "NULL", "\t"]
+    rows = [(str(i), t, 0.1 + i, dt.datetime(2010, 1, 1, 0, 0, 0, i)) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, "Invoice string, Description string, Price double, InvoiceDate timestamp_ntz")
+    path = str(tmp_path / "texts")
+    readers.write_csv(df, path)
+    back = readers.read_csv(spark, path, RETAIL_LINES).select("invoice", "description", "price", "invoice_date").collect()
+    assert sorted(map(tuple, back), key=lambda r: int(r[0])) == rows
+
+
+def test_csv_from_other_programs(spark, tmp_path):
+    # Made-up lines with Windows line endings.
+    path = tmp_path / "lines.csv"
+    path.write_bytes(b'Invoice,Customer ID,Description,Country\r\n1,7,"two\r\nlines",France\r\n2,,,"Spain"\r\n3,8,x,\r\n')
+    got = readers.read_csv(spark, str(path), RETAIL_LINES).select("invoice", "customer_id", "description", "country")
+    assert sorted(map(tuple, got.collect())) == [("1", 7, "two\r\nlines", "France"), ("2", None, None, "Spain"), ("3", 8, "x", None)]
+
+
 def test_extract_parts_with_different_layouts_combine_by_name(spark, data_root, tmp_path):
     lines = retail.read_retail_lines(spark, os.path.join(data_root, "odd"))
     names = retail.extract_names(lines)
