@@ -153,13 +153,15 @@ def fit(X: np.ndarray, y: np.ndarray, p: BoostParams) -> Booster:
 
 # -- grouped jobs ------------------------------------------------------------
 
+# Steps ahead whose direct models are fitted together, from one copy of the series.
+STEPS_PER_TASK = 4
+
 def _key_schema(df: DataFrame, keys: Sequence[str]) -> str:
     return ", ".join(f"`{k}` {df.schema[k].dataType.simpleString()}" for k in keys)
 
 
 def direct_forecast(
-    training: DataFrame,
-    origin_features: DataFrame,
+    features: DataFrame,
     keys: Sequence[str],
     cfg: FeatureConfig,
     params: BoostParams,
@@ -168,8 +170,12 @@ def direct_forecast(
 ) -> DataFrame:
     """One model per ``(series, h)``, each scoring the origin's feature row.
 
-    ``training``: ``keys, ts, h, features..., target``;
-    ``origin_features``: ``keys, ts, features...`` (one row per series).
+    ``features``: the feature table restricted to training rows
+    (``keys, ts, y, features...``); the last one is the origin.  The model for
+    ``h`` learns from the complete rows that have a value ``h`` rows later.
+    A series is sent once for every ``STEPS_PER_TASK`` steps, and the targets
+    are paired inside the task.
+
     Returns ``keys, h, ts, yhat, status, importance`` where ``yhat`` is
     floored at 0 and ``importance`` is the model's normalized mean split gain
     per feature (in ``cfg.names`` order).
@@ -177,44 +183,36 @@ def direct_forecast(
     keys = list(keys)
     gkeys = keys or ["_series"]
     names = cfg.names
-    tr = training.select(*keys, "h", F.col("ts").alias("_t"), *names, "target", F.lit(False).alias("_score"))
-    hs = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h")
-    sc = origin_features.select(
-        *keys, hs, F.col("ts").alias("_t"), *names, F.lit(None).cast("double").alias("target"), F.lit(True).alias("_score")
-    )
-    data = tr.unionByName(sc)
+    first = F.explode(F.sequence(F.lit(1), F.lit(horizon), F.lit(STEPS_PER_TASK))).alias("_first")
+    data = features.select(*keys, "ts", "y", *names, first)
     if not keys:
         data = data.withColumn("_series", F.lit(0))
     schema = f"{_key_schema(data, gkeys)}, h int, origin timestamp_ntz, yhat double, status string, importance array<double>"
 
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        base = {k: pdf[k].iloc[0] for k in gkeys}
-        h = int(pdf["h"].iloc[0])
-        score = pdf[pdf["_score"]]
-        train = pdf[~pdf["_score"]]
-        origin = score["_t"].iloc[0] if len(score) else None
-        row = {**base, "h": h, "origin": origin, "yhat": None, "status": "ok", "importance": None}
-        if len(score) == 0:
-            return pd.DataFrame([])
-        if len(train) == 0:
-            row["status"] = "too_short"
-            return pd.DataFrame([row])
-        try:
-            # Sort so the row order, and with it the sampled rows, is fixed.
-            train = train.sort_values("_t", kind="mergesort")
-            model = fit(train[names].to_numpy(float), train["target"].to_numpy(float), params)
-            x = score[names].to_numpy(float)[:1]
-            yhat = float(model.predict(x)[0])
-            if not np.isfinite(yhat):
-                raise FloatingPointError("non-finite prediction")
-            row["yhat"] = yhat
-            row["importance"] = model.importance().tolist()
-        except Exception:
-            row["status"] = "failed"
-        return pd.DataFrame([row])
+        base = {k: pdf[k].iloc[0] for k in gkeys} | {"origin": pdf["ts"].iloc[-1]}
+        x, y = pdf[names].to_numpy(float), pdf["y"].to_numpy(float)
+        known = ~np.isnan(x).any(axis=1)
+        start = int(pdf["_first"].iloc[0])
+        rows = []
+        for h in range(start, min(start + STEPS_PER_TASK, horizon + 1)):
+            row = {**base, "h": h, "yhat": None, "status": "too_short", "importance": None}
+            rows.append(row)
+            use = known[:-h] & ~np.isnan(y[h:])
+            if not use.any():
+                continue
+            try:
+                model = fit(x[:-h][use], y[h:][use], params)
+                yhat = float(model.predict(x[-1:])[0])
+                if not np.isfinite(yhat):
+                    raise FloatingPointError("non-finite prediction")
+                row.update(yhat=yhat, status="ok", importance=model.importance().tolist())
+            except Exception:
+                row["status"] = "failed"
+        return pd.DataFrame(rows)
 
     cols = [*gkeys, "h", "origin", "yhat", "status", "importance"]
-    out = grouped.map_series(data, [*gkeys, "h"], ["_score", "_t"], fn, schema, cols)
+    out = grouped.map_series(data, [*gkeys, "_first"], ["ts"], fn, schema, cols)
     out = out.withColumn("ts", step_after(F.col("origin"), F.col("h"), step_seconds))
     return out.select(*keys, "h", "ts", floor_at_zero("yhat").alias("yhat"), "status", "importance")
 

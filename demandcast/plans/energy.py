@@ -146,6 +146,10 @@ def _split(spark, data_dir):
     return series.holdout_split(recent_power_hours(spark, data_dir), KEYS, HORIZON)
 
 
+def _train(spark, data_dir):
+    return _split(spark, data_dir).where(~F.col("is_test"))
+
+
 def holdout_split_power(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last 48 recent hours of each meter are test; ``origin`` is the last training hour."""
     s = _split(spark, data_dir)
@@ -197,27 +201,23 @@ def holt_winters_energy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sarima_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """SARIMA(2,1,2)(1,1,1,24) per meter on the recent training hours."""
-    train = _split(spark, data_dir).where(~F.col("is_test"))
-    return sarima(train, KEYS, SEASON, HORIZON, STEP_HOUR)
+    return sarima(_train(spark, data_dir), KEYS, SEASON, HORIZON, STEP_HOUR)
 
 
-def _boosted(recent: DataFrame, steps: int = HORIZON) -> DataFrame:
+def _boosted(train: DataFrame, steps: int = HORIZON) -> DataFrame:
     """Models for the first ``steps`` hours ahead."""
-    ft = features.feature_table(recent, KEYS, FEATURES)
-    split = series.holdout_split(recent, KEYS, HORIZON)
-    training = features.direct_training_set(ft, KEYS, FEATURES, HORIZON).where(F.col("h") <= steps)
-    origin = features.origin_rows(ft, split, KEYS, FEATURES)
-    return boosting.direct_forecast(training, origin, KEYS, FEATURES, BOOST, steps, STEP_HOUR)
+    table = features.feature_table(train, KEYS, FEATURES)
+    return boosting.direct_forecast(table, KEYS, FEATURES, BOOST, steps, STEP_HOUR)
 
 
 def direct_boosted_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """One boosted model per meter and horizon hour, floored at zero."""
-    return _boosted(recent_power_hours(spark, data_dir)).select("meter", "h", "ts", "yhat", "status")
+    return _boosted(_train(spark, data_dir)).select("meter", "h", "ts", "yhat", "status")
 
 
 def feature_importance_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalized mean split gain per feature of each meter's one-hour-ahead model."""
-    models = _boosted(recent_power_hours(spark, data_dir), steps=1)
+    models = _boosted(_train(spark, data_dir), steps=1)
     return boosting.importance_table(models, KEYS, FEATURES.names).select("meter", "feature", "importance", "rank")
 
 
@@ -225,8 +225,8 @@ def run_backtest(spark: SparkSession, recent: DataFrame, out_dir: str) -> dict[s
     """Forecast each meter's held-out hours with all four models; write and score them."""
     out = out_dir.rstrip("/")
     split = backtest.write(series.holdout_split(recent, KEYS, HORIZON), f"{out}/split")
-    recent, train = split.select("meter", "ts", "y"), split.where(~F.col("is_test"))
-    boosted = backtest.write(_boosted(recent), f"{out}/boosted_models")
+    train = split.where(~F.col("is_test"))
+    boosted = backtest.write(_boosted(train), f"{out}/boosted_models")
     parts = [
         baselines.seasonal_naive(split, KEYS, HORIZON, SEASON, STEP_HOUR).select(
             "meter", F.lit("seasonal_naive").alias("model"), "h", "ts", "yhat", F.lit("ok").alias("status")

@@ -170,6 +170,10 @@ def _split(spark, data_dir):
     return series.holdout_split(daily_units_sold(spark, data_dir), [], HORIZON)
 
 
+def _train(spark, data_dir):
+    return _split(spark, data_dir).where(~F.col("is_test"))
+
+
 def seasonal_naive_retail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Same weekday of the last training week for each held-out day."""
     return baselines.seasonal_naive(_split(spark, data_dir), [], HORIZON, SEASON, STEP_DAY)
@@ -199,8 +203,7 @@ def baseline_scores_by_stock_code(spark: SparkSession, data_dir: str) -> DataFra
 
 def holt_winters_retail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly-season Holt-Winters on the daily units series, 14-day forecast."""
-    train = _split(spark, data_dir).where(~F.col("is_test"))
-    hw = holt_winters(train, [], SEASON, HORIZON, STEP_DAY)
+    hw = holt_winters(_train(spark, data_dir), [], SEASON, HORIZON, STEP_DAY)
     return hw.where(F.col("status") == "ok").select("h", "ts", "yhat", "alpha", "beta", "gamma", "sse")
 
 
@@ -262,27 +265,22 @@ def direct_training_set_reference_mode(spark: SparkSession, data_dir: str) -> Da
 
 def sarima_retail(spark: SparkSession, data_dir: str) -> DataFrame:
     """SARIMA(2,1,2)(1,1,1,7) on the training days, 14-day forecast."""
-    train = _split(spark, data_dir).where(~F.col("is_test"))
-    return sarima(train, [], SEASON, HORIZON, STEP_DAY)
+    return sarima(_train(spark, data_dir), [], SEASON, HORIZON, STEP_DAY)
 
 
-def _boosted(daily: DataFrame, steps: int = HORIZON) -> DataFrame:
+def _boosted(train: DataFrame, steps: int = HORIZON) -> DataFrame:
     """Models for the first ``steps`` days ahead."""
-    ft = features.feature_table(daily, [], FEATURES)
-    split = series.holdout_split(daily, [], HORIZON)
-    training = features.direct_training_set(ft, [], FEATURES, HORIZON).where(F.col("h") <= steps)
-    origin = features.origin_rows(ft, split, [], FEATURES)
-    return boosting.direct_forecast(training, origin, [], FEATURES, BOOST, steps, STEP_DAY)
+    return boosting.direct_forecast(features.feature_table(train, [], FEATURES), [], FEATURES, BOOST, steps, STEP_DAY)
 
 
 def direct_boosted_retail(spark: SparkSession, data_dir: str) -> DataFrame:
     """One boosted model per horizon day, each scoring the origin day's features."""
-    return _boosted(daily_units_sold(spark, data_dir)).select("h", "ts", "yhat", "status")
+    return _boosted(_train(spark, data_dir)).select("h", "ts", "yhat", "status")
 
 
 def feature_importance_retail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relative importance of each feature in the one-day-ahead model."""
-    models = _boosted(daily_units_sold(spark, data_dir), steps=1)
+    models = _boosted(_train(spark, data_dir), steps=1)
     return boosting.importance_table(models, [], FEATURES.names).select("feature", "importance", "rank")
 
 
@@ -290,8 +288,8 @@ def run_backtest(spark: SparkSession, daily: DataFrame, out_dir: str) -> dict[st
     """Forecast the held-out days with all four models; write and score them."""
     out = out_dir.rstrip("/")
     split = backtest.write(series.holdout_split(daily, [], HORIZON), f"{out}/split")
-    daily, train = split.select("ts", "y"), split.where(~F.col("is_test"))
-    boosted = backtest.write(_boosted(daily), f"{out}/boosted_models")
+    train = split.where(~F.col("is_test"))
+    boosted = backtest.write(_boosted(train), f"{out}/boosted_models")
     parts = [
         baselines.seasonal_naive(split, [], HORIZON, SEASON, STEP_DAY).select(
             F.lit("seasonal_naive").alias("model"), "h", "ts", "yhat", F.lit("ok").alias("status")
@@ -337,13 +335,10 @@ def errors_by_step(daily: DataFrame, out_dir: str) -> DataFrame:
     """
     out, keys = out_dir.rstrip("/"), ["fold"]
     split = backtest.write(series.rolling_split(daily, [], HORIZON, ORIGINS, 1), f"{out}/split")
-    table = features.feature_table(split, keys, FEATURES)
     known = features.feature_table(split.where("NOT is_test"), keys, FEATURES)
-    training = features.direct_training_set(table, keys, FEATURES, HORIZON)
-    origin = features.origin_rows(table, split, keys, FEATURES)
     forecasts = {
         "seasonal_naive": baselines.seasonal_naive(split, keys, HORIZON, SEASON, STEP_DAY),
-        "direct": boosting.direct_forecast(training, origin, keys, FEATURES, BOOST, HORIZON, STEP_DAY),
+        "direct": boosting.direct_forecast(known, keys, FEATURES, BOOST, HORIZON, STEP_DAY),
         "recursive": boosting.recursive_forecast(known, keys, FEATURES, BOOST, HORIZON, STEP_DAY, floor=0.0),
     }
     rows = [f.select(F.lit(name).alias("strategy"), "fold", "h", "ts", "yhat") for name, f in forecasts.items()]

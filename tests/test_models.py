@@ -214,9 +214,16 @@ def test_direct_forecast_ignores_test_values_and_floors(spark):
         df = _series_df(spark, data)
         ft = features.feature_table(df, ["k"], cfg)
         split = series.holdout_split(df, ["k"], 12)
-        training = features.direct_training_set(ft, ["k"], cfg, 12)
-        origin = features.origin_rows(ft, split, ["k"], cfg)
-        outs.append(boosting.direct_forecast(training, origin, ["k"], cfg, params, 12, 3600).orderBy("k", "h").toPandas())
+        known = features.feature_table(split.where("NOT is_test"), ["k"], cfg)
+        outs.append(boosting.direct_forecast(known, ["k"], cfg, params, 12, 3600).orderBy("k", "h").toPandas())
+    # The same models from the training table and the origin's features.
+    training = features.direct_training_set(ft, ["k"], cfg, 12).orderBy("ts").toPandas()
+    origin = features.origin_rows(ft, split, ["k"], cfg).toPandas()
+    for r in outs[1].itertuples():
+        rows = training[(training.k == r.k) & (training.h == r.h)]
+        model = boosting.fit(rows[cfg.names].to_numpy(float), rows.target.to_numpy(float), params)
+        want = model.predict(origin[origin.k == r.k][cfg.names].to_numpy(float))[0]
+        assert r.yhat == pytest.approx(max(want, 0))
     assert len(outs[0]) == 24 and (outs[0].status == "ok").all()
     assert (outs[0].yhat >= 0).all()
     np.testing.assert_array_equal(outs[0].yhat.to_numpy(float), outs[1].yhat.to_numpy(float))
