@@ -24,7 +24,7 @@ from demandcast.operators import baselines, boosting, clean, features, metrics,
 from demandcast.operators.holt_winters import holt_winters
 from demandcast.operators.sarima import sarima
 from demandcast.plans import backtest
-from demandcast.session import new_run_dir, table_path
+from demandcast.session import new_run_dir, new_version, table_path
 from demandcast.sources.schemas import POWER_MEASURES, POWER_READINGS
 
 log = logging.getLogger(__name__)
@@ -68,15 +68,19 @@ def quarantine(raw: DataFrame) -> DataFrame:
 
 
 def ingest_power_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write typed readings and quarantined rows; return the readings as read back."""
+    """Write typed readings and quarantined rows; return the readings as read back.
+
+    A further run with the same ``out_dir`` replaces both tables.
+    """
     out = (out_dir or new_run_dir(spark, "ingest_power_readings")).rstrip("/")
     raw = read_power_readings(spark, data_dir)
-    parse_readings(raw).write.mode("errorifexists").parquet(f"{out}/readings")
-    quarantine(raw).write.mode("errorifexists").parquet(f"{out}/quarantine")
-    readings = spark.read.parquet(f"{out}/readings")
+    good, bad = new_version(f"{out}/readings"), new_version(f"{out}/quarantine")
+    parse_readings(raw).write.parquet(good)
+    quarantine(raw).write.parquet(bad)
+    readings = spark.read.parquet(good)
     n_read = raw.count()
     n_written = readings.count()
-    n_bad = spark.read.parquet(f"{out}/quarantine").count()
+    n_bad = spark.read.parquet(bad).count()
     log.info("read %s rows, wrote %s readings, quarantined %s", n_read, n_written, n_bad)
     return readings
 

@@ -26,7 +26,7 @@ from demandcast.operators import baselines, boosting, features, metrics, series
 from demandcast.operators.holt_winters import holt_winters
 from demandcast.operators.sarima import sarima
 from demandcast.plans import backtest
-from demandcast.session import cut_lineage, new_run_dir, table_path
+from demandcast.session import cut_lineage, new_run_dir, new_version, table_path
 from demandcast.sources.schemas import REQUEST_COUNTS
 
 KEYS = ["balancer"]
@@ -57,11 +57,10 @@ def current_counts(raw: DataFrame) -> DataFrame:
 def ingest_request_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the current-value table and return it as read back from storage.
 
-    Each run writes a fresh folder (``out_dir`` or a new run folder under the
-    shared work root); the newest folder is the current table.
+    A further run with the same ``out_dir`` replaces the table.
     """
     out = out_dir or new_run_dir(spark, "ingest_request_counts")
-    path = f"{out.rstrip('/')}/current_values"
+    path = new_version(f"{out.rstrip('/')}/current_values")
     current_counts(read_request_counts(spark, data_dir)).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 

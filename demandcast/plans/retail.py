@@ -20,13 +20,14 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from demandcast.functions.columns import bucket_start
 from demandcast.operators import baselines, boosting, clean, features, metrics, series
 from demandcast.operators.holt_winters import holt_winters
 from demandcast.operators.sarima import sarima
 from demandcast.plans import backtest
-from demandcast.session import cut_lineage, new_run_dir, table_path
+from demandcast.session import cut_lineage, new_run_dir, new_version, table_path
 from demandcast.sources import readers
 from demandcast.sources.schemas import RETAIL_COLUMNS, RETAIL_LINES
 
@@ -71,12 +72,16 @@ def combine_extracts(extracts: list[DataFrame]) -> DataFrame:
 
 
 def combine_retail_extracts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Combine every extract into one headed CSV folder and return the combined lines."""
+    """Combine every extract into one headed CSV folder and return the lines as read back.
+
+    A further run with the same ``out_dir`` replaces the combined file.
+    """
     lines = read_retail_lines(spark, data_dir)
     extracts = [lines.where(F.col("sheet") == s) for s in extract_names(lines)]
-    combined = combine_extracts(extracts)
     out = out_dir or new_run_dir(spark, "combine_retail_extracts")
-    readers.write_csv(combined, f"{out.rstrip('/')}/combined_csv")
+    path = new_version(f"{out.rstrip('/')}/combined_csv")
+    readers.write_csv(combine_extracts(extracts), path)
+    combined = readers.read_csv(spark, path, StructType([f for f in RETAIL_LINES if f.name in RETAIL_COLUMNS]))
     report = combined.agg(F.count(F.lit(1)), F.min("invoice_date"), F.max("invoice_date")).first()
     log.info("combined %s lines from %s to %s", *report)
     return combined
@@ -88,9 +93,12 @@ def clean_lines(lines: DataFrame) -> DataFrame:
 
 
 def clean_retail_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the cleaned lines table and return it as read back."""
+    """Write the cleaned lines table and return it as read back.
+
+    A further run with the same ``out_dir`` replaces the table.
+    """
     out = out_dir or new_run_dir(spark, "clean_retail_lines")
-    path = f"{out.rstrip('/')}/clean_lines"
+    path = new_version(f"{out.rstrip('/')}/clean_lines")
     clean_lines(read_retail_lines(spark, data_dir)).write.mode("errorifexists").parquet(path)
     kept = spark.read.parquet(path)
     report = kept.agg(F.count(F.lit(1)), F.min("invoice_date"), F.max("invoice_date")).first()

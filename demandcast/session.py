@@ -57,6 +57,22 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/demandcast/{job}/run-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def new_version(root: str) -> str:
+    """A fresh folder for the next version of the table kept under ``root``.
+
+    Once it is written it replaces the earlier ones for readers that ask for
+    :func:`current_version`; those that still read an earlier one are not disturbed.
+    """
+    return f"{root}/version-{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
+def current_version(spark: SparkSession, root: str) -> str:
+    """The folder of the newest version under ``root`` whose write finished."""
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/version-*/_SUCCESS")
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks) or []
+    return max(mark.getPath().getParent().toString() for mark in found)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into the shared folder (never a local one).
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from demandcast.functions.columns import parse_day_first, reading_is_bad, reading_value
 from demandcast.operators import series
 from demandcast.plans import backtest, retail
+from demandcast.session import current_version
 from demandcast.sources import readers
 from demandcast.sources.schemas import REQUEST_COUNTS, RETAIL_LINES
 from demandcast.streaming import hourly_requests
@@ -97,3 +98,16 @@ def test_backtest_scores_every_series_and_model(spark, tmp_path):
     assert {(r.k, r.label, r.value) for r in got["comparison"].collect()} == {
         ("long", "history", 3.0), ("long", "actual", 4.0), ("long", "actual", 5.0), ("short", "actual", 0.0), ("short", "actual", 1.0)
     }
+
+
+def test_a_second_run_replaces_the_first(spark, tmp_path):
+    lines = _lines(spark, [(2010, 3, 1), (2010, 3, 2)])
+    for count in (2, 1):
+        data = tmp_path / f"data-{count}"
+        lines.limit(count).write.parquet(str(data / "retail_lines.parquet"))
+        for job, table in [(retail.clean_retail_lines, "clean_lines"), (retail.combine_retail_extracts, "combined_csv")]:
+            out = str(tmp_path / table)
+            assert job(spark, str(data), out).count() == count
+            now = current_version(spark, f"{out}/{table}")
+            read = spark.read.parquet(now) if table == "clean_lines" else readers.read_csv(spark, now, RETAIL_LINES)
+            assert read.count() == count
