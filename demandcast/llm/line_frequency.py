@@ -18,15 +18,20 @@ def _line_hash(line: Column) -> Column:
 def site_boilerplate(docs: DataFrame, site: str = "source", text: str = "text", max_ratio: float = 0.1, min_pages: int = 10) -> DataFrame:
     """For each site, the hashes of lines on more than ``max_ratio`` of its pages, and on ``min_pages`` at least.
 
-    A page counts once for a line, however often the line stands there.  Lines
-    are compared without outer blanks; blank lines never count.  Pages without
-    a site form a site of their own.  A site has at most its mean number of
-    lines a page, divided by ``max_ratio``, of such lines.
+    A page counts once for a line, however often the line stands there, and
+    pages of a site with equal texts count as one page, so copies alone never
+    make their lines boilerplate.  Near copies, whose texts differ, count
+    separately.  Lines are compared without outer blanks; blank lines never
+    count.  Pages without a site form a site of their own.  A site has at most
+    its mean number of lines a page, divided by ``max_ratio``, of such lines.
     """
     lines = F.filter(F.split(text, "\n"), lambda line: F.trim(line) != "")
-    # Counting by site and line starts in the tasks that read the pages, so a common line or a large site is no hot key.
-    found = docs.select(F.col(site).alias("site"), F.explode(F.array_distinct(F.transform(lines, _line_hash))).alias("line"))
-    pages = docs.groupBy(F.col(site).alias("of_site")).agg(F.count("*").alias("site_pages"))
+    # Equal texts have equal lines, so the lines can travel in place of the text.
+    content = F.xxhash64(text).alias("content")
+    distinct = docs.select(F.col(site).alias("site"), content, F.array_distinct(F.transform(lines, _line_hash)).alias("lines")).distinct()
+    # Counting by site and line starts in the tasks that hold the pages, so a common line or a large site is no hot key.
+    found = distinct.select("site", F.explode("lines").alias("line"))
+    pages = docs.select(F.col(site).alias("of_site"), content).distinct().groupBy("of_site").agg(F.count("*").alias("site_pages"))
     counted = found.groupBy("site", "line").agg(F.count("*").alias("pages")).filter(F.col("pages") >= min_pages)
     return (
         counted.join(pages, F.col("site").eqNullSafe(F.col("of_site")))

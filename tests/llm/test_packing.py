@@ -90,8 +90,9 @@ def test_boilerplate_lines_match_plain_python(spark, monkeypatch, broadcast_line
     rows = [(i, rng.choice(["s1", "s1", "s2", None]), "\n".join(rng.choice(lines) for _ in range(rng.randrange(9)))) for i in range(300)]
     rows += [(300, "s1", None), (301, None, "Imprint"), (302, "alone", "Imprint\n"), (5, *rows[5][1:])]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string").selectExpr("*", "1 as line", "source as site")
-    pages = Counter(site for _, site, _ in rows)
-    shown = Counter((site, x) for _, site, text in rows for x in {y.strip(" ") for y in (text or "").split("\n")} if x)
+    distinct = {(site, text) for _, site, text in rows}
+    pages = Counter(site for site, _ in distinct)
+    shown = Counter((site, x) for site, text in distinct for x in {y.strip(" ") for y in (text or "").split("\n")} if x)
 
     def clean(site, text):
         boilerplate = lambda x: shown[site, x.strip(" ")] > 0.1 * pages[site] and shown[site, x.strip(" ")] >= 10
@@ -102,3 +103,11 @@ def test_boilerplate_lines_match_plain_python(spark, monkeypatch, broadcast_line
     assert Counter((r.doc_id, r.source, r.text) for r in got.collect()) == Counter((i, s, clean(s, t)) for i, s, t in rows)
     assert any(clean(s, t) != t for _, s, t in rows)
     assert line_frequency.drop_boilerplate(docs.limit(0)).count() == 0
+
+
+def test_copies_of_a_page_keep_their_lines(spark):
+    copied = "Imprint\nfirst line of the copied page\nsecond line"
+    texts = [copied] * 15 + [f"Imprint\nown line {i}" for i in range(30)]
+    docs = spark.createDataFrame([(i, "s", t) for i, t in enumerate(texts)], "doc_id long, source string, text string")
+    got = {r.doc_id: r.text for r in line_frequency.drop_boilerplate(docs).collect()}
+    assert got == {i: t.removeprefix("Imprint\n") for i, t in enumerate(texts)}
