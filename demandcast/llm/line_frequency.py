@@ -15,7 +15,7 @@ def _line_hash(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
-def site_boilerplate(docs: DataFrame, site: str = "source", text: str = "text", max_ratio: float = 0.1, min_pages: int = 10) -> DataFrame:
+def site_boilerplate(docs: DataFrame, site: str = "source", text: str = "text", max_ratio: float = 0.1, min_pages: int = 3) -> DataFrame:
     """For each site, the hashes of lines on more than ``max_ratio`` of its pages, and on ``min_pages`` at least.
 
     A page counts once for a line, however often the line stands there, and
@@ -24,6 +24,9 @@ def site_boilerplate(docs: DataFrame, site: str = "source", text: str = "text",
     separately.  Lines are compared without outer blanks; blank lines never
     count.  Pages without a site form a site of their own.  A site has at most
     its mean number of lines a page, divided by ``max_ratio``, of such lines.
+
+    ``min_pages`` only guards sites of a few pages, where a single page is
+    already a large share; from 20 pages on the default ratio alone decides.
     """
     lines = F.filter(F.split(text, "\n"), lambda line: F.trim(line) != "")
     # Equal texts have equal lines, so the lines can travel in place of the text.
@@ -42,7 +45,7 @@ def site_boilerplate(docs: DataFrame, site: str = "source", text: str = "text",
 
 
 def drop_boilerplate(
-    docs: DataFrame, site: str = "source", text: str = "text", max_ratio: float = 0.1, min_pages: int = 10, count_as: str | None = None
+    docs: DataFrame, site: str = "source", text: str = "text", max_ratio: float = 0.1, min_pages: int = 3, count_as: str | None = None
 ) -> DataFrame:
     """``docs`` with the boilerplate lines of each page's site taken out of ``text``.
 

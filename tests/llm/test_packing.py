@@ -95,7 +95,7 @@ def test_boilerplate_lines_match_plain_python(spark, monkeypatch, broadcast_line
     shown = Counter((site, x) for site, text in distinct for x in {y.strip(" ") for y in (text or "").split("\n")} if x)
 
     def clean(site, text):
-        boilerplate = lambda x: shown[site, x.strip(" ")] > 0.1 * pages[site] and shown[site, x.strip(" ")] >= 10
+        boilerplate = lambda x: shown[site, x.strip(" ")] > 0.1 * pages[site] and shown[site, x.strip(" ")] >= 3
         return None if text is None else "\n".join(x for x in text.split("\n") if not boilerplate(x))
 
     got = line_frequency.drop_boilerplate(docs)
@@ -111,3 +111,11 @@ def test_copies_of_a_page_keep_their_lines(spark):
     docs = spark.createDataFrame([(i, "s", t) for i, t in enumerate(texts)], "doc_id long, source string, text string")
     got = {r.doc_id: r.text for r in line_frequency.drop_boilerplate(docs).collect()}
     assert got == {i: t.removeprefix("Imprint\n") for i, t in enumerate(texts)}
+
+
+def test_small_sites_lose_boilerplate_too(spark):
+    shown = {"three": 3, "two": 2, "fifty": 6, "below": 5}
+    pages = {"three": 3, "two": 2, "fifty": 50, "below": 50}
+    rows = [(site, i, f"own line {i}" + "\nImprint" * (i < shown[site])) for site, n in pages.items() for i in range(n)]
+    got = line_frequency.drop_boilerplate(spark.createDataFrame(rows, "source string, doc_id long, text string")).collect()
+    assert {r.source for r in got if "Imprint" in r.text} == {"two", "below"}
