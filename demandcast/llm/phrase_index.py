@@ -188,16 +188,19 @@ def matches(
 ) -> DataFrame:
     """Where the ``width``-word windows of the benchmark's texts occur in the indexed documents.
 
-    The driver reads the benchmark row by row and holds at most ``at_once``
-    windows; each such chunk goes to the tasks with the search.  Rows without
-    an item id or text have no windows.
+    The driver reads the benchmark in chunks of at most ``at_once`` windows.
+    Each chunk goes to the tasks with a search of the whole index, and its
+    matches are stored in the shared folder before the next search, so the
+    driver never holds more than two chunks.  Rows without an item id or text
+    have no windows.
     """
+    spark = index.sparkSession
+    path = new_run_dir(spark, "phrase-matches")
+    spark.createDataFrame([], MATCH_SCHEMA).write.parquet(path)
     rows = benchmark.select(F.col(item_id).cast("string"), F.col(text)).dropna().toLocalIterator()
-    found = None
     for wanted in phrases(((r[0], r[1]) for r in rows), width, at_once):
-        part = search(index, wanted, slop)
-        found = part if found is None else found.union(part)
-    return index.sparkSession.createDataFrame([], MATCH_SCHEMA) if found is None else found
+        search(index, wanted, slop).write.mode("append").parquet(path)
+    return spark.read.schema(MATCH_SCHEMA).parquet(path)
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, width: int = 13, one_in: int = 20) -> DataFrame:

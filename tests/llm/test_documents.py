@@ -120,6 +120,15 @@ def test_contamination_in_small_chunks_and_without_rows(spark):
     assert [r.n_hit for r in phrase_index.contamination(docs, benchmark.limit(0)).collect()] == [0, 0, 0]
 
 
+def test_matches_are_stored_chunk_by_chunk(spark, capsys):
+    index = phrase_index.write_index(documents(spark, ["one two three four five"]))
+    benchmark = spark.createDataFrame([(1, "one two three four")], "item_id long, text string")
+    found = phrase_index.matches(index, benchmark, width=2, at_once=1)
+    found.explain()
+    assert "InArrow" not in capsys.readouterr().out  # a search left in the plan would keep its chunk
+    assert found.count() == 3
+
+
 @pytest.mark.parametrize("slop", [1, 2])
 def test_proximity_matches(spark, slop):
     rng = random.Random(slop)
