@@ -5,7 +5,8 @@ partition for each weight, and again and again join the two with the largest
 spread, the heavy end of one on the light end of the other.
 
 Groups are first put into parcels by the same method, a bounded number of
-groups at a time and in parallel.  The driver then balances the parcels.  Heavy
+groups at a time and in parallel.  Parcels are put into larger ones in the same
+way until few enough are left, and the driver then balances those.  Heavy
 groups stay alone, and one block of groups is left loose, so that the last
 differences can be evened out with fine grains.
 """
@@ -59,13 +60,13 @@ def difference(weights: list[int], shards: int) -> list[int]:
 
 
 def _parcels(block: pa.Table) -> pa.Table:
-    """Put one block of groups into parcels; block 0 keeps each group as a parcel of its own."""
+    """Put one block of groups or parcels into parcels; block 0 keeps each as a parcel of its own."""
     number, weights = block["block"][0].as_py(), block["weight"].to_pylist()
     if number == 0:
         label = range(-len(weights), 0)
     else:
         label = [number * _PARCELS_A_BLOCK + k for k in difference(weights, _PARCELS_A_BLOCK)]
-    return pa.table([block["a"], block["b"], block["weight"], pa.array(label, pa.int64())], ["a", "b", "weight", "parcel"])
+    return block.drop_columns("block").append_column("parcel", pa.array(label, pa.int64()))
 
 
 def _slots(rows: DataFrame, shard: str, by: list[str], total: int) -> DataFrame:
@@ -107,12 +108,23 @@ def shard_by_bytes(docs: DataFrame, shards: int = 16, doc_id: str = "doc_id", te
         .groupBy("block")
         .applyInArrow(_parcels, "a long, b long, weight long, parcel long")
     )
-    # Bounded: the groups of one block, the heavy ones, and 64 parcels for each other block.
-    sums = placed.groupBy("parcel").agg(F.sum("weight").alias("weight")).orderBy("parcel").toPandas()
+    sums = placed.groupBy("parcel").agg(F.sum("weight").alias("weight"))
+    joined, parcels = [], (blocks - 1) * _PARCELS_A_BLOCK
+    while parcels > _GROUPS_A_BLOCK:
+        blocks = math.ceil(parcels / _GROUPS_A_BLOCK)
+        block = F.when(F.col("part") < 0, 0).otherwise(F.pmod("part", F.lit(blocks)) + 1)
+        larger = sums.withColumnRenamed("parcel", "part").withColumn("block", block.cast("long")).groupBy("block")
+        joined.append(cut_lineage(larger.applyInArrow(_parcels, "part long, weight long, parcel long")))
+        sums = joined[-1].groupBy("parcel").agg(F.sum("weight").alias("weight"))
+        parcels = blocks * _PARCELS_A_BLOCK
+    # Bounded: the groups of one block, the heavy ones, and as many parcels as a block has groups.
+    sums = sums.orderBy("parcel").toPandas()
     sums["shard"] = np.array(difference(sums.weight.tolist(), shards), np.int32)
     of_parcel = docs.sparkSession.createDataFrame(
         pa.table({"parcel": pa.array(sums.parcel, pa.int64()), "shard": pa.array(sums.shard, pa.int32())})
     )
+    for larger in reversed(joined):
+        of_parcel = larger.join(of_parcel, "parcel").select(F.col("part").alias("parcel"), "shard")
     of_group = placed.join(of_parcel, "parcel").select("a", "b", "shard")
     found = _slots(rows.join(of_group, ["a", "b"]), "shard", ["doc_id", "size", "text_crc32"], total)
     return found.select("doc_id", "size", "text_crc32", "shard", "slot")

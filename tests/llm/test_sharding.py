@@ -50,5 +50,21 @@ def test_shards_hold_whole_groups_and_gapless_slots(spark, monkeypatch, copies):
     assert sizes[-2 if copies > 100 else -1] - sizes[0] < 0.01 * sizes[0]
 
 
+def test_few_parcels_are_left_for_the_last_step(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "_GROUPS_A_BLOCK", 300)
+    balanced, plain = [], sharding.difference
+    monkeypatch.setattr(sharding, "difference", lambda weights, shards: balanced.append(len(weights)) or plain(weights, shards))
+    rng = random.Random(3)
+    texts = ["x" * rng.randrange(1, 400) + str(i) for i in range(6000)]
+    rows = sharding.shard_by_bytes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(6000))
+    assert len(balanced) == 1 and balanced[0] < 700
+    sizes = defaultdict(int)
+    for r in rows:
+        sizes[r.shard] += r["size"]
+    assert len(sizes) == 16
+    assert max(sizes.values()) - min(sizes.values()) < 0.01 * min(sizes.values())
+
+
 def test_empty_table(spark):
     assert sharding.shard_by_bytes(spark.createDataFrame([], "doc_id long, text string")).count() == 0
