@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.llm import line_frequency, packing, phrase_index, repetition, sharding, simhash, substring_dedup
+from demandcast.llm import license_scan, line_frequency, packing, phrase_index, repetition, sharding, simhash, substring_dedup
 from demandcast.session import read_table
 
 
@@ -63,3 +63,18 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     found = sharding.shard_by_bytes(read_table(spark, data_dir, "documents"))
     no_growth = F.lit(None).cast("int").alias("grown_shard")
     return found.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", no_growth)
+
+
+def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the licence phrases in it, and the labels of all licences that it carries in words."""
+    found = license_scan.scan_licenses(read_table(spark, data_dir, "documents"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.col("n_phrases").alias("n_base"),
+        "first_word",
+        "last_word",
+        F.array_join("phrase_labels", ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
