@@ -95,7 +95,8 @@ def runs(text: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     starts = np.flatnonzero(new)
     count = np.diff(np.concatenate([[0], np.cumsum(valid)])[np.concatenate([starts, [len(valid)]])])
     wide = _full_ids(_longer(grams, 12))
-    whole = mix(wide[starts]) + wide[starts + count - 1] * _FACTORS[63]
+    # The first and last strings of a run hold all its text, but only its length says how they overlap.
+    whole = mix(wide[starts] + count.astype(np.uint64)) + wide[starts + count - 1] * _FACTORS[63]
     return starts, count, least[starts] >> np.uint64(6), whole
 
 

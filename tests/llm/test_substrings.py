@@ -73,3 +73,15 @@ def test_repeated_rows_missing_ids_and_empty_tables(spark):
     got = substring_dedup.remove_repeats(docs, with_text=True).collect()
     assert sorted((str(r.doc_id), bytes(r.kept).decode()) for r in got) == [("1", passage), ("1", passage), ("2", "new "), ("None", passage)]
     assert substring_dedup.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_runs_that_differ_in_length_alone_are_told_apart(spark):
+    rng = random.Random(3)
+    texts = []
+    for _ in range(40):
+        before, after = ("".join(rng.choice("abcdefgh") for _ in range(30)) for _ in range(2))
+        longer = f"{before}{'-' * 42}{after}"
+        texts += [f"{before}{'-' * 40}{after}", longer, longer[(cut := rng.randrange(1, 30)) : cut + 72]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in substring_dedup.remove_repeats(docs).collect()}
+    assert got == plain({i: t.encode() for i, t in enumerate(texts)})
