@@ -7,10 +7,10 @@ with its context, goes to the part that its q-gram names.  Equal strings meet
 there, and each part works alone.
 
 In a part, runs start in buckets by q-gram.  Buckets of one document are done.
-The windows of the others are sorted by the bucket identifiers of their strings
-at later offsets: identifiers of 12 bytes combine into those of 24, and these
-into those of the full width, and at each step windows that no other document
-has drop out.  The least document id of each last bucket keeps its string.
+Those of the others are refined: places are sorted by their own bucket and by
+that of a later offset, which makes buckets of strings twice as long, and the
+next step sorts by the numbers of these.  Places that no other document shares
+drop out on the way.  The least document id of each last bucket keeps its string.
 
 Runs that repeat inside a task are settled there, so a passage of very many
 documents reaches its part once a task.  A q-gram that very many different
@@ -34,11 +34,14 @@ from demandcast.llm.text_arrays import mix, row_slices, text_bytes
 
 WIDTH = 50
 _GRAM = 12
+#: How far the later place lies in each step, and how long strings are after it.
+_REFINEMENTS = ((_GRAM, 2 * _GRAM), (2 * _GRAM, 4 * _GRAM), (WIDTH - 4 * _GRAM, WIDTH))
 _WINDOWS = WIDTH - _GRAM + 1  # q-grams in a string, and the most windows in a run
 _LONGEST = WIDTH + _WINDOWS - 1
 _SLICE_BYTES = 1 << 20
 _PART_BYTES = 10 << 20
 _RUNS_AT_ONCE = 20_000
+_MOST_PARTITIONS = 20_000  # beyond them a task works through several parts, one at a time
 
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _FACTORS = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
@@ -160,23 +163,37 @@ def _route(batch: pa.RecordBatch, parts: int) -> Iterator[tuple]:
 
 
 def _repeated_windows(text: np.ndarray, starts: np.ndarray, count: np.ndarray, doc: np.ndarray) -> np.ndarray:
-    """For the windows of some runs, one after the other, whether a lesser document has their string."""
-    total = int(count.sum())
-    begin = np.cumsum(count) - count
-    window = np.repeat(starts - begin, count) + np.arange(total)
-    doc, alive = np.repeat(doc, count), np.arange(total)
-    repeated = np.zeros(total, bool)
-    half = _longer(_gram_ids(text), 12)
-    for ids in (half, _full_ids(half)):
-        order, heads = _groups(ids[window[alive]])
+    """For the windows of some runs, one after the other, whether a lesser document has their string.
+
+    ``text`` holds the runs' bytes one after the other.  Every place points to
+    the bucket of the string that starts there, at first that of its q-gram.
+    Sorting places by their own bucket and that of a later place gives buckets
+    of longer strings, whose numbers the next step sorts by.  Places whose
+    bucket has one document point nowhere, which ends all strings over them.
+    """
+    size = count + WIDTH - 1
+    left = np.repeat(starts + size, size) - np.arange(len(text))
+    doc = np.repeat(doc, size)
+    bucket = np.zeros(len(text), np.uint64)
+    grams = _gram_ids(text)
+    bucket[: len(grams)] = grams
+    shared = left >= _GRAM
+    least = doc
+    for step, width in _REFINEMENTS:
+        at = np.flatnonzero(left >= width)
+        at = at[shared[at] & shared[at + step]]
+        own, later = bucket[at], bucket[at + step]
+        order, heads = _groups(own * _FACTORS[step] + later if width == 2 * _GRAM else (own << np.uint64(32)) | later)
+        shared = np.zeros(len(text), bool)
         if not len(heads):
             break
-        alive = alive[order]
-        least = _spread(np.minimum.reduceat(doc[alive], heads), heads, len(alive))
-        most = _spread(np.maximum.reduceat(doc[alive], heads), heads, len(alive))
-        alive, least = alive[least != most], least[least != most]
-    repeated[alive] = doc[alive] > least
-    return repeated
+        at = at[order]
+        low, high = (_spread(f.reduceat(doc[at], heads), heads, len(at)) for f in (np.minimum, np.maximum))
+        bucket[at] = _spread(np.arange(len(heads), dtype=np.uint64), heads, len(at))
+        shared[at] = low != high
+        least = np.zeros_like(doc)
+        least[at] = low
+    return (shared & (doc > least))[np.repeat(starts - np.cumsum(count) + count, count) + np.arange(int(count.sum()))]
 
 
 def _judge(table: pa.Table) -> pa.Table:
@@ -267,7 +284,8 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))], names)
 
     routed = texts.dropna(subset=["doc_id"]).mapInArrow(route, ROUTED_SCHEMA)
-    spans = routed.groupBy("part").applyInArrow(_judge, SPAN_SCHEMA)
+    # Part numbers are partitions, so that no task gets several parts by chance.
+    spans = routed.repartitionById(min(parts, _MOST_PARTITIONS), "part").groupBy("part").applyInArrow(_judge, SPAN_SCHEMA)
     by_doc = spans.groupBy("span_doc").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
     small = texts.mapInArrow(squeeze, "doc_id long, small binary")
     joined = small.join(by_doc, F.col("doc_id") == F.col("span_doc"), "left").select("doc_id", "small", "spans")
