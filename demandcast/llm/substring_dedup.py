@@ -34,13 +34,14 @@ from demandcast.llm.text_arrays import mix, row_slices, text_bytes
 
 WIDTH = 50
 _GRAM = 12
-#: How far the later place lies in each step, and how long strings are after it.
-_REFINEMENTS = ((_GRAM, 2 * _GRAM), (2 * _GRAM, 4 * _GRAM), (WIDTH - 4 * _GRAM, WIDTH))
+#: From buckets of two q-grams on: how far the later place lies, and how long strings are then.
+_REFINEMENTS = ((2 * _GRAM, 4 * _GRAM), (WIDTH - 4 * _GRAM, WIDTH))
 _WINDOWS = WIDTH - _GRAM + 1  # q-grams in a string, and the most windows in a run
 _LONGEST = WIDTH + _WINDOWS - 1
 _SLICE_BYTES = 1 << 20
 _PART_BYTES = 10 << 20
-_RUNS_AT_ONCE = 20_000
+_RUNS_AT_ONCE = 5_000
+_SLOT_BITS = 19
 _MOST_PARTITIONS = 20_000  # beyond them a task works through several parts, one at a time
 
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
@@ -172,28 +173,44 @@ def _repeated_windows(text: np.ndarray, starts: np.ndarray, count: np.ndarray, d
     bucket has one document point nowhere, which ends all strings over them.
     """
     size = count + WIDTH - 1
-    left = np.repeat(starts + size, size) - np.arange(len(text))
+    left = np.repeat((starts + size).astype(np.int32), size) - np.arange(len(text), dtype=np.int32)
     doc = np.repeat(doc, size)
-    bucket = np.zeros(len(text), np.uint64)
-    grams = _gram_ids(text)
-    bucket[: len(grams)] = grams
-    shared = left >= _GRAM
-    least = doc
-    for step, width in _REFINEMENTS:
-        at = np.flatnonzero(left >= width)
-        at = at[shared[at] & shared[at + step]]
-        own, later = bucket[at], bucket[at + step]
-        order, heads = _groups(own * _FACTORS[step] + later if width == 2 * _GRAM else (own << np.uint64(32)) | later)
-        shared = np.zeros(len(text), bool)
+    key = _longer(_gram_ids(text), _GRAM)
+    # Most windows hold a part that stands nowhere else; only the places of the others need sorting.
+    slot = (key >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
+    again = np.bincount(slot, minlength=1 << _SLOT_BITS)[slot] > 1
+    parts = (0, WIDTH - 4 * _GRAM, 2 * _GRAM, WIDTH - 2 * _GRAM)
+    windows = left >= WIDTH
+    open_windows = windows[: len(text) - WIDTH + 1].copy()
+    for part in parts:
+        open_windows &= again[part : part + len(open_windows)]
+    needed = np.zeros(len(key), bool)
+    for part in parts:
+        needed[part : part + len(open_windows)] |= open_windows
+    at = np.flatnonzero(needed)
+    key = key[at]
+    pointer = np.zeros(len(text), np.uint32)
+    repeated = np.zeros(len(text), bool)
+    for step, width in (*_REFINEMENTS, (0, 0)):
+        order, heads = _groups(key)
         if not len(heads):
             break
         at = at[order]
-        low, high = (_spread(f.reduceat(doc[at], heads), heads, len(at)) for f in (np.minimum, np.maximum))
-        bucket[at] = _spread(np.arange(len(heads), dtype=np.uint64), heads, len(at))
-        shared[at] = low != high
-        least = np.zeros_like(doc)
-        least[at] = low
-    return (shared & (doc > least))[np.repeat(starts - np.cumsum(count) + count, count) + np.arange(int(count.sum()))]
+        own = doc[at]
+        least = np.minimum.reduceat(own, heads)
+        if not width:
+            repeated[at] = own > _spread(least, heads, len(at))
+            break
+        shared = least != np.maximum.reduceat(own, heads)
+        number = _spread(np.where(shared, np.arange(1, len(heads) + 1, dtype=np.uint32), np.uint32(0)), heads, len(at))
+        at, number = at[number > 0], number[number > 0]
+        pointer[:] = 0
+        pointer[at] = number
+        long = left[at] >= width
+        at, number = at[long], number[long]
+        later = pointer[at + step]
+        at, key = at[later > 0], ((number.astype(np.uint64) << np.uint64(32)) | later)[later > 0]
+    return repeated[windows]
 
 
 def _judge(table: pa.Table) -> pa.Table:
