@@ -2,11 +2,12 @@
 
 Documents are tokenised where they lie and packed in blocks of a few million
 tokens, so packing needs no shuffle and grows with the number of tasks.  In a
-block, whole windows are cut from long documents first.  For the rest, shallow
-combinations of the lengths at hand that nearly fill a window are enumerated,
-and non-negative least squares finds how often to use each so that together
-they use up the histogram of lengths.  The counts are rounded down; documents
-left over are packed greedily, which also fills the small gaps.
+block, whole windows are cut from long documents first.  What is left of each
+falls into one of a few dozen classes of length.  Shallow combinations of these
+classes that fill a window are enumerated, and non-negative least squares finds
+how often to use each so that together they use up the histogram of lengths.
+The counts are rounded down; documents left over are packed greedily, which
+also fills the small gaps.
 """
 
 from __future__ import annotations
@@ -21,11 +22,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandcast.llm.text_arrays import row_slices, text_bytes
 from demandcast.llm.tokens import default_vocabulary, token_ids
 
-_BLOCK_TOKENS = 6_000_000
+_BLOCK_TOKENS = 3_000_000
+_SLICE_BYTES = 2 << 20
 _MIDDLE_LENGTHS = 8
-_STEPS = 150
+_CLASSES = 128
 PIECE_SCHEMA = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
     "sequence_id long, offset long, sequence_tokens long"
@@ -56,21 +59,49 @@ def combinations(lengths: np.ndarray, window: int, slack: int) -> np.ndarray:
 
 
 def repeat_counts(found: np.ndarray, histogram: np.ndarray) -> np.ndarray:
-    """Non-negative x that brings the lengths used by x times each combination close to the histogram.
+    """Non-negative x that brings the lengths used by x times each combination closest to the histogram.
 
-    Multiplicative updates keep x non-negative and never raise the squared error.
+    Combinations join one at a time, the most useful first, and leave when
+    their count would fall below zero.  So no more of them are used than there
+    are lengths, and their counts are high.
     """
-    row = found[:, [0, 2, 3]].ravel()
-    times = np.stack([found[:, 1], np.ones(len(found)), np.ones(len(found))], axis=1).ravel() * (row > 0)
-    column = np.repeat(np.arange(len(found)), 3)
-    x = np.ones(len(found))
-    wanted = np.bincount(column, times * histogram[row], len(found))
-    for _ in range(_STEPS):
-        used = np.bincount(row, times * x[column], len(histogram))
-        x *= wanted / (np.bincount(column, times * used[row], len(found)) + 1e-9)
+    uses = np.zeros((len(histogram), len(found)))
+    for lengths, times in ((found[:, 0], found[:, 1]), (found[:, 2], 1), (found[:, 3], 1)):
+        np.add.at(uses, (lengths, np.arange(len(found))), times)
+    uses[0] = 0  # a length of 0 stands for none
+    x, used = np.zeros(len(found)), np.zeros(len(found), bool)
+    for _ in range(3 * len(histogram)):
+        gain = np.where(used, 0, uses.T @ (histogram - uses @ x))
+        if not len(gain) or gain.max() <= 1e-6 * max(1, histogram.max()):
+            break
+        used[gain.argmax()] = True
+        while True:
+            best = np.zeros(len(found))
+            own = uses[:, used]
+            square = own.T @ own + 1e-9 * np.eye(own.shape[1])  # some combinations are sums of others
+            best[used] = np.linalg.solve(square, own.T @ histogram)
+            below = used & (best <= 1e-9)
+            if not below.any():
+                break
+            share = (x[below] / (x[below] - best[below] + 1e-12)).min()
+            x += share * (best - x)
+            used &= x > 1e-9
+        x = best
     return x
 
 
+def plan_windows(sizes: np.ndarray, window: int) -> Iterator[tuple[list[int], int]]:
+    """Classes of length that fill a window together, and how often; ``sizes`` are all below the window."""
+    unit = max(1, window // _CLASSES)
+    histogram = np.bincount(-(-sizes // unit), minlength=window // unit + 1)
+    found = combinations(np.flatnonzero(histogram), window // unit, 1)
+    counts = repeat_counts(found, histogram)
+    for k in np.argsort(-counts, kind="stable").tolist():
+        a, copies, b, c = found[k].tolist()
+        if counts[k] >= 1:
+            yield [a] * copies + [x for x in (b, c) if x], int(counts[k])
+
+
 def pack(sizes: np.ndarray, window: int) -> list[list[tuple[int, int, int]]]:
     """Sequences of pieces (document, start, length) that hold every token once and need no padding.
 
@@ -79,23 +110,19 @@ def pack(sizes: np.ndarray, window: int) -> list[list[tuple[int, int, int]]]:
     """
     sequences = [[(doc, at, window)] for doc in np.flatnonzero(sizes >= window).tolist() for at in range(0, int(sizes[doc]) - window + 1, window)]
     tails = sizes % window
-    at_length: dict[int, list[int]] = defaultdict(list)
+    unit = max(1, window // _CLASSES)
+    of_class: dict[int, list[int]] = defaultdict(list)
     for doc in np.flatnonzero(tails).tolist():
-        at_length[int(tails[doc])].append(doc)
+        of_class[-(-int(tails[doc]) // unit)].append(doc)
     open_sequences = []
-    if at_length:
-        histogram = np.bincount(tails[tails > 0], minlength=window)
-        found = combinations(np.array(sorted(at_length)), window, window // 32)
-        counts = repeat_counts(found, histogram)
-        for k in np.argsort(-counts, kind="stable").tolist():
-            a, copies, b, c = found[k].tolist()
-            need = [a] * copies + [x for x in (b, c) if x]
-            for _ in range(max(1, int(counts[k]))):
-                if any(len(at_length[x]) < need.count(x) for x in {*need}):
-                    break
-                open_sequences.append([(at_length[x].pop(), x) for x in need])
+    for need, times in plan_windows(tails[tails > 0], window) if of_class else ():
+        for _ in range(times):
+            if any(len(of_class[x]) < need.count(x) for x in {*need}):
+                break
+            open_sequences.append([(doc, int(tails[doc])) for doc in (of_class[x].pop() for x in need)])
     # What is left over, longest first, fills the gaps and then windows of its own.
-    rest = [[doc, int(sizes[doc] - n), n] for n in sorted(at_length, reverse=True) for doc in at_length[n]][::-1]
+    left_over = sorted((int(tails[doc]), doc) for docs in of_class.values() for doc in docs)
+    rest = [[doc, int(sizes[doc]) - n, n] for n, doc in left_over]
 
     def fill(room: int) -> list[tuple[int, int, int]]:
         pieces = []
@@ -167,9 +194,9 @@ def pack_documents(
         partition, sequence, held = context.partitionId() if context else 0, 0, 0
         ids: list[np.ndarray] = []
         names: list = []
-        for batch in batches:
-            keys = batch.column(0).to_pylist()
-            for first, flat, offsets in token_ids(batch.column(1), path):
+        for part in (batch.slice(a, b - a) for batch in batches for a, b in row_slices(text_bytes(batch.column(1))[1], _SLICE_BYTES)):
+            keys = part.column(0).to_pylist()
+            for first, flat, offsets in token_ids(part.column(1), path):
                 for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
                     ids.append(np.append(flat[a:b], np.uint32(end_id)))
                 names += keys[first : first + len(offsets) - 1]

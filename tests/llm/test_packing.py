@@ -119,3 +119,16 @@ def test_small_sites_lose_boilerplate_too(spark):
     rows = [(site, i, f"own line {i}" + "\nImprint" * (i < shown[site])) for site, n in pages.items() for i in range(n)]
     got = line_frequency.drop_boilerplate(spark.createDataFrame(rows, "source string, doc_id long, text string")).collect()
     assert {r.source for r in got if "Imprint" in r.text} == {"two", "below"}
+
+
+def test_most_windows_come_from_solved_counts():
+    sizes = np.random.default_rng(4).lognormal(6, 1, 5000).astype(int) % 4095 + 1
+    planned = list(packing.plan_windows(sizes, 4096))
+    assert all(times >= 1 and sum(need) <= 128 for need, times in planned)
+    assert sum(times for _, times in planned) > 0.8 * len(packing.pack(sizes, 4096))
+    held = Counter()
+    for need, times in planned:
+        held.update({size: need.count(size) * times for size in set(need)})
+    waiting = Counter((-(-sizes // 32)).tolist())
+    assert sum(min(n, waiting[size]) for size, n in held.items()) > 0.8 * len(sizes)
+    assert sum(abs(held[size] - n) for size, n in waiting.items()) < 0.15 * len(sizes)
