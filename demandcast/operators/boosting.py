@@ -66,10 +66,13 @@ class Booster:
         return self.base + leaves.sum(axis=1)
 
     def importance(self) -> np.ndarray:
-        """Mean split gain per feature, normalized to sum to 1 (0 if never used)."""
+        """Mean split gain per feature, normalized to sum to 1 (0 if never used).
+
+        A model without any split, as for a constant series, prefers no feature: all share equally.
+        """
         mean = np.divide(self.gain_sum, self.split_count, out=np.zeros_like(self.gain_sum), where=self.split_count > 0)
         total = mean.sum()
-        return mean / total if total > 0 else mean
+        return mean / total if total > 0 else np.full(len(mean), 1 / len(mean))
 
 
 def _cuts(col: np.ndarray, max_bins: int) -> np.ndarray:

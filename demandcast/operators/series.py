@@ -238,6 +238,18 @@ def without_training(split: DataFrame, keys: Sequence[str]) -> DataFrame:
     return split.groupBy(*keys).agg(trained).where("_trained = 0").select(*keys, F.lit("too_short").alias("status"))
 
 
+def steps_without_training(split: DataFrame, keys: Sequence[str], horizon: int, step_seconds: int) -> DataFrame:
+    """``horizon`` rows with status ``too_short`` and no ``yhat`` for each series whose rows are all held out.
+
+    Such a series has no origin; its steps are counted from the step before its first row.
+    """
+    short = split.groupBy(*keys).agg(F.max((~F.col("is_test")).cast("int")).alias("_trained"), F.min("ts").alias("_first"))
+    origin = short.where("_trained = 0").select(*keys, step_after(F.col("_first"), F.lit(-1), step_seconds).alias("origin"))
+    return future_grid(origin, keys, horizon, step_seconds).select(
+        *keys, "h", "ts", F.lit(None).cast("double").alias("yhat"), F.lit("too_short").alias("status")
+    )
+
+
 def recent_history(df: DataFrame, keys: Sequence[str], n: int, ts: str = "ts") -> DataFrame:
     """Keep the latest ``n`` rows of each series."""
     w = _series_window(keys).orderBy(F.col(ts).desc())

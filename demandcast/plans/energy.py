@@ -214,9 +214,15 @@ def _boosted(train: DataFrame, steps: int = HORIZON) -> DataFrame:
     return boosting.direct_forecast(table, KEYS, FEATURES, BOOST, steps, STEP_HOUR)
 
 
+def _direct_forecasts(split: DataFrame) -> DataFrame:
+    """48 rows for every meter of a split, those without training hours included."""
+    made = _boosted(split.where("NOT is_test")).select("meter", "h", "ts", "yhat", "status")
+    return made.unionByName(series.steps_without_training(split, KEYS, HORIZON, STEP_HOUR))
+
+
 def direct_boosted_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """One boosted model per meter and horizon hour, floored at zero."""
-    return _boosted(_train(spark, data_dir)).select("meter", "h", "ts", "yhat", "status")
+    return _direct_forecasts(holdout_split_power(spark, data_dir))
 
 
 def feature_importance_energy(spark: SparkSession, data_dir: str) -> DataFrame:

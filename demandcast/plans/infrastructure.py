@@ -223,15 +223,20 @@ def _rolled_forward(train: DataFrame, keys: list[str], reference_mode: bool = Fa
     return boosting.recursive_forecast(table, keys, FEATURES, BOOST, HORIZON, STEP_HOUR, reference_mode)
 
 
+def _recursive_forecasts(split: DataFrame, reference_mode: bool = False) -> DataFrame:
+    """48 rows for every balancer of a split, those without training hours included."""
+    made = _rolled_forward(split.where("NOT is_test"), KEYS, reference_mode).select("balancer", "h", "ts", "yhat", "status")
+    return made.unionByName(series.steps_without_training(split, KEYS, HORIZON, STEP_HOUR))
+
+
 def recursive_boosted_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """One one-step boosted model per balancer rolled 48 hours ahead."""
-    return _rolled_forward(_train(spark, data_dir), KEYS).select("balancer", "h", "ts", "yhat", "status")
+    return _recursive_forecasts(holdout_split_requests(spark, data_dir))
 
 
 def recursive_reference_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roll-out one step late: each step scores the last existing row."""
-    out = _rolled_forward(_train(spark, data_dir), KEYS, reference_mode=True)
-    return out.select("balancer", "h", "ts", "yhat", "status")
+    return _recursive_forecasts(holdout_split_requests(spark, data_dir), reference_mode=True)
 
 
 def feature_importance_requests(spark: SparkSession, data_dir: str) -> DataFrame:
