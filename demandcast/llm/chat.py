@@ -9,6 +9,9 @@ reading the text back takes exactly one out again.
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,7 +29,7 @@ LAYOUTS = {
     ("prompt", "response"): f"array({_TURN.format(role="'user'", text='prompt')}, {_TURN.format(role="'assistant'", text='response')})",
     ("instruction", "output"): f"array({_TURN.format(role="'user'", text='instruction')}, {_TURN.format(role="'assistant'", text='output')})",
     ("input", "instruction", "output"): "array("
-    + _TURN.format(role="'user'", text="concat(instruction, '\\n\\n', input)")
+    + _TURN.format(role="'user'", text="concat_ws('\\n\\n', instruction, nullif(input, ''))")
     + f", {_TURN.format(role="'assistant'", text='output')})",
 }
 
@@ -34,41 +37,54 @@ _TAG = r"<(\\*)(/?turn)"
 _ESCAPED_TAG = r"<(\\*)\\(/?turn)"
 
 
-def field_paths(schema: T.StructType) -> dict[str, str]:
-    """Each nested field's path, and the top-level column that it lies in."""
+def filled_paths(schema: T.StructType) -> dict[str, Column]:
+    """Each nested field's path, and whether a row has it filled: within an array, in any element.
+
+    Arrays and structs have a path of their own, filled unless they are null.
+    """
 
-    def inner(kind: T.DataType) -> list[str]:
-        if isinstance(kind, T.ArrayType):
-            return inner(kind.elementType)
+    def inner(path: str, kind: T.DataType, value: Column) -> dict[str, Column]:
+        found = {path: value.isNotNull()}
         if isinstance(kind, T.StructType):
-            return [f".{f.name}{rest}" for f in kind for rest in inner(f.dataType)]
-        return [""]
+            for f in kind:
+                found |= inner(f"{path}.{f.name}", f.dataType, value.getField(f.name))
+        if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.StructType):
+            for f in kind.elementType:
+                found[f"{path}.{f.name}"] = F.coalesce(F.exists(value.getField(f.name), lambda v: v.isNotNull()), F.lit(False))
+        return found
+
+    return {path: filled for f in schema for path, filled in inner(f.name, f.dataType, F.col(f"`{f.name}`")).items()}
+
 
-    return {f.name + rest: f.name for f in schema for rest in inner(f.dataType)}
+def layout_hash(paths: Iterable[str | Column]) -> Column:
+    """Hash of field paths in sorted order; those that are null are left out."""
+    return F.xxhash64(F.concat_ws("\n", *[p if isinstance(p, Column) else F.lit(p) for p in paths]))
 
 
-def layout_hash(records: DataFrame, columns: list[str]) -> Column:
-    """Hash of the sorted paths under those of ``columns`` that are not null in a row."""
-    paths = field_paths(records.select(*columns).schema)
-    filled = [F.when(records[paths[p]].isNotNull(), F.lit(p)) for p in sorted(paths)]
-    return F.xxhash64(F.concat_ws("\n", *filled))
+def _fingerprints(paths: tuple[str, ...]) -> list[Column]:
+    """The hashes that records of a layout can have: a nested field may be null in all turns of a record."""
+    nested = [p for p in paths if "." in p]
+    always = {p.split(".")[0] for p in paths}
+    return [layout_hash(sorted({*always, *some})) for n in range(len(nested) + 1) for some in itertools.combinations(nested, n)]
 
 
 def canonical_turns(records: DataFrame, key: str, layouts: dict[tuple[str, ...], str] | None = None) -> DataFrame:
     """``key`` and ``turns``, an array of ``role`` and ``text``, whatever layout a record has.
 
-    Every column but ``key`` that some layout knows takes part; others are
-    ignored.  A record whose filled fields match no layout has null turns.
+    The fields that a row has filled decide, so records of several layouts may
+    share a schema.  Fields that no layout knows are ignored, also within
+    turns.  A record whose filled fields match no layout has null turns; where
+    several match, since their fields are null in all turns, the first counts.
     Null roles and texts within turns become empty.
     """
     layouts = layouts or LAYOUTS
-    known = {p.split(".")[0] for paths in layouts for p in paths}
-    columns = [c for c in records.columns if c in known and c != key]
-    there = field_paths(records.select(*columns).schema)
-    layout, turns = layout_hash(records, columns), F.lit(None).cast("array<struct<role:string,text:string>>")
-    for paths, mapping in layouts.items():
+    known = {part for paths in layouts for p in paths for part in (p, p.split(".")[0])}
+    there = {p: filled for p, filled in filled_paths(records.drop(key).schema).items() if p in known}
+    layout = layout_hash(F.when(there[p], F.lit(p)) for p in sorted(there))
+    turns = F.lit(None).cast("array<struct<role:string,text:string>>")
+    for paths, mapping in reversed(layouts.items()):
         if all(p in there for p in paths):
-            turns = F.when(layout == F.xxhash64(F.lit("\n".join(sorted(paths)))), F.expr(mapping)).otherwise(turns)
+            turns = F.when(layout.isin(*_fingerprints(paths)), F.expr(mapping)).otherwise(turns)
     empty = F.lit("")
     filled = F.transform(turns, lambda t: F.struct(F.coalesce(t.role, empty).alias("role"), F.coalesce(t.text, empty).alias("text")))
     return records.select(F.col(key), filled.alias("turns"))

@@ -53,3 +53,24 @@ def test_each_layout_gives_the_same_turns(spark):
     got = {r.id: r.turns for r in chat.canonical_turns(odd, "id").collect()}
     assert [t.text for t in got[6]] == ["Sum\n\n1 2", "3"]
     assert got[7] is None
+
+
+def test_filled_fields_decide_where_layouts_share_a_schema(spark):
+    # Made-up records, read into one schema as JSON lines would be.
+    kind = "id int, messages array<struct<role: string, text: string, content: string, name: string>>, instruction string, input string, output string"
+    turn = lambda role=None, text=None, content=None, name=None: (role, text, content, name)
+    rows = [
+        (1, [turn("user", "Hello"), turn("assistant", "Hi")], None, None, None),
+        (2, [turn("user", content="Hello"), turn("assistant", content="Hi", name="Bo")], None, None, None),
+        (3, None, "Hello", "", "Hi"),
+        (4, None, "Hello", None, "Hi"),
+        (5, [turn("user"), turn("assistant")], None, None, None),
+        (6, [], None, None, None),
+        (7, [turn("user", "both", "filled")], None, None, None),
+        (8, None, None, None, None),
+    ]
+    got = {r.id: r.turns and [tuple(t) for t in r.turns] for r in chat.canonical_turns(spark.createDataFrame(rows, kind), "id").collect()}
+    said = [("user", "Hello"), ("assistant", "Hi")]
+    assert [got[n] for n in (1, 2, 3, 4)] == [said] * 4
+    assert got[5] == [("user", ""), ("assistant", "")]
+    assert (got[6], got[7], got[8]) == ([], None, None)
