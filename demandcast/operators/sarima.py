@@ -12,12 +12,12 @@ Fitting minimizes the conditional sum of squares over the six coefficients
 with damped Gauss-Newton (Levenberg-Marquardt) steps from a zero start.  A
 step that makes the residuals non-finite is rejected; a series whose fit
 never becomes finite is reported with status ``failed`` instead of failing
-the job.  Each series is one group of a grouped map.
+the job.  Series of equal length are fitted together: the recursion over time
+runs once for a whole stack of them, and each keeps its own damping.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -31,148 +31,174 @@ from demandcast.operators import grouped
 COEFFICIENTS = ["phi1", "phi2", "theta1", "theta2", "sphi", "stheta"]
 
 
+# Series fitted together in one pass (bounds the memory of a pass).
+CHUNK = 64
+
+
 def difference(y: np.ndarray, m: int) -> np.ndarray:
-    """``w[t] = y[t] - y[t-1] - y[t-m] + y[t-m-1]`` for ``t >= m + 1`` (0-based)."""
+    """``w[t] = y[t] - y[t-1] - y[t-m] + y[t-m-1]`` for ``t >= m + 1`` (0-based), along the last axis."""
     y = np.asarray(y, dtype=float)
-    return y[m + 1 :] - y[m:-1] - y[1 : len(y) - m] + y[: len(y) - m - 1]
+    n = y.shape[-1]
+    return y[..., m + 1 :] - y[..., m:-1] - y[..., 1 : n - m] + y[..., : n - m - 1]
+
 
+def residuals(w: np.ndarray, c: np.ndarray, m: int) -> np.ndarray:
+    """Conditional residuals ``e`` of differenced series ``w`` (time last) under coefficients ``c`` (six, last).
 
-def _lag_polys(c: Sequence[float], m: int):
-    p1, p2, q1, q2, sp, sq = (float(v) for v in c)
+    All other axes are matched up as NumPy does, so that one call takes many
+    series, many coefficients or both.
+    """
+    w = np.moveaxis(np.asarray(w, dtype=float), -1, 0)
+    p1, p2, q1, q2, sp, sq = np.moveaxis(np.asarray(c, dtype=float), -1, 0)
+    n = len(w)
+    v = np.broadcast_to(w, (n, *np.broadcast_shapes(w.shape[1:], p1.shape))).copy()
+    v[m:] -= sp * w[: n - m] if n > m else 0.0
+    e = v.copy()
+    e[1:] -= p1 * v[:-1]
+    e[2:] -= p2 * v[:-2]
+    # The seasonal moving average looks back a whole season, so a season goes at once.
+    for t in range(m, n, m):
+        e[t : t + m] -= sq * e[t - m : min(t, n - m)]
+    if np.any(q1) or np.any(q2):
+        e[1:2] -= q1 * e[:1]
+        term = np.empty(e.shape[1:])
+        for t in range(2, n):
+            now = e[t, ...]
+            np.multiply(q1, e[t - 1], out=term)
+            now -= term
+            np.multiply(q2, e[t - 2], out=term)
+            now -= term
+    return np.moveaxis(e, 0, -1)
+
+
+def forecast(y: np.ndarray, c: np.ndarray, m: int, horizon: int) -> np.ndarray:
+    """Point forecasts ``y[T+1..T+horizon]`` from whole training series (time last)."""
+    y = np.asarray(y, dtype=float)
+    w = difference(y, m)
+    e = residuals(w, c, m)
+    p1, p2, q1, q2, sp, sq = np.moveaxis(np.asarray(c, dtype=float), -1, 0)
     ar = {1: p1, 2: p2, m: sp, m + 1: -p1 * sp, m + 2: -p2 * sp}
     ma = {1: q1, 2: q2, m: sq, m + 1: q1 * sq, m + 2: q2 * sq}
-    return ar, ma
 
+    # Zeros before the first difference and for the residuals to come.
+    def padded(x):
+        return np.concatenate([np.zeros((*x.shape[:-1], m + 2)), x, np.zeros((*x.shape[:-1], horizon))], axis=-1)
+
+    first = m + 2 + w.shape[-1]
+    w, e = padded(w), padded(e)
+    y = np.concatenate([y, np.zeros((*y.shape[:-1], horizon))], axis=-1)
+    end = y.shape[-1] - horizon
+    for h in range(horizon):
+        t, i = end + h, first + h
+        w[..., i] = sum(a * w[..., i - k] for k, a in ar.items()) + sum(b * e[..., i - k] for k, b in ma.items())
+        y[..., t] = w[..., i] + y[..., t - 1] + y[..., t - m] - y[..., t - m - 1]
+    return y[..., end:]
 
-def residuals(w: np.ndarray, c: Sequence[float], m: int) -> np.ndarray:
-    """Conditional residuals ``e`` of the differenced series ``w``."""
-    ar, ma = _lag_polys(c, m)
-    n = len(w)
-    u = np.array(w, dtype=float)
-    for k, a in ar.items():
-        if a != 0.0 and k < n:
-            u[k:] -= a * w[: n - k]
-    ma_items = [(k, b) for k, b in ma.items() if b != 0.0]
-    if not ma_items:
-        return u
-    e = [0.0] * n
-    ul = u.tolist()
-    for t in range(n):
-        s = ul[t]
-        for k, b in ma_items:
-            if t >= k:
-                s -= b * e[t - k]
-        e[t] = s
-    return np.array(e)
-
-
-def forecast(y: np.ndarray, c: Sequence[float], m: int, horizon: int) -> np.ndarray:
-    """Point forecasts ``y[T+1..T+horizon]`` from the full training series."""
-    y = [float(v) for v in y]
-    w = difference(np.array(y), m).tolist()
-    e = residuals(np.array(w), c, m).tolist()
-    ar, ma = _lag_polys(c, m)
-    out = []
-    for _ in range(horizon):
-        n = len(w)
-        wn = sum(a * w[n - k] for k, a in ar.items() if n - k >= 0)
-        wn += sum(b * e[n - k] for k, b in ma.items() if n - k >= 0)
-        w.append(wn)
-        e.append(0.0)
-        t = len(y)
-        yn = wn + y[t - 1] + y[t - m] - y[t - m - 1]
-        y.append(yn)
-        out.append(yn)
-    return np.array(out)
-
-
-def _css(w, c, m):
-    r = residuals(w, c, m)
-    v = float(np.dot(r, r))
-    return v, r
+
+def _solve(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Solutions of many small systems; NaN for those without one."""
+    try:
+        return np.linalg.solve(a, b[..., None])[..., 0]
+    except np.linalg.LinAlgError:
+        if len(a) == 1:
+            return np.full_like(b, np.nan)
+        return np.concatenate([_solve(a[i : i + 1], b[i : i + 1]) for i in range(len(a))])
 
 
 def fit(y: np.ndarray, m: int, max_iter: int = 60, tol: float = 1e-9):
-    """Least conditional sum of squares; returns ``(coefficients, css, ok)``."""
-    w = difference(y, m)
-    c = np.zeros(6)
-    f, r = _css(w, c, m)
-    if not math.isfinite(f):
-        return c, f, False
-    lam = 1e-3
+    """Least conditional sum of squares; returns ``(coefficients, css, ok)``, for one series or a stack of them."""
+    y = np.asarray(y, dtype=float)
+    if y.ndim == 1:
+        c, f, ok = fit(y[None], m, max_iter, tol)
+        return c[0], float(f[0]), bool(ok[0])
+    with np.errstate(all="ignore"):
+        return _fit_stack(difference(y, m), m, max_iter, tol)
+
+
+def _fit_stack(w: np.ndarray, m: int, max_iter: int, tol: float):
     h = 1e-6
-    converged = False
+    c = np.zeros((len(w), 6))
+    r = residuals(w, c, m)
+    f = np.einsum("st,st->s", r, r)
+    lam = np.full(len(w), 1e-3)
+    converged = np.zeros(len(w), dtype=bool)
+    active = np.flatnonzero(np.isfinite(f))
     for _ in range(max_iter):
-        jac = np.empty((len(r), 6))
-        for i in range(6):
-            cp = c.copy()
-            cp[i] += h
-            jac[:, i] = (residuals(w, cp, m) - r) / h
-        if not np.all(np.isfinite(jac)):
+        if not len(active):
             break
-        jtj = jac.T @ jac
-        g = jac.T @ r
-        improved = False
+        nudged = residuals(w[active, None], c[active, None] + h * np.eye(6), m)
+        jac = (nudged - r[active, None]) / h
+        finite = np.isfinite(jac).all(axis=(1, 2))
+        active, jac = active[finite], jac[finite]
+        jtj = jac @ jac.transpose(0, 2, 1)
+        g = np.einsum("sit,st->si", jac, r[active])
+        scale = np.einsum("sii->si", jtj) + 1e-12
+        # Positions in ``active`` still without a step that lowers the sum of squares.
+        trying = np.arange(len(active))
         for _ in range(10):
-            a = jtj + lam * np.diag(np.diag(jtj) + 1e-12)
-            try:
-                step = np.linalg.solve(a, -g)
-            except np.linalg.LinAlgError:
-                lam *= 10
-                continue
-            cn = c + step
-            fn, rn = _css(w, cn, m)
-            if math.isfinite(fn) and fn < f:
-                done = (f - fn) <= tol * max(f, 1e-300)
-                c, f, r = cn, fn, rn
-                lam = max(lam / 3, 1e-12)
-                improved = True
+            if not len(trying):
                 break
-            lam *= 10
-        if not improved or done:
-            converged = True
-            break
-    return c, f, converged and math.isfinite(f)
-
-
-def _group_fn(keys, m, horizon, fixed, min_train):
+            s = active[trying]
+            damping = (lam[s, None] * scale[trying])[:, :, None] * np.eye(6)
+            tried = c[s] + _solve(jtj[trying] + damping, -g[trying])
+            r_new = residuals(w[s], tried, m)
+            f_new = np.einsum("st,st->s", r_new, r_new)
+            better = np.isfinite(f_new) & (f_new < f[s])
+            won = s[better]
+            converged[won] = (f[won] - f_new[better]) <= tol * np.maximum(f[won], 1e-300)
+            c[won], f[won], r[won] = tried[better], f_new[better], r_new[better]
+            lam[won] = np.maximum(lam[won] / 3, 1e-12)
+            trying = trying[~better]
+            lam[active[trying]] *= 10
+        converged[active[trying]] = True
+        active = active[~converged[active]]
+    return c, f, converged & np.isfinite(f)
+
+
+def _batch_fn(keys, m, horizon, fixed, min_train):
     out_cols = [*keys, "h", "origin", "yhat", *COEFFICIENTS, "css", "status"]
 
-    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("ts")
-        y = pdf["y"].to_numpy(dtype=float)
-        base = {k: pdf[k].iloc[0] for k in keys}
-        origin = pdf["ts"].iloc[-1]
-
-        def status_row(status):
-            if fixed is not None:
-                return pd.DataFrame(columns=out_cols)
-            row = {**base, "h": None, "origin": origin, "yhat": None, "css": None, "status": status}
-            row.update({c: None for c in COEFFICIENTS})
-            return pd.DataFrame([row])[out_cols]
-
-        if len(y) < min_train:
-            return status_row("too_short")
-        if not np.all(np.isfinite(y)):
-            return status_row("failed")
-        if fixed is not None:
-            coef = np.array(fixed, dtype=float)
-            css = float(np.dot(*(2 * [residuals(difference(y, m), coef, m)])))
-            ok = True
+    def without_forecast(series, status):
+        """One row for each series, or none where coefficients are fixed."""
+        rows = [{**dict(zip(keys, key)), "origin": origin, "status": status} for key, _, origin in series]
+        return pd.DataFrame([] if fixed is not None else rows, columns=out_cols)
+
+    def fit_chunk(series):
+        ys = np.stack([y for _, y, _ in series])
+        if fixed is None:
+            coef, css, ok = fit(ys, m)
         else:
-            coef, css, ok = fit(y, m)
-        yhat = forecast(y, coef, m, horizon) if ok else np.full(horizon, np.nan)
-        if not ok or not np.all(np.isfinite(yhat)):
-            return status_row("failed")
-        out = pd.DataFrame({"h": np.arange(1, horizon + 1, dtype="int32"), "yhat": yhat})
-        for k in keys:
-            out[k] = base[k]
-        out["origin"] = origin
-        for name, v in zip(COEFFICIENTS, coef):
-            out[name] = float(v)
-        out["css"] = css
-        out["status"] = "ok"
-        return out[out_cols]
+            coef = np.tile(np.array(fixed, dtype=float), (len(ys), 1))
+            css, ok = np.square(residuals(difference(ys, m), coef, m)).sum(axis=1), np.ones(len(ys), dtype=bool)
+        with np.errstate(all="ignore"):
+            yhat = forecast(ys, coef, m, horizon)
+        ok = ok & np.isfinite(yhat).all(axis=1)
+        done = [one for one, good in zip(series, ok) if good]
+        out = {k: np.repeat(np.array([key[i] for key, _, _ in done], dtype=object), horizon) for i, k in enumerate(keys)}
+        out["h"] = np.tile(np.arange(1, horizon + 1, dtype="int32"), len(done))
+        out["origin"] = np.repeat(np.array([origin for _, _, origin in done], dtype="datetime64[us]"), horizon)
+        out["yhat"] = yhat[ok].ravel()
+        out.update({name: np.repeat(coef[ok, i], horizon) for i, name in enumerate(COEFFICIENTS)})
+        out["css"], out["status"] = np.repeat(css[ok], horizon), "ok"
+        return [pd.DataFrame(out)[out_cols], without_forecast([one for one, good in zip(series, ok) if not good], "failed")]
+
+    def fn(rows: pd.DataFrame) -> pd.DataFrame:
+        too_short, failed, by_length = [], [], {}
+        for key, part in rows.groupby(keys, sort=False, dropna=False):
+            y = part["y"].to_numpy(dtype=float)
+            one = (key if isinstance(key, tuple) else (key,), y, part["ts"].iloc[-1])
+            if len(y) < min_train:
+                too_short.append(one)
+            elif not np.all(np.isfinite(y)):
+                failed.append(one)
+            else:
+                by_length.setdefault(len(y), []).append(one)
+        outs = [without_forecast(too_short, "too_short"), without_forecast(failed, "failed")]
+        for series in by_length.values():
+            for i in range(0, len(series), CHUNK):
+                outs += fit_chunk(series[i : i + CHUNK])
+        outs = [out for out in outs if len(out)]
+        return pd.concat(outs, ignore_index=True) if outs else pd.DataFrame(columns=out_cols)
 
     return fn
 
@@ -201,8 +227,7 @@ def sarima(
     coef_fields = ", ".join(f"{c} double" for c in COEFFICIENTS)
     schema = f"{key_fields}, h int, origin timestamp_ntz, yhat double, {coef_fields}, css double, status string"
     need = min_train if min_train is not None else 2 * season + 2
-    fn = _group_fn(gkeys, season, horizon, fixed, need)
-    cols = [*gkeys, "h", "origin", "yhat", *COEFFICIENTS, "css", "status"]
-    out = grouped.map_series(data, gkeys, ["ts"], fn, schema, cols)
+    fn = _batch_fn(gkeys, season, horizon, fixed, need)
+    out = grouped.map_series_batches(data, gkeys, ["ts"], fn, schema)
     out = out.withColumn("ts", F.when(F.col("h").isNotNull(), step_after(F.col("origin"), F.col("h"), step_seconds)))
     return out.select(*keys, "h", "ts", "yhat", *COEFFICIENTS, "css", "status")

@@ -144,6 +144,25 @@ def test_sarima_noiseless_and_fit_beats_naive():
     assert np.mean(np.abs(fc - noisy[672:])) < np.mean(np.abs(noisy[671] - noisy[672:]))
 
 
+def test_sarima_series_of_a_stack_do_not_touch_each_other(spark):
+    rng = np.random.default_rng(4)
+    t = np.arange(120)
+    series_of = {f"s{i}": 50 + i * np.sin(2 * np.pi * t / 7) + rng.normal(0, 1, 120).cumsum() for i in range(5)}
+    series_of |= {"flat": np.full(120, 3.0), "gap": np.where(t == 9, np.nan, 1.0), "huge": np.where(t % 2, 1e200, -1e200), "short": np.ones(9)}
+    days = pd.date_range("2024-01-01", periods=120)
+    rows = pd.concat([pd.DataFrame({"k": k, "ts": days[: len(y)], "y": y}) for k, y in series_of.items()])
+    df = spark.createDataFrame(rows, "k string, ts timestamp_ntz, y double").withColumn("y", F.nanvl("y", F.lit(None)))
+    got = sarima.sarima(df, ["k"], 7, 14, 86_400).toPandas()
+    assert got.groupby("k").status.first().to_dict() == {
+        **{f"s{i}": "ok" for i in range(5)}, "flat": "ok", "gap": "failed", "huge": "failed", "short": "too_short"
+    }
+    for k in ["s0", "s3", "flat"]:
+        coef, css, _ = sarima.fit(series_of[k], 7)
+        mine = got[got.k == k].sort_values("h")
+        np.testing.assert_allclose(mine.yhat, _sarima_brute(series_of[k], coef, 7, 14), rtol=1e-8)
+        np.testing.assert_allclose(mine.css, css, atol=1e-12)
+
+
 def test_booster_learns_and_importance_sums_to_one():
     rng = np.random.default_rng(1)
     X = rng.normal(size=(400, 5))
