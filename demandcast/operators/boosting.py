@@ -237,22 +237,19 @@ def roll_out(
     the features of the last existing row instead and stores the result one
     step later (the output of step 1 is then the fitted value of ``y[T]``).
     Predictions below ``floor`` become ``floor`` before they join the history.
+    Only the values that the longest lag or width reaches are kept, so a step
+    costs the same however long the history is.
     """
-    hist = list(np.asarray(history, dtype=float))
-    ts = list(timestamps)
+    reach = max([0, *cfg.lags, *cfg.widths]) + 1
+    recent, last = np.asarray(history, dtype=float)[-reach:], timestamps[-1]
     out = []
     for _ in range(horizon):
-        nxt = ts[-1] + step
-        if reference_mode:
-            pos, at = len(hist) - 1, ts[-1]
-        else:
-            pos, at = len(hist), nxt
-        x = features_at(np.array(hist), pos, calendar_of(at), cfg)
+        pos, at = (len(recent) - 1, last) if reference_mode else (len(recent), last + step)
+        x = features_at(recent, pos, calendar_of(at), cfg)
         yhat = float(model_predict(x[None, :]))
         yhat = floor if yhat < floor else yhat
         out.append(yhat)
-        hist.append(yhat)
-        ts.append(nxt)
+        recent, last = np.append(recent, yhat)[-reach:], last + step
     return np.array(out)
 
 

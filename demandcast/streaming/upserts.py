@@ -1,24 +1,25 @@
 """Batch merges that update keyed tables instead of duplicating rows.
 
-``merge_request_batches`` loads raw request counts one arrival day at a
-time into a table keyed by ``(balancer, timestamp)``: a row replaces the
-stored one when it arrived later (ties to the larger value, NULL lowest).
-``merge_extracts`` loads retail extracts in order; each extract restates
+``upsert_request_corrections`` loads raw request counts, a batch for each
+arrival day, into a table keyed by ``(balancer, timestamp)``: a row replaces
+the stored one when it arrived later (ties to the larger value, NULL lowest).
+``upsert_daily_units`` loads retail extracts in order; each extract restates
 every day it covers, replacing that day's per-product totals.
 
 Both record each applied batch with a marker written after the batch's data,
 so a rerun after a stop skips what is done, and both merges are order
 independent and idempotent: the table is resolved on read from the batches
 (merge on read), so re-applying a batch or applying batches out of order
-gives the same final table.  Each batch costs work in proportion to its own
-size, never a rewrite of the whole table.
+gives the same final table.  The stored table is never rewritten, and all new
+arrival days are loaded by one read of the source, however many they are.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.functions.columns import bucket_start
@@ -49,26 +50,47 @@ def _is_applied(spark: SparkSession, root: str, batch: str) -> bool:
 
 # -- request counts, one arrival day per batch --------------------------------
 
+# The batch of rows without a time of arrival.
+NO_DAY = "unknown"
+
+
+def _arrival_day() -> Column:
+    return F.coalesce(F.to_date("received_at").cast("string"), F.lit(NO_DAY))
+
+
 def arrival_days(raw: DataFrame) -> list[str]:
     """Calendar days of ``received_at`` present (one short string per day)."""
-    days = raw.select(F.to_date("received_at").cast("string").alias("d")).distinct()
-    return sorted(r.d for r in days.collect())
+    return sorted(r.day for r in raw.select(_arrival_day().alias("day")).distinct().collect())
+
+
+def apply_request_batches(spark: SparkSession, raw: DataFrame, root: str, days: Sequence[str]) -> list[str]:
+    """Merge those arrival days that were not applied yet, in one pass over ``raw``; returns them."""
+    new = [day for day in days if not _is_applied(spark, root, day)]
+    if not new:
+        return []
+    rows = raw
+    if NO_DAY not in new:
+        # A range of plain times, unlike the days taken from them, lets the scan skip older parts of the source.
+        end = F.date_add(F.lit(max(new)).cast("date"), 1).cast("timestamp_ntz")
+        rows = raw.where((F.col("received_at") >= F.lit(min(new)).cast("timestamp_ntz")) & (F.col("received_at") < end))
+    batches = rows.withColumn("batch", _arrival_day()).where(F.col("batch").isin(new))
+    winners = series.current_values(batches, ["batch", "balancer"], "timestamp", "value", "received_at").drop("n_rows")
+    # Rows of a day go together, so that a day is not scattered over a file from each task.
+    winners = winners.hint("rebalance", "batch")
+    winners.write.mode("errorifexists").partitionBy("batch").parquet(f"{root}/rows/attempt={uuid.uuid4().hex}")
+    for day in new:
+        _mark_applied(spark, root, day)
+    return new
 
 
 def apply_request_batch(spark: SparkSession, raw: DataFrame, root: str, day: str) -> bool:
     """Merge one arrival day; returns False when it was already applied."""
-    if _is_applied(spark, root, day):
-        return False
-    batch = raw.where(F.to_date("received_at") == F.lit(day).cast("date"))
-    winners = series.current_values(batch, ["balancer"], "timestamp", "value", "received_at").drop("n_rows")
-    winners.write.mode("errorifexists").parquet(f"{root}/rows/batch={day}/attempt={uuid.uuid4().hex}")
-    _mark_applied(spark, root, day)
-    return True
+    return bool(apply_request_batches(spark, raw, root, [day]))
 
 
 def request_table(spark: SparkSession, root: str) -> DataFrame:
     """The merged table: one row per ``(balancer, timestamp)``."""
-    rows = spark.read.parquet(f"{root}/rows/batch=*/attempt=*")
+    rows = spark.read.parquet(f"{root}/rows/*=*/*=*")
     best = F.max(F.struct("received_at", "value"))
     return rows.groupBy("balancer", "timestamp").agg(best.alias("_b")).select(
         "balancer", "timestamp", F.col("_b.value").alias("value"), F.col("_b.received_at").alias("received_at")
@@ -76,11 +98,10 @@ def request_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_request_corrections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge every arrival day in order (skipping applied ones); return the table."""
+    """Merge every arrival day (skipping applied ones); return the table."""
     root = (out_dir or new_run_dir(spark, "upsert_request_corrections")).rstrip("/")
     raw = infrastructure.read_request_counts(spark, data_dir)
-    for day in arrival_days(raw):
-        apply_request_batch(spark, raw, root, day)
+    apply_request_batches(spark, raw, root, arrival_days(raw))
     return request_table(spark, root)
 
 

@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from demandcast.sources.schemas import REQUEST_COUNTS
 from demandcast.streaming import hourly_power, hourly_requests, upserts
@@ -99,6 +100,15 @@ def test_upsert_request_batches_idempotent_and_order_free(spark, tmp_path):
     tb = upserts.request_table(spark, b).orderBy("balancer", "timestamp").toPandas()
     pd.testing.assert_frame_equal(ta, tb)
     assert len(ta) == pdf.groupby(["balancer", "timestamp"]).ngroups
+    # All days at once, after a stop behind the first one, and with rows that have no time of arrival.
+    c = str(tmp_path / "c")
+    upserts.apply_request_batch(spark, raw, c, days[0])
+    undated = raw.withColumn("received_at", F.lit(None).cast("timestamp_ntz")).withColumn("value", F.lit(1e9))
+    every = raw.unionAll(undated)
+    assert upserts.arrival_days(every) == [*days, upserts.NO_DAY]
+    assert upserts.apply_request_batches(spark, every, c, upserts.arrival_days(every)) == [*days[1:], upserts.NO_DAY]
+    assert upserts.apply_request_batches(spark, every, c, upserts.arrival_days(every)) == []
+    pd.testing.assert_frame_equal(ta, upserts.request_table(spark, c).orderBy("balancer", "timestamp").toPandas())
 
 
 def test_upsert_daily_units_reload_leaves_table_unchanged(spark, tmp_path, data_root):
