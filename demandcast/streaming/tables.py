@@ -28,35 +28,3 @@ def current(spark: SparkSession, root: str, keys: Sequence[str], columns: Sequen
     updates = spark.read.option("basePath", root).parquet(f"{root.rstrip('/')}/batch_id=*/attempt=*")
     latest = F.max_by(F.struct(*[F.col(c) for c in columns]), F.col("batch_id"))
     return updates.groupBy(*keys).agg(latest.alias("_v")).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in columns])
-
-
-def append_merged(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write ``df`` as the merged content of all batches up to ``batch_id``.
-
-    Nothing is deleted: readers that began earlier go on with the single batches.
-    """
-    append_batch(df, f"{root.rstrip('/')}/merged", batch_id)
-
-
-def since_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Rows of the latest merged table and of the batches after it.
-
-    For tables whose rows are resolved by their own content, such as a time of
-    arrival, so that rows read twice do no harm.
-    """
-    root = root.rstrip("/")
-    merged = _committed(spark, f"{root}/merged")
-    newest = max(merged, default=-1)
-    paths = merged.get(newest, []) + [p for batch, paths in _committed(spark, root).items() if batch > newest for p in paths]
-    return spark.read.parquet(*paths)
-
-
-def _committed(spark: SparkSession, root: str) -> dict[int, list[str]]:
-    """Folders of finished attempts by batch number; a finished write leaves ``_SUCCESS``."""
-    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/batch_id=*/attempt=*/_SUCCESS")
-    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
-    out: dict[int, list[str]] = {}
-    for status in found:
-        folder = status.getPath().getParent()
-        out.setdefault(int(folder.getParent().getName().split("=")[1]), []).append(folder.toString())
-    return out

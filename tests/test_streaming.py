@@ -85,6 +85,26 @@ def test_stream_hourly_requests_restart_and_batch_sizes(spark, tmp_path):
     assert late == int((pdf.received_at - end > pd.Timedelta(hours=2)).sum())
 
 
+def test_a_batch_writes_only_the_hours_it_touches(spark, tmp_path):
+    pdf, src, out = _requests(), str(tmp_path / "src"), str(tmp_path / "out")
+    _write_parts(pdf, src, 1, "a")
+    hourly_requests.run(spark, hourly_requests.read_stream(spark, src), out)
+    before = _got(spark, out)
+    # Made-up correction of one slot, and the first row of another balancer, without a name, on a day far off.
+    at, far = pd.Timestamp("2024-03-04 02:10:00"), pd.Timestamp("1969-12-30 23:59:59")
+    fix = [("lb-b", at, 5000.0, at + pd.Timedelta(minutes=100)), (None, far, 1.0, far)]
+    _write_parts(pd.DataFrame(fix, columns=pdf.columns), src, 1, "b")
+    hourly_requests.run(spark, hourly_requests.read_stream(spark, src), out)
+    written = spark.read.parquet(f"{out}/hours/batch_id=1/attempt=*").collect()
+    assert {(r.balancer, r.hour) for r in written} == {("lb-b", at.floor("h")), (None, far.floor("h"))}
+    want = _expected_hourly(pd.concat([pdf, pd.DataFrame(fix[:1], columns=pdf.columns)]))
+    got = _got(spark, out)
+    assert got[got.balancer.isna()][["y", "n_slots"]].values.tolist() == [[1.0, 1]]
+    got = got[got.balancer.notna()].reset_index(drop=True)
+    pd.testing.assert_frame_equal(got[["balancer", "y", "n_slots"]], want[["balancer", "y", "n_slots"]], check_dtype=False)
+    assert not got.equals(before)
+
+
 def test_upsert_request_batches_idempotent_and_order_free(spark, tmp_path):
     pdf = _requests(1)
     pdf["received_at"] = pdf["received_at"] + pd.to_timedelta(np.arange(len(pdf)) % 3, unit="D")
