@@ -7,11 +7,13 @@ both.  Each batch of changes is summed first and stored as a small delta.
 A batch counts once however often it is delivered.  Each attempt to store it
 has a folder of its own, and becomes part of the totals by a commit record of
 one row, which appears in one step.  Of several commits for one batch, readers
-take the least.
+take the earliest, so a batch that comes again changes nothing, even if its
+content is another.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Iterator
 
@@ -24,7 +26,7 @@ from demandcast.llm.tokens import default_vocabulary, token_ids
 
 KEYS = ("source", "lang", "tokenizer")
 DELTA_SCHEMA = "source string, lang string, tokenizer string, documents long, tokens long, attempt string"
-COMMIT_SCHEMA = "batch string, attempt string"
+COMMIT_SCHEMA = "batch string, attempt string, committed_ns long"
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, text: str = "text", vocabulary: str | None = None) -> DataFrame:
@@ -66,7 +68,7 @@ def commit_batch(changes: DataFrame, root: str, batch: str) -> None:
     attempt = uuid.uuid4().hex
     sums = changes.groupBy(*KEYS).agg(F.sum("documents").alias("documents"), F.coalesce(F.sum("tokens"), F.lit(0)).alias("tokens"))
     sums.filter("documents <> 0 OR tokens <> 0").withColumn("attempt", F.lit(attempt)).write.parquet(f"{root}/deltas/{attempt}")
-    record = changes.sparkSession.createDataFrame([(batch, attempt)], COMMIT_SCHEMA)
+    record = changes.sparkSession.createDataFrame([(batch, attempt, time.time_ns())], COMMIT_SCHEMA)
     record.coalesce(1).write.mode("append").parquet(f"{root}/commits")
 
 
@@ -76,7 +78,8 @@ def totals(spark: SparkSession, root: str) -> DataFrame:
     Groups whose documents are all gone are left out.
     """
     commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{root}/commits")
-    counted = commits.groupBy("batch").agg(F.min("attempt").alias("attempt")).select("attempt")
+    earliest = F.min(F.struct("committed_ns", "attempt"))
+    counted = commits.groupBy("batch").agg(earliest.alias("first")).select("first.attempt")
     deltas = spark.read.schema(DELTA_SCHEMA).parquet(f"{root}/deltas/*")
     sums = deltas.join(counted, "attempt", "left_semi").groupBy(*KEYS)
     return sums.agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens")).filter("documents <> 0 OR tokens <> 0")

@@ -91,3 +91,6 @@ def test_totals_follow_changes_and_count_batches_once(spark, tmp_path):
     token_rollups.commit_batch(token_rollups.revisions(one, one.selectExpr("source", "lang", "'v2' as tokenizer", "n_tokens + 4 as n_tokens")), root, "3")
     token_rollups.commit_batch(token_rollups.inserts(counted.limit(0)), root, "4")
     assert read() == {("s", "en", "v1"): (1, 1), ("s", "en", "v2"): (1, 7), (None, "en", "v1"): (1, 0)}
+    for _ in range(4):  # The first batch comes again with other content.
+        token_rollups.commit_batch(token_rollups.inserts(one), root, "1")
+    assert read() == {("s", "en", "v1"): (1, 1), ("s", "en", "v2"): (1, 7), (None, "en", "v1"): (1, 0)}
