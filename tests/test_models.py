@@ -191,6 +191,18 @@ def test_recursive_rollout_strict_and_reference_with_stub_model():
     assert ref.tolist() == [6, 7, 7, 8]
 
 
+@pytest.mark.parametrize("length", [3, 6, 80])
+def test_roll_out_equals_one_over_the_whole_history(length):
+    cfg = features.FeatureConfig(lags=(1, 5), widths=(3, 4), calendar=("hour",))
+    past = np.random.default_rng(6).normal(10, 3, length).tolist()
+    stamps = list(pd.date_range("2024-01-01", periods=length, freq="h"))
+    got = boosting.roll_out(lambda x: np.nansum(x) / 9, past, stamps, pd.Timedelta(hours=1), 12, cfg)
+    for h in range(12):
+        at = features.calendar_of(stamps[-1] + pd.Timedelta(hours=h + 1))
+        past.append(np.nansum(features.features_at(np.array(past), len(past), at, cfg)) / 9)
+    np.testing.assert_allclose(got, past[length:], rtol=1e-12)
+
+
 def test_numpy_features_agree_with_spark_features(spark):
     cfg = features.FeatureConfig(lags=(1, 2, 5), widths=(3, 4), calendar=("hour", "dow", "is_weekend", "month", "day"))
     vals = np.random.default_rng(4).normal(10, 3, 60)
