@@ -329,19 +329,31 @@ def importance_table(models: DataFrame, keys: Sequence[str], names: Sequence[str
     return rows.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
+def pooled_partitions(rows: int) -> int:
+    """Partitions for a pooled model's training rows.
+
+    A pass over fewer than 25,000 rows costs less than starting its task, and
+    500,000 rows fit into a task's memory; between them, 64 partitions are
+    enough to share out the work.
+    """
+    return max(1, min(64, rows // 25_000), -(-rows // 500_000))
+
+
 def pooled_fit(training: DataFrame, names: Sequence[str], params: BoostParams, order: Sequence[str] = ()):
     """Distributed MLlib boosted trees over a training table of any size.
 
     MLlib's row subsampling and split sampling depend on which rows each
     partition holds and in what order, so the table is first hash-partitioned
     and sorted by ``order`` (unique row keys): the same rows then always give
-    the same model, including after a task retry.
+    the same model, including after a task retry.  Every level of every tree
+    runs a task for each partition, so their number follows from the rows
+    alone (see :func:`pooled_partitions`).
     """
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import GBTRegressor
 
     if order:
-        n = grouped.partition_count(training)
+        n = pooled_partitions(training.count())
         training = training.repartition(n, *order).sortWithinPartitions(*order)
 
     assembler = VectorAssembler(inputCols=list(names), outputCol="_features")

@@ -317,3 +317,20 @@ def test_rolling_origin_baselines_match_brute_force(spark, data_root):
             assert row.n_folds == len(scored)
             if scored:
                 assert row.mae == pytest.approx(np.mean(scored), rel=1e-9)
+
+
+def test_pooled_model_depends_on_the_rows_alone(spark):
+    """The cluster's size and its shuffle settings change neither the samples nor the trees."""
+    rows = [("ab"[i % 2], i, float(i % 7), float(i * i % 11)) for i in range(400)]
+    table = spark.createDataFrame(rows, "k string, i int, x double, target double")
+    params = boosting.BoostParams(n_trees=3, depth=2, subsample=0.5)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    trees = []
+    try:
+        for n in ("8", "150"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            trees.append(boosting.pooled_fit(table, ["x"], params, ["k", "i"])[1].toDebugString.split("\n", 1)[1])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert trees[0] == trees[1]
+    assert [boosting.pooled_partitions(n) for n in (0, 300_000, 20_000_000, 100_000_000)] == [1, 12, 64, 200]
