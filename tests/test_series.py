@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from demandcast.operators import features, metrics, series
+from demandcast.operators import features, grouped, metrics, series
 from demandcast.plans import energy
 
 
@@ -196,3 +196,12 @@ def test_hourly_totals_keep_the_interpolated_sum(spark, data_root):
     got = {r.balancer: r.s for r in hourly.collect()}
     for r in grid.collect():
         assert got[r.balancer] == pytest.approx(r.s or 0.0, rel=1e-9)
+
+
+def test_grid_keeps_its_partitions_for_small_shuffles(spark):
+    """Merged into a few tasks, the series of a large table would not fit into their memory."""
+    rows = [(str(i), dt.datetime(2024, 3, 4, 0, 5 * j), 1.0) for i in range(40) for j in range(3)]
+    table = spark.createDataFrame(rows, "k string, ts timestamp_ntz, v double").groupBy("k", "ts").agg(F.max("v").alias("v"))
+    grid = series.regularize(table, ["k"], "ts", "v", 300)
+    assert grid.rdd.getNumPartitions() == grouped.partition_count(table)
+    assert grid.count() == 120
