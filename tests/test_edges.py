@@ -24,9 +24,8 @@ def _hours(spark, out):
     return sorted(tuple(r) for r in hourly_requests.hourly_table(spark, str(out)).collect())
 
 
-@pytest.mark.parametrize("merge_every", [50, 2])
-def test_stream_takes_any_file_order_and_far_timestamps(spark, tmp_path, monkeypatch, merge_every):
-    monkeypatch.setattr(hourly_requests, "MERGE_EVERY", merge_every)
+@pytest.mark.parametrize("files_per_batch", [50, 2])
+def test_stream_takes_any_file_order_and_far_timestamps(spark, tmp_path, files_per_batch):
     rows = []
     for i in range(40):
         ts = NOON + dt.timedelta(minutes=20 * i)
@@ -46,6 +45,8 @@ def test_stream_takes_any_file_order_and_far_timestamps(spark, tmp_path, monkeyp
     assert due[0][2] == 100 + 101 + 102
     hourly_requests.run(spark, hourly_requests.read_stream(spark, str(data), files_per_batch=1), str(tmp_path / "single"))
     assert _hours(spark, tmp_path / "single") == due
+    hourly_requests.run(spark, hourly_requests.read_stream(spark, str(data), files_per_batch), str(tmp_path / "batched"))
+    assert _hours(spark, tmp_path / "batched") == due
 
 
 def test_meter_text_is_decimal_and_free_of_the_session_zone(spark):
