@@ -2,11 +2,11 @@
 
 Per-series models (one per series, or one per series and horizon step) are
 small: a few hundred rows.  Training thousands of them through MLlib would
-launch Spark jobs per tree, so each is fitted inside one task of a grouped
-map with a compact histogram booster (squared error, L2 leaf penalty 1,
-row subsampling and per-tree column sampling, depth-wise growth).  Groups are
-seeded deterministically and sorted by time, so a retried task reproduces
-the same model.
+launch Spark jobs per tree, so they are fitted inside the tasks of a grouped
+map, several at a time, with a compact histogram booster (squared error, L2
+leaf penalty 1, row subsampling and per-tree column sampling, depth-wise
+growth).  Groups are seeded deterministically and sorted by time, and a model
+does not depend on those fitted beside it, so a retried task reproduces it.
 
 A model pooled over all series is trained with MLlib's distributed
 ``GBTRegressor`` instead, since its training table grows with the data.
@@ -88,76 +88,116 @@ def _cuts(col: np.ndarray, max_bins: int) -> np.ndarray:
 
 def fit(X: np.ndarray, y: np.ndarray, p: BoostParams) -> Booster:
     """Fit squared-error boosted trees on a dense, complete feature matrix."""
-    X = np.asarray(X, dtype=float)
-    y = np.asarray(y, dtype=float)
-    n, nf = X.shape
-    rng = np.random.default_rng(p.seed)
-    cuts = [_cuts(X[:, j], p.max_bins) for j in range(nf)]
-    nb = max(1, max(len(c) for c in cuts) + 1)
-    bins = np.stack([np.searchsorted(c, X[:, j], side="right") for j, c in enumerate(cuts)], axis=1)
+    return fit_many([np.asarray(X, dtype=float)], [np.asarray(y, dtype=float)], p)[0]
+
+
+def fit_many(xs: Sequence[np.ndarray], ys: Sequence[np.ndarray], p: BoostParams) -> list[Booster]:
+    """One model for each feature matrix of ``xs`` and its targets in ``ys``, the same as if fitted alone.
+
+    Small models cost more in calls than in arithmetic, so the trees of all
+    models grow together: a node of any model is one row of the histograms.
+    Every tree draws its features once for all models.
+    """
+    models, n_features = len(xs), xs[0].shape[1]
+    sizes = np.array([len(y) for y in ys])
+    model_of, place = np.repeat(np.arange(models), sizes), np.concatenate([np.arange(n) for n in sizes])
+    every_row = np.arange(len(model_of))
+    cuts = [[_cuts(x[:, j], p.max_bins) for j in range(n_features)] for x in xs]
+    n_bins = 1 + max(len(c) for own in cuts for c in own)
+    bins = np.empty((n_features, len(model_of)), dtype=np.int64)
+    cut_values = np.full((models, n_features, n_bins), np.inf)
+    for j in range(n_features):
+        bins[j] = np.concatenate([np.searchsorted(own[j], x[:, j], side="right") for x, own in zip(xs, cuts)])
+        for m, own in enumerate(cuts):
+            cut_values[m, j, : len(own[j])] = own[j]
+
+    base = np.array([y.mean() for y in ys])
+    scale = np.array([np.abs(y - b).max() for y, b in zip(ys, base)])
+    scale[scale == 0] = 1
+    target = (np.concatenate(ys) - base[model_of]) / scale[model_of]
+    # A row weighs 1 plus its slope in a unit so small that the slopes of a model never add up to a half:
+    # one sum then holds the number of rows and, after the point, their slopes.
+    unit = 2.0 ** -(np.ceil(np.log2(sizes)) + 3)
+    row_unit = unit[model_of]
+
     n_int = 2**p.depth - 1
-    feat = np.full((p.n_trees, n_int), -1, dtype=np.int64)
-    thr = np.full((p.n_trees, n_int), np.inf)
-    leaf = np.zeros((p.n_trees, 2**p.depth))
-    gain_sum = np.zeros(nf)
-    split_count = np.zeros(nf)
-    base = float(y.mean())
-    pred = np.full(n, base)
-    n_cols = max(1, int(nf * p.colsample))
-    n_rows = max(1, int(round(n * p.subsample)))
-    lam = p.l2
-    all_rows = np.arange(n)
-    n_cuts = np.array([len(c) for c in cuts])
+    feat = np.full((models, p.n_trees, n_int), -1, dtype=np.int64)
+    thr = np.full((models, p.n_trees, n_int), np.inf)
+    leaf = np.zeros((models, p.n_trees, 2**p.depth))
+    gain_sum, split_count = np.zeros((models, n_features)), np.zeros((models, n_features))
+    n_cols = max(1, int(n_features * p.colsample))
+    pred = np.zeros(len(model_of))
     for t in range(p.n_trees):
-        rows = np.sort(rng.choice(n, n_rows, replace=False)) if n_rows < n else all_rows
-        cols = np.sort(rng.choice(nf, n_cols, replace=False))
-        nc = len(cols)
-        g = (pred - y)[rows]
-        b = bins[np.ix_(rows, cols)] + (np.arange(nc) * nb)[None, :]
-        gw = np.repeat(g, nc)
-        cut_ok = np.arange(nb - 1)[None, :] < n_cuts[cols][:, None]
-        node = np.zeros(n, dtype=np.int64)
+        rng = np.random.default_rng((p.seed, t))
+        cols = np.sort(rng.permutation(n_features)[:n_cols])
+        weight = 1 + (pred - target) * row_unit
+        if p.subsample < 1:
+            weight *= (rng.random(sizes.max()) < p.subsample)[place]
+        own_bins, weights = bins[cols], np.tile(weight, n_cols)
+        node = model_of
         for d in range(p.depth):
-            first, width = 2**d - 1, 2**d
-            local = node[rows] - first
-            idx = (local[:, None] * (nc * nb) + b).ravel()
-            size = width * nc * nb
-            G = np.bincount(idx, weights=gw, minlength=size).reshape(width, nc, nb)
-            H = np.bincount(idx, minlength=size).reshape(width, nc, nb)
-            GL = np.cumsum(G, axis=2)[:, :, :-1]
-            HL = np.cumsum(H, axis=2)[:, :, :-1]
-            # Node totals are the same for every feature of a node.
-            Gt = np.bincount(local, weights=g, minlength=width)
-            Ht = np.bincount(local, minlength=width).astype(float)
-            GR = Gt[:, None, None] - GL
-            HR = Ht[:, None, None] - HL
-            score = GL * GL / (HL + lam) + GR * GR / (HR + lam)
-            valid = (HL >= p.min_child_weight) & (HR >= p.min_child_weight) & cut_ok[None, :, :]
-            flat = np.where(valid, score, -np.inf).reshape(width, -1)
-            best = np.argmax(flat, axis=1)
-            best_gain = 0.5 * (flat[np.arange(width), best] - Gt * Gt / (Ht + lam))
-            for k in np.nonzero(best_gain > 1e-12)[0]:
-                ci, cb = divmod(int(best[k]), nb - 1)
-                j = int(cols[ci])
-                feat[t, first + k] = j
-                thr[t, first + k] = cuts[j][cb]
-                gain_sum[j] += best_gain[k]
-                split_count[j] += 1
-            fi = feat[t][node]
-            xv = X[all_rows, np.maximum(fi, 0)]
-            node = 2 * node + 1 + ((fi >= 0) & ~(xv < thr[t][node]))
-        lidx = node - n_int
-        Gl = np.bincount(lidx[rows], weights=g, minlength=2**p.depth)
-        Hl = np.bincount(lidx[rows], minlength=2**p.depth).astype(float)
-        leaf[t] = -Gl / (Hl + lam) * p.learning_rate
-        pred = pred + leaf[t][lidx]
-    return Booster(base, feat, thr, leaf, p.depth, gain_sum, split_count)
+            width = models << d
+            nodes, first_cell = np.arange(width), node * n_bins
+            cells = own_bins + first_cell
+            cells += np.arange(n_cols)[:, None] * (width * n_bins)
+            score = np.bincount(cells.ravel(), weights, n_cols * width * n_bins).reshape(n_cols, width, n_bins)
+            np.cumsum(score, axis=2, out=score)
+            whole = score[0, :, -1]
+            rows = np.rint(whole)
+            total = rows + 2 * p.l2
+            mean = (whole - rows) / total
+            # With slopes counted from the node's mean, the gain of a cut is one fraction.
+            left = np.rint(score)
+            score -= left
+            small = None
+            if p.min_child_weight > 1 or p.l2 == 0:
+                small = np.minimum(left, rows[:, None] - left) < max(1, p.min_child_weight)
+            left += p.l2
+            score -= mean[:, None] * left
+            score *= score
+            left *= total[:, None] - left
+            score /= left
+            if small is not None:
+                score[small] = 0
+            cut = score.argmax(axis=2)
+            best = np.take_along_axis(score, cut[..., None], axis=2)[..., 0]
+            c = best.argmax(axis=0)
+            cut, best, j = cut[c, nodes], best[c, nodes], cols[c]
+            gain = 0.5 * total * (best - mean * mean * p.l2 / (rows + p.l2)) / np.repeat(unit, 2**d) ** 2
+            split = gain > 1e-8
+            owner = nodes >> d
+            level = slice(2**d - 1, 2 ** (d + 1) - 1)
+            feat[:, t, level] = np.where(split, j, -1).reshape(models, -1)
+            thr[:, t, level] = np.where(split, cut_values[owner, j, cut], np.inf).reshape(models, -1)
+            np.add.at(gain_sum, (owner[split], j[split]), gain[split])
+            np.add.at(split_count, (owner[split], j[split]), 1)
+            row_bin = bins.ravel().take((j * len(model_of)).take(node) + every_row)
+            node = 2 * node + (row_bin > np.where(split, cut, n_bins).take(node))
+        whole = np.bincount(node, weight, models * 2**p.depth)
+        rows = np.rint(whole)
+        step = (rows - whole) / np.repeat(unit, 2**p.depth) / (rows + p.l2) * p.learning_rate
+        leaf[:, t] = step.reshape(models, -1) * scale[:, None]
+        pred += step.take(node)
+    return [Booster(base[m], feat[m], thr[m], leaf[m], p.depth, gain_sum[m], split_count[m]) for m in range(models)]
 
 
 # -- grouped jobs ------------------------------------------------------------
 
 # Steps ahead whose direct models are fitted together, from one copy of the series.
-STEPS_PER_TASK = 4
+STEPS_PER_TASK = 8
+# Series whose models are fitted together.
+MODELS_AT_ONCE = 16
+
+
+def _fit_all(tables: Sequence[tuple[np.ndarray, np.ndarray]], params: BoostParams) -> list[Booster | None]:
+    """A model for each pair of features and targets, None where it cannot be fitted; no failure affects another."""
+    if not tables:
+        return []
+    try:
+        return fit_many([x for x, _ in tables], [y for _, y in tables], params)
+    except Exception:
+        return [None] if len(tables) == 1 else [model for table in tables for model in _fit_all([table], params)]
+
 
 def _key_schema(df: DataFrame, keys: Sequence[str]) -> str:
     return ", ".join(f"`{k}` {df.schema[k].dataType.simpleString()}" for k in keys)
@@ -197,20 +237,16 @@ def direct_forecast(
         x, y = pdf[names].to_numpy(float), pdf["y"].to_numpy(float)
         known = ~np.isnan(x).any(axis=1)
         start = int(pdf["_first"].iloc[0])
-        rows = []
-        for h in range(start, min(start + STEPS_PER_TASK, horizon + 1)):
-            row = {**base, "h": h, "yhat": None, "status": "too_short", "importance": None}
-            rows.append(row)
-            use = known[:-h] & ~np.isnan(y[h:])
-            if not use.any():
-                continue
-            try:
-                model = fit(x[:-h][use], y[h:][use], params)
-                yhat = float(model.predict(x[-1:])[0])
-                if not np.isfinite(yhat):
-                    raise FloatingPointError("non-finite prediction")
+        steps = range(start, min(start + STEPS_PER_TASK, horizon + 1))
+        rows = [{**base, "h": h, "yhat": None, "status": "too_short", "importance": None} for h in steps]
+        used = {h: known[:-h] & ~np.isnan(y[h:]) for h in steps}
+        fitted = [row for row in rows if used[row["h"]].any()]
+        models = _fit_all([(x[: -row["h"]][used[row["h"]]], y[row["h"] :][used[row["h"]]]) for row in fitted], params)
+        for row, model in zip(fitted, models):
+            yhat = np.nan if model is None else float(model.predict(x[-1:])[0])
+            if np.isfinite(yhat):
                 row.update(yhat=yhat, status="ok", importance=model.importance().tolist())
-            except Exception:
+            else:
                 row["status"] = "failed"
         return pd.DataFrame(rows)
 
@@ -277,39 +313,34 @@ def recursive_forecast(
     if not keys:
         data = data.withColumn("_series", F.lit(0))
     schema = f"{_key_schema(data, gkeys)}, h int, origin timestamp_ntz, yhat double, status string, importance array<double>"
+    cols = [*gkeys, "h", "origin", "yhat", "status", "importance"]
     step = pd.Timedelta(seconds=step_seconds)
 
-    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("ts", kind="mergesort")
-        base = {k: pdf[k].iloc[0] for k in gkeys}
-        origin = pdf["ts"].iloc[-1]
-        hs = np.arange(1, horizon + 1, dtype="int32")
-        out = pd.DataFrame({"h": hs})
+    def forecasts(part: pd.DataFrame, trained: bool, model: Booster | None) -> pd.DataFrame:
+        out = pd.DataFrame({"h": np.arange(1, horizon + 1, dtype="int32")})
         for k in gkeys:
-            out[k] = base[k]
-        out["origin"] = origin
-        out["yhat"] = None
-        out["importance"] = None
-        train = pdf.dropna(subset=names + ["y"])
-        if len(train) == 0:
-            out["status"] = "too_short"
-            return out
-        try:
-            model = fit(train[names].to_numpy(float), train["y"].to_numpy(float), params)
-            yhat = roll_out(model.predict, pdf["y"].to_numpy(float), list(pdf["ts"]), step, horizon, cfg, reference_mode, floor)
-            if not np.all(np.isfinite(yhat)):
-                raise FloatingPointError("non-finite prediction")
-            out["yhat"] = yhat
-            imp = model.importance().tolist()
-            out["importance"] = [imp] * horizon
-            out["status"] = "ok"
-        except Exception:
-            out["yhat"] = None
-            out["status"] = "failed"
+            out[k] = part[k].iloc[0]
+        out["origin"] = part["ts"].iloc[-1]
+        yhat = np.full(horizon, np.nan)
+        if model is not None:
+            yhat = roll_out(model.predict, part["y"].to_numpy(float), [part["ts"].iloc[-1]], step, horizon, cfg, reference_mode, floor)
+        ok = bool(np.isfinite(yhat).all())
+        out["yhat"] = yhat if ok else None
+        out["importance"] = [model.importance().tolist()] * horizon if ok else None
+        out["status"] = "ok" if ok else "failed" if trained else "too_short"
         return out
 
-    cols = [*gkeys, "h", "origin", "yhat", "status", "importance"]
-    out = grouped.map_series(data, gkeys, ["ts"], fn, schema, cols)
+    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
+        parts = [part for _, part in pdf.groupby(gkeys, sort=False, dropna=False)]
+        made = []
+        for i in range(0, len(parts), MODELS_AT_ONCE):
+            some = parts[i : i + MODELS_AT_ONCE]
+            train = [part.dropna(subset=[*names, "y"]) for part in some]
+            models = iter(_fit_all([(t[names].to_numpy(float), t["y"].to_numpy(float)) for t in train if len(t)], params))
+            made += [forecasts(part, len(t) > 0, next(models) if len(t) else None) for part, t in zip(some, train)]
+        return pd.concat(made, ignore_index=True)[cols]
+
+    out = grouped.map_series_batches(data, gkeys, ["ts"], fn, schema, rows_per_call=10_000)
     out = out.withColumn("ts", step_after(F.col("origin"), F.col("h"), step_seconds))
     return out.select(*keys, "h", "ts", "yhat", "status", "importance")
 

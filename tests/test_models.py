@@ -334,3 +334,17 @@ def test_pooled_model_depends_on_the_rows_alone(spark):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert trees[0] == trees[1]
     assert [boosting.pooled_partitions(n) for n in (0, 300_000, 20_000_000, 100_000_000)] == [1, 12, 64, 200]
+
+
+def test_models_fitted_together_equal_those_fitted_alone():
+    rng = np.random.default_rng(8)
+    params = boosting.BoostParams(n_trees=30, depth=3)
+    xs = [rng.normal(size=(n, 4)).round(d) for n, d in [(200, 3), (1, 3), (90, 0), (150, 3)]]
+    ys = [x[:, 0] * 5 + x[:, 1] for x in xs]
+    ys[3] = ys[3] * np.inf
+    together = boosting.fit_many(xs, ys, params)
+    for x, y, model in zip(xs[:3], ys, together):
+        alone = boosting.fit(x, y, params)
+        np.testing.assert_array_equal(model.predict(xs[0]), alone.predict(xs[0]))
+        np.testing.assert_array_equal(model.importance(), alone.importance())
+    assert np.isnan(together[3].predict(xs[0])).all()
