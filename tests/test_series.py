@@ -205,3 +205,22 @@ def test_grid_keeps_its_partitions_for_small_shuffles(spark):
     grid = series.regularize(table, ["k"], "ts", "v", 300)
     assert grid.rdd.getNumPartitions() == grouped.partition_count(table)
     assert grid.count() == 120
+
+
+def test_more_partitions_for_a_larger_table(spark, tmp_path, monkeypatch):
+    rows = spark.range(20_000).selectExpr(
+        "CAST(id % 50 AS STRING) AS k", "TIMESTAMP_NTZ '2024-01-01' + MAKE_DT_INTERVAL(0, 0, 5 * CAST(id DIV 50 AS INT)) AS ts",
+        "CAST(id AS DOUBLE) AS v", "id AS version",
+    )
+    rows.write.parquet(str(tmp_path / "counts"))
+    table = spark.read.parquet(str(tmp_path / "counts"))
+
+    def grid():
+        current = series.current_values(table, ["k"], "ts", "v", "version")
+        return current, series.regularize(current, ["k"], "ts", "v", 300)
+
+    few = [df.rdd.getNumPartitions() for df in grid()]
+    monkeypatch.setattr(grouped, "BYTES_PER_PARTITION", 500)
+    current, regular = grid()
+    assert min(df.rdd.getNumPartitions() for df in (current, regular)) > 2 * max(few)
+    assert regular.agg(F.count("y_filled"), F.sum("y_filled")).first() == (20_000, 199_990_000.0)
