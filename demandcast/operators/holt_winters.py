@@ -49,10 +49,12 @@ def run(
     m: int,
     params: np.ndarray,
     state: tuple[float, float, np.ndarray] | None = None,
+    lengths: Sequence[int] | None = None,
 ):
     """Run the recursion for every parameter row at once.
 
-    ``y`` is one series (``T``) or a stack of equal-length series (``S x T``).
+    ``y`` is one series (``T``) or a stack of series (``S x T``).  Series of a
+    stack may end early: ``lengths`` then says where, the longest first.
     Returns ``(level, trend, season, sse)`` with a leading series axis when
     ``y`` is 2-D; ``season[..., :, j]`` holds the latest season term of
     positions ``t`` with ``t % m == j`` (``t`` counted from 1).
@@ -83,30 +85,41 @@ def run(
     err = np.empty((n_s, n_p))
     tmp = np.empty((n_s, n_p))
     new_level = np.empty((n_s, n_p))
-    for t in range(1, y2.shape[1] + 1):
-        s_old = season[t % m]
-        yt = y2[:, t - 1][:, None]
-        np.add(level, trend, out=lb)
-        np.add(lb, s_old, out=err)
-        np.subtract(yt, err, out=err)
-        np.multiply(err, err, out=tmp)
-        sse += tmp
-        # new level = a (y - s_old) + (1 - a) lb
-        np.subtract(yt, s_old, out=tmp)
-        np.multiply(a, tmp, out=new_level)
-        np.multiply(one_a, lb, out=tmp)
-        new_level += tmp
-        # trend = b (new level - level) + (1 - b) trend
-        np.subtract(new_level, level, out=tmp)
-        tmp *= b_
-        trend *= one_b
-        trend += tmp
-        # season = g (y - lb) + (1 - g) s_old, written in place of s_old
-        np.subtract(yt, lb, out=tmp)
-        tmp *= g
-        s_old *= one_g
-        s_old += tmp
-        level, new_level = new_level, level
+    lengths = np.full(n_s, y2.shape[1]) if lengths is None else np.asarray(lengths)
+    buffers, done = (level, new_level, trend, sse, lb, err, tmp), 0
+    for end in np.unique(lengths):
+        # Series that have ended keep their last level, in whichever buffer it is at the end.
+        n = np.count_nonzero(lengths >= end)
+        buffers[1][n:] = buffers[0][n:]
+        level, new_level, trend, sse, lb, err, tmp = (x[:n] for x in buffers)
+        for t in range(done + 1, end + 1):
+            s_old = season[t % m, :n]
+            yt = y2[:n, t - 1][:, None]
+            np.add(level, trend, out=lb)
+            np.add(lb, s_old, out=err)
+            np.subtract(yt, err, out=err)
+            np.multiply(err, err, out=tmp)
+            sse += tmp
+            # new level = a (y - s_old) + (1 - a) lb
+            np.subtract(yt, s_old, out=tmp)
+            np.multiply(a, tmp, out=new_level)
+            np.multiply(one_a, lb, out=tmp)
+            new_level += tmp
+            # trend = b (new level - level) + (1 - b) trend
+            np.subtract(new_level, level, out=tmp)
+            tmp *= b_
+            trend *= one_b
+            trend += tmp
+            # season = g (y - lb) + (1 - g) s_old, written in place of s_old
+            np.subtract(yt, lb, out=tmp)
+            tmp *= g
+            s_old *= one_g
+            s_old += tmp
+            level, new_level = new_level, level
+        if (end - done) % 2:
+            buffers = (buffers[1], buffers[0], *buffers[2:])
+        done = end
+    level, _, trend, sse, *_ = buffers
     season = np.moveaxis(season, 0, 2)
     if single:
         return level[0], trend[0], season[0], sse[0]
@@ -124,15 +137,19 @@ def forecast(level: float, trend: float, season_row: np.ndarray, t_last: int, ho
 CHUNK = 32
 
 
-def _fit_chunk(ys: np.ndarray, m: int, horizon: int, fixed, grid: np.ndarray):
-    """Fit a stack of equal-length series; returns per-series arrays."""
+def _fit_chunk(ys: Sequence[np.ndarray], m: int, horizon: int, fixed, grid: np.ndarray):
+    """Fit several series together, the longest first; returns per-series arrays."""
     params = np.atleast_2d(np.array(fixed, dtype=float)) if fixed is not None else grid
-    level, trend, season, sse = run(ys, m, params)
+    lengths = np.array([len(y) for y in ys])
+    stack = np.zeros((len(ys), lengths[0]))
+    for row, y in zip(stack, ys):
+        row[: len(y)] = y
+    level, trend, season, sse = run(stack, m, params, lengths=lengths)
     best = np.zeros(len(ys), dtype=int) if fixed is not None else np.argmin(sse, axis=1)
     rows = np.arange(len(ys))
     lv, tr, se, ss = level[rows, best], trend[rows, best], season[rows, best], sse[rows, best]
     h = np.arange(1, horizon + 1)
-    yhat = lv[:, None] + h[None, :] * tr[:, None] + se[rows[:, None], (ys.shape[1] + h[None, :]) % m]
+    yhat = lv[:, None] + h[None, :] * tr[:, None] + se[rows[:, None], (lengths[:, None] + h[None, :]) % m]
     return params[best], lv, tr, ss, yhat
 
 
@@ -158,30 +175,26 @@ def _partition_fn(keys, m, horizon, fixed, min_train):
                     outs.append(pd.DataFrame([row]))
                 continue
             ready.append((key, y, origin))
-        by_len: dict[int, list] = {}
-        for item in ready:
-            by_len.setdefault(len(item[1]), []).append(item)
-        for items in by_len.values():
-            for i in range(0, len(items), CHUNK):
-                chunk = items[i : i + CHUNK]
-                ys = np.stack([c[1] for c in chunk])
-                params, lv, tr, ss, yhat = _fit_chunk(ys, m, horizon, fixed, grid)
-                n = len(chunk)
-                block = pd.DataFrame({
-                    "h": np.tile(np.arange(1, horizon + 1, dtype="int32"), n),
-                    "origin": np.repeat(np.array([c[2] for c in chunk]), horizon),
-                    "yhat": yhat.ravel(),
-                    "alpha": np.repeat(params[:, 0], horizon),
-                    "beta": np.repeat(params[:, 1], horizon),
-                    "gamma": np.repeat(params[:, 2], horizon),
-                    "level": np.repeat(lv, horizon),
-                    "trend": np.repeat(tr, horizon),
-                    "sse": np.repeat(ss, horizon),
-                    "status": "ok",
-                })
-                for j, k in enumerate(keys):
-                    block[k] = np.repeat(np.array([c[0][j] for c in chunk], dtype=object), horizon)
-                outs.append(block)
+        ready.sort(key=lambda item: -len(item[1]))
+        for i in range(0, len(ready), CHUNK):
+            chunk = ready[i : i + CHUNK]
+            params, lv, tr, ss, yhat = _fit_chunk([c[1] for c in chunk], m, horizon, fixed, grid)
+            n = len(chunk)
+            block = pd.DataFrame({
+                "h": np.tile(np.arange(1, horizon + 1, dtype="int32"), n),
+                "origin": np.repeat(np.array([c[2] for c in chunk]), horizon),
+                "yhat": yhat.ravel(),
+                "alpha": np.repeat(params[:, 0], horizon),
+                "beta": np.repeat(params[:, 1], horizon),
+                "gamma": np.repeat(params[:, 2], horizon),
+                "level": np.repeat(lv, horizon),
+                "trend": np.repeat(tr, horizon),
+                "sse": np.repeat(ss, horizon),
+                "status": "ok",
+            })
+            for j, k in enumerate(keys):
+                block[k] = np.repeat(np.array([c[0][j] for c in chunk], dtype=object), horizon)
+            outs.append(block)
         if not outs:
             return pd.DataFrame(columns=out_cols)
         return pd.concat(outs, ignore_index=True)[out_cols]
@@ -205,7 +218,7 @@ def holt_winters(
 
     Rows are hash-partitioned by series and sorted by ``(keys, ts)`` inside
     each partition; each partition is streamed through ``mapInPandas`` and up
-    to ``CHUNK`` complete series of equal length are fitted together, so a
+    to ``CHUNK`` complete series are fitted together, so a
     task never holds more than one batch plus one chunk in memory.
     """
     keys = list(keys)

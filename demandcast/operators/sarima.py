@@ -12,8 +12,9 @@ Fitting minimizes the conditional sum of squares over the six coefficients
 with damped Gauss-Newton (Levenberg-Marquardt) steps from a zero start.  A
 step that makes the residuals non-finite is rejected; a series whose fit
 never becomes finite is reported with status ``failed`` instead of failing
-the job.  Series of equal length are fitted together: the recursion over time
-runs once for a whole stack of them, and each keeps its own damping.
+the job.  Series are fitted together: the recursion over time runs once for a
+whole stack of them, and each keeps its own damping.  Since earlier ``w`` count
+as 0 anyway, zeros before a shorter series bring it to the length of the others.
 """
 
 from __future__ import annotations
@@ -74,7 +75,11 @@ def residuals(w: np.ndarray, c: np.ndarray, m: int) -> np.ndarray:
 def forecast(y: np.ndarray, c: np.ndarray, m: int, horizon: int) -> np.ndarray:
     """Point forecasts ``y[T+1..T+horizon]`` from whole training series (time last)."""
     y = np.asarray(y, dtype=float)
-    w = difference(y, m)
+    return _extend(y, difference(y, m), c, m, horizon)
+
+
+def _extend(y: np.ndarray, w: np.ndarray, c: np.ndarray, m: int, horizon: int) -> np.ndarray:
+    """Point forecasts from differenced series ``w`` and at least the last ``m + 1`` values ``y``."""
     e = residuals(w, c, m)
     p1, p2, q1, q2, sp, sq = np.moveaxis(np.asarray(c, dtype=float), -1, 0)
     ar = {1: p1, 2: p2, m: sp, m + 1: -p1 * sp, m + 2: -p2 * sp}
@@ -115,7 +120,16 @@ def fit(y: np.ndarray, m: int, max_iter: int = 60, tol: float = 1e-9):
         return _fit_stack(difference(y, m), m, max_iter, tol)
 
 
-def _fit_stack(w: np.ndarray, m: int, max_iter: int, tol: float):
+def stack_differences(ys: Sequence[np.ndarray], m: int) -> np.ndarray:
+    """The differenced series as rows that end together, with zeros before the shorter ones."""
+    rows = [difference(y, m) for y in ys]
+    out = np.zeros((len(rows), max(map(len, rows))))
+    for row, w in zip(out, rows):
+        row[len(row) - len(w) :] = w
+    return out
+
+
+def _fit_stack(w: np.ndarray, m: int, max_iter: int = 60, tol: float = 1e-9):
     h = 1e-6
     c = np.zeros((len(w), 6))
     r = residuals(w, c, m)
@@ -164,14 +178,14 @@ def _batch_fn(keys, m, horizon, fixed, min_train):
         return pd.DataFrame([] if fixed is not None else rows, columns=out_cols)
 
     def fit_chunk(series):
-        ys = np.stack([y for _, y, _ in series])
-        if fixed is None:
-            coef, css, ok = fit(ys, m)
-        else:
-            coef = np.tile(np.array(fixed, dtype=float), (len(ys), 1))
-            css, ok = np.square(residuals(difference(ys, m), coef, m)).sum(axis=1), np.ones(len(ys), dtype=bool)
+        w = stack_differences([y for _, y, _ in series], m)
         with np.errstate(all="ignore"):
-            yhat = forecast(ys, coef, m, horizon)
+            if fixed is None:
+                coef, css, ok = _fit_stack(w, m)
+            else:
+                coef = np.tile(np.array(fixed, dtype=float), (len(w), 1))
+                css, ok = np.square(residuals(w, coef, m)).sum(axis=1), np.ones(len(w), dtype=bool)
+            yhat = _extend(np.stack([y[-m - 1 :] for _, y, _ in series]), w, coef, m, horizon)
         ok = ok & np.isfinite(yhat).all(axis=1)
         done = [one for one, good in zip(series, ok) if good]
         out = {k: np.repeat(np.array([key[i] for key, _, _ in done], dtype=object), horizon) for i, k in enumerate(keys)}
@@ -183,7 +197,7 @@ def _batch_fn(keys, m, horizon, fixed, min_train):
         return [pd.DataFrame(out)[out_cols], without_forecast([one for one, good in zip(series, ok) if not good], "failed")]
 
     def fn(rows: pd.DataFrame) -> pd.DataFrame:
-        too_short, failed, by_length = [], [], {}
+        too_short, failed, ready = [], [], []
         for key, part in rows.groupby(keys, sort=False, dropna=False):
             y = part["y"].to_numpy(dtype=float)
             one = (key if isinstance(key, tuple) else (key,), y, part["ts"].iloc[-1])
@@ -192,11 +206,11 @@ def _batch_fn(keys, m, horizon, fixed, min_train):
             elif not np.all(np.isfinite(y)):
                 failed.append(one)
             else:
-                by_length.setdefault(len(y), []).append(one)
+                ready.append(one)
         outs = [without_forecast(too_short, "too_short"), without_forecast(failed, "failed")]
-        for series in by_length.values():
-            for i in range(0, len(series), CHUNK):
-                outs += fit_chunk(series[i : i + CHUNK])
+        ready.sort(key=lambda one: len(one[1]))
+        for i in range(0, len(ready), CHUNK):
+            outs += fit_chunk(ready[i : i + CHUNK])
         outs = [out for out in outs if len(out)]
         return pd.concat(outs, ignore_index=True) if outs else pd.DataFrame(columns=out_cols)
 

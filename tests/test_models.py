@@ -348,3 +348,21 @@ def test_models_fitted_together_equal_those_fitted_alone():
         np.testing.assert_array_equal(model.predict(xs[0]), alone.predict(xs[0]))
         np.testing.assert_array_equal(model.importance(), alone.importance())
     assert np.isnan(together[3].predict(xs[0])).all()
+
+
+@pytest.mark.parametrize("model, make, once", [(holt_winters, "_partition_fn", "run"), (sarima, "_batch_fn", "_fit_stack")])
+def test_series_of_any_length_are_fitted_in_one_pass(monkeypatch, model, make, once):
+    rng = np.random.default_rng(3)
+    rows = pd.concat([
+        pd.DataFrame({"k": f"s{n}", "ts": pd.date_range("2024-01-01", periods=n, freq="h"), "y": 50 + rng.normal(0, 5, n) + 9 * (np.arange(n) % 7)})
+        for n in (90, 61, 75, 75, 44)
+    ])
+    rows["k"] += (rows.index == 0).cumsum().astype(str)
+    passes, original = [], getattr(model, once)
+    monkeypatch.setattr(model, once, lambda *a, **b: passes.append(1) or original(*a, **b))
+    fit = getattr(model, make)(["k"], 7, 10, None, 20)
+    together = fit(rows).sort_values(["k", "h"], ignore_index=True)
+    assert len(passes) == 1
+    alone = pd.concat([fit(part) for _, part in rows.groupby("k")]).sort_values(["k", "h"], ignore_index=True)
+    assert len(together) == 50 and set(together["status"]) == {"ok"}
+    pd.testing.assert_frame_equal(together, alone, rtol=1e-6)
