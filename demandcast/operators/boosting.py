@@ -86,6 +86,46 @@ def _cuts(col: np.ndarray, max_bins: int) -> np.ndarray:
     return u[np.unique(np.linspace(1, len(u) - 1, max_bins).round().astype(int))]
 
 
+# Ordered rows that are added up one by one; the sums of whole piles are then added.
+PILE = 32
+
+
+def _units(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For models of so many rows, the unit of a slope and a number whose addition rounds a weight."""
+    magnitude = np.ceil(np.log2(sizes))
+    return 2.0 ** -(magnitude + 3), 1.5 * 2.0**magnitude
+
+
+def _cut_scores(below: np.ndarray, rows: np.ndarray, mean: np.ndarray, total: np.ndarray, p: BoostParams) -> np.ndarray:
+    """How good each cut is, from the sums below it; single precision is enough to choose one.
+
+    With slopes counted from the node's mean, the gain of a cut is one fraction.
+    """
+    left = np.rint(below)
+    score = (below - left).astype(np.float32)
+    left = left.astype(np.float32)
+    mean, total = mean.astype(np.float32), total.astype(np.float32)
+    small = None
+    if p.min_child_weight > 1 or p.l2 == 0:
+        small = np.minimum(left, rows - left) < max(1, p.min_child_weight)
+    left += np.float32(p.l2)
+    score -= mean * left
+    score *= score
+    left *= total - left
+    score /= left
+    if small is not None:
+        score[small] = 0
+    return score
+
+
+def _gain(below: np.ndarray, rows: np.ndarray, mean: np.ndarray, total: np.ndarray, p: BoostParams) -> np.ndarray:
+    """What the chosen cut of each node takes off the loss, in squared units of the slopes."""
+    left = np.rint(below)
+    weight = left + p.l2
+    best = (below - left - mean * weight) ** 2 / (weight * (total - weight))
+    return 0.5 * total * (best - mean * mean * p.l2 / (rows + p.l2))
+
+
 def fit(X: np.ndarray, y: np.ndarray, p: BoostParams) -> Booster:
     """Fit squared-error boosted trees on a dense, complete feature matrix."""
     return fit_many([np.asarray(X, dtype=float)], [np.asarray(y, dtype=float)], p)[0]
@@ -116,9 +156,10 @@ def fit_many(xs: Sequence[np.ndarray], ys: Sequence[np.ndarray], p: BoostParams)
     scale[scale == 0] = 1
     target = (np.concatenate(ys) - base[model_of]) / scale[model_of]
     # A row weighs 1 plus its slope in a unit so small that the slopes of a model never add up to a half:
-    # one sum then holds the number of rows and, after the point, their slopes.
-    unit = 2.0 ** -(np.ceil(np.log2(sizes)) + 3)
-    row_unit = unit[model_of]
+    # one sum then holds the number of rows and, after the point, their slopes.  Weights are rounded so that
+    # sums are exact: equally good cuts then tie, in whatever order the rows are added up.
+    unit, rounding = _units(sizes)
+    row_unit, row_rounding = unit[model_of], rounding[model_of]
 
     n_int = 2**p.depth - 1
     feat = np.full((models, p.n_trees, n_int), -1, dtype=np.int64)
@@ -131,6 +172,8 @@ def fit_many(xs: Sequence[np.ndarray], ys: Sequence[np.ndarray], p: BoostParams)
         rng = np.random.default_rng((p.seed, t))
         cols = np.sort(rng.permutation(n_features)[:n_cols])
         weight = 1 + (pred - target) * row_unit
+        weight += row_rounding
+        weight -= row_rounding
         if p.subsample < 1:
             weight *= (rng.random(sizes.max()) < p.subsample)[place]
         own_bins, weights = bins[cols], np.tile(weight, n_cols)
@@ -140,31 +183,19 @@ def fit_many(xs: Sequence[np.ndarray], ys: Sequence[np.ndarray], p: BoostParams)
             nodes, first_cell = np.arange(width), node * n_bins
             cells = own_bins + first_cell
             cells += np.arange(n_cols)[:, None] * (width * n_bins)
-            score = np.bincount(cells.ravel(), weights, n_cols * width * n_bins).reshape(n_cols, width, n_bins)
-            np.cumsum(score, axis=2, out=score)
-            whole = score[0, :, -1]
+            below = np.bincount(cells.ravel(), weights, n_cols * width * n_bins).reshape(n_cols, width, n_bins)
+            np.cumsum(below, axis=2, out=below)
+            whole = below[0, :, -1]
             rows = np.rint(whole)
             total = rows + 2 * p.l2
             mean = (whole - rows) / total
-            # With slopes counted from the node's mean, the gain of a cut is one fraction.
-            left = np.rint(score)
-            score -= left
-            small = None
-            if p.min_child_weight > 1 or p.l2 == 0:
-                small = np.minimum(left, rows[:, None] - left) < max(1, p.min_child_weight)
-            left += p.l2
-            score -= mean[:, None] * left
-            score *= score
-            left *= total[:, None] - left
-            score /= left
-            if small is not None:
-                score[small] = 0
-            cut = score.argmax(axis=2)
-            best = np.take_along_axis(score, cut[..., None], axis=2)[..., 0]
+            scores = _cut_scores(below, rows[:, None], mean[:, None], total[:, None], p)
+            cut = scores.argmax(axis=2)
+            best = np.take_along_axis(scores, cut[..., None], axis=2)[..., 0]
             c = best.argmax(axis=0)
             cut, best, j = cut[c, nodes], best[c, nodes], cols[c]
-            gain = 0.5 * total * (best - mean * mean * p.l2 / (rows + p.l2)) / np.repeat(unit, 2**d) ** 2
-            split = gain > 1e-8
+            gain = _gain(below[c, nodes, cut], rows, mean, total, p) / np.repeat(unit, 2**d) ** 2
+            split = (gain > 1e-8) & (best > 0)
             owner = nodes >> d
             level = slice(2**d - 1, 2 ** (d + 1) - 1)
             feat[:, t, level] = np.where(split, j, -1).reshape(models, -1)
@@ -181,10 +212,121 @@ def fit_many(xs: Sequence[np.ndarray], ys: Sequence[np.ndarray], p: BoostParams)
     return [Booster(base[m], feat[m], thr[m], leaf[m], p.depth, gain_sum[m], split_count[m]) for m in range(models)]
 
 
+def fit_targets(x: np.ndarray, targets: np.ndarray, p: BoostParams) -> list[Booster]:
+    """One model for each column of ``targets``, all learning from the same feature rows ``x``.
+
+    A target is NaN where its model does not learn from the row.  The models
+    are those that :func:`fit_many` gives, but the rows are put in order of
+    each feature once for all, and then added up for all models at a time.
+    """
+    n_rows, models = targets.shape
+    n_features = x.shape[1]
+    learns = ~np.isnan(targets)
+    sizes, place = learns.sum(axis=0), np.maximum(np.cumsum(learns, axis=0) - 1, 0)
+    cuts = [[_cuts(x[own, j], p.max_bins) for own in learns.T] for j in range(n_features)]
+    n_bins = 1 + max(len(c) for own in cuts for c in own)
+    cut_values = np.full((models, n_features, n_bins), np.inf)
+    # How many rows lie below each cut, and the place of each row in the order of a feature.
+    n_below = np.full((n_features, n_bins, models), n_rows)
+    rank = np.empty((n_features, n_rows), dtype=np.int32)
+    # The ordered rows stand in columns of PILE; a row of zeros fills the last one.
+    piles = -(-n_rows // PILE)
+    members = np.full((n_features, piles * PILE), n_rows)
+    for j, column in enumerate(x.T):
+        members[j, :n_rows] = np.argsort(column, kind="stable")
+        rank[j, members[j, :n_rows]] = np.arange(n_rows)
+        for m, own in enumerate(cuts[j]):
+            cut_values[m, j, : len(own)] = own
+            n_below[j, : len(own), m] = np.searchsorted(column[members[j, :n_rows]], own)
+    members = members.reshape(n_features, piles, PILE).transpose(0, 2, 1).reshape(n_features, -1)
+    pile, height = np.divmod(n_below - 1, PILE)
+
+    ys = [column[own] for column, own in zip(targets.T, learns.T)]
+    base = np.array([y.mean() for y in ys])
+    scale = np.array([np.abs(y - b).max() for y, b in zip(ys, base)])
+    scale[scale == 0] = 1
+    target = np.where(learns, (targets - base) / scale, 0)
+    unit, rounding = _units(sizes)
+
+    feat = np.full((models, p.n_trees, 2**p.depth - 1), -1, dtype=np.int64)
+    thr = np.full(feat.shape, np.inf)
+    leaf = np.zeros((models, p.n_trees, 2**p.depth))
+    gain_sum, split_count = np.zeros((models, n_features)), np.zeros((models, n_features))
+    n_cols = max(1, int(n_features * p.colsample))
+    pred = np.zeros(target.shape)
+    memory = np.empty(piles * PILE * models * max(1, 2**p.depth // 4))
+    for t in range(p.n_trees):
+        rng = np.random.default_rng((p.seed, t))
+        cols = np.sort(rng.permutation(n_features)[:n_cols])
+        weight = 1 + (pred - target) * unit
+        weight += rounding
+        weight -= rounding
+        weight *= learns
+        if p.subsample < 1:
+            weight *= (rng.random(sizes.max()) < p.subsample)[place]
+        inside, before = [np.ones(learns.shape, dtype=bool)], None
+        for d in range(p.depth):
+            # Only left children are added up; the rest of their parent's sums is the right child's.
+            lefts = inside[::2]
+            added = np.zeros((n_rows + 1, len(lefts), models))
+            for b, mask in enumerate(lefts):
+                np.multiply(weight, mask, out=added[:-1, b])
+            added = added.reshape(n_rows + 1, -1)
+            own_column = np.arange(added.shape[1]).reshape(-1, models)
+            ordered = memory[: piles * PILE * added.shape[1]].reshape(-1, added.shape[1])
+            below = np.empty((n_cols, n_bins, len(inside) * models))
+            cut, best = np.empty((n_cols, below.shape[2]), dtype=np.int64), np.empty((n_cols, below.shape[2]), dtype=np.float32)
+            for i, j in enumerate(cols):
+                added.take(members[j], axis=0, out=ordered, mode="clip")
+                sums = ordered.reshape(PILE, -1)
+                for low, high in zip(sums, sums[1:]):
+                    high += low
+                earlier = np.zeros((piles, added.shape[1]))
+                np.cumsum(sums[-1].reshape(piles, -1)[:-1], axis=0, out=earlier[1:])
+                at = pile[j][:, None] * added.shape[1] + own_column
+                found = earlier.take(at)
+                found += sums.take(at + height[j][:, None] * sums.shape[1])
+                if d:
+                    halves = below[i].reshape(n_bins, len(lefts), 2, models)
+                    halves[:, :, 0] = found
+                    np.subtract(before[i].reshape(found.shape), found, out=halves[:, :, 1])
+                else:
+                    below[i] = found[:, 0]
+                if i == 0:
+                    whole = below[0, -1]
+                    rows = np.rint(whole)
+                    total = rows + 2 * p.l2
+                    mean = (whole - rows) / total
+                scores = _cut_scores(below[i], rows, mean, total, p)
+                cut[i], best[i] = scores.argmax(axis=0), scores.max(axis=0)
+            before, nodes = below, np.arange(below.shape[2])
+            owner, c = nodes % models, best.argmax(axis=0)
+            cut, best, j = cut[c, nodes], best[c, nodes], cols[c]
+            left = below[c, cut, nodes]
+            gain = _gain(left, rows, mean, total, p) / unit[owner] ** 2
+            split = (gain > 1e-8) & (best > 0)
+            at = 2**d - 1 + nodes // models
+            feat[owner, t, at] = np.where(split, j, -1)
+            thr[owner, t, at] = np.where(split, cut_values[owner, j, cut], np.inf)
+            np.add.at(gain_sum, (owner[split], j[split]), gain[split])
+            np.add.at(split_count, (owner[split], j[split]), 1)
+            right = rank[j] >= np.where(split, n_below[j, cut, owner], n_rows)[:, None]
+            right = [mask & side.T for mask, side in zip(inside, right.reshape(-1, models, n_rows))]
+            inside = [side for mask, goes in zip(inside, right) for side in (mask ^ goes, goes)]
+        left = np.where(split, left, whole).reshape(-1, models)
+        whole = np.stack([left, whole.reshape(-1, models) - left], axis=1).reshape(-1, models)
+        rows = np.rint(whole)
+        step = (rows - whole) / unit / (rows + p.l2) * p.learning_rate
+        leaf[:, t] = (step * scale).T
+        leaf_of = sum(mask.view(np.uint8) * np.uint8(b) for b, mask in enumerate(inside))
+        pred += step.take(leaf_of * np.int64(models) + np.arange(models))
+    return [Booster(base[m], feat[m], thr[m], leaf[m], p.depth, gain_sum[m], split_count[m]) for m in range(models)]
+
+
 # -- grouped jobs ------------------------------------------------------------
 
-# Steps ahead whose direct models are fitted together, from one copy of the series.
-STEPS_PER_TASK = 8
+# Steps ahead whose direct models are fitted together, from one copy of the series; more would outgrow the caches.
+STEPS_PER_TASK = 24
 # Series whose models are fitted together.
 MODELS_AT_ONCE = 16
 
@@ -199,6 +341,14 @@ def _fit_all(tables: Sequence[tuple[np.ndarray, np.ndarray]], params: BoostParam
         return [None] if len(tables) == 1 else [model for table in tables for model in _fit_all([table], params)]
 
 
+def _fit_steps(x: np.ndarray, targets: np.ndarray, params: BoostParams) -> list[Booster | None]:
+    """A model for each column of targets, as in :func:`fit_targets`; None where it cannot be fitted."""
+    try:
+        return fit_targets(x, targets, params)
+    except Exception:
+        return _fit_all([(x[~np.isnan(column)], column[~np.isnan(column)]) for column in targets.T], params)
+
+
 def _key_schema(df: DataFrame, keys: Sequence[str]) -> str:
     return ", ".join(f"`{k}` {df.schema[k].dataType.simpleString()}" for k in keys)
 
@@ -235,14 +385,15 @@ def direct_forecast(
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
         base = {k: pdf[k].iloc[0] for k in gkeys} | {"origin": pdf["ts"].iloc[-1]}
         x, y = pdf[names].to_numpy(float), pdf["y"].to_numpy(float)
-        known = ~np.isnan(x).any(axis=1)
+        known = np.flatnonzero(~np.isnan(x).any(axis=1))
         start = int(pdf["_first"].iloc[0])
         steps = range(start, min(start + STEPS_PER_TASK, horizon + 1))
         rows = [{**base, "h": h, "yhat": None, "status": "too_short", "importance": None} for h in steps]
-        used = {h: known[:-h] & ~np.isnan(y[h:]) for h in steps}
-        fitted = [row for row in rows if used[row["h"]].any()]
-        models = _fit_all([(x[: -row["h"]][used[row["h"]]], y[row["h"] :][used[row["h"]]]) for row in fitted], params)
-        for row, model in zip(fitted, models):
+        later = known[:, None] + np.array(steps)
+        targets = np.where(later < len(y), y[np.minimum(later, len(y) - 1)], np.nan)
+        learns = ~np.isnan(targets).all(axis=0)
+        fitted = [row for row, any_target in zip(rows, learns) if any_target]
+        for row, model in zip(fitted, _fit_steps(x[known], targets[:, learns], params) if fitted else []):
             yhat = np.nan if model is None else float(model.predict(x[-1:])[0])
             if np.isfinite(yhat):
                 row.update(yhat=yhat, status="ok", importance=model.importance().tolist())

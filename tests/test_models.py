@@ -350,6 +350,34 @@ def test_models_fitted_together_equal_those_fitted_alone():
     assert np.isnan(together[3].predict(xs[0])).all()
 
 
+def test_models_on_the_same_rows_equal_those_fitted_alone():
+    rng = np.random.default_rng(6)
+    x = np.column_stack([rng.normal(size=150), rng.integers(0, 5, 150), np.repeat([0.0, 1.0], [149, 1])])
+    y = x[:, 0] * 3 + x[:, 1] + rng.normal(size=150)
+    targets = np.column_stack([y, np.append(y[9:], [np.nan] * 9), np.where(np.arange(150) == 70, y, np.nan), y * np.inf])
+    targets[40:60, 1] = np.nan
+    for params in (boosting.BoostParams(20, 3), boosting.BoostParams(20, 1, subsample=1, min_child_weight=4)):
+        together = boosting.fit_targets(x, targets, params)
+        for target, model in zip(targets.T[:3], together):
+            alone = boosting.fit(x[~np.isnan(target)], target[~np.isnan(target)], params)
+            np.testing.assert_array_equal(model.predict(x), alone.predict(x))
+            np.testing.assert_array_equal(model.importance(), alone.importance())
+        assert np.isnan(together[3].predict(x)).all()
+
+
+def test_steps_ahead_are_fitted_in_one_pass(spark, monkeypatch):
+    made = []
+    monkeypatch.setattr(boosting.grouped, "map_series", lambda df, keys, order, fn, *_: made.append((df, keys, fn)) or df.selectExpr("k", "1 h", "ts origin", "1D yhat", "'ok' status", "array(1D) importance"))
+    cfg = features.FeatureConfig(lags=(1, 2), widths=(), calendar=("hour",))
+    table = features.feature_table(_series_df(spark, _panel(n=1, hours=80)), ["k"], cfg)
+    boosting.direct_forecast(table, ["k"], cfg, boosting.BoostParams(4, 2), 24, 3600)
+    df, keys, fn = made[0]
+    passes, original = [], boosting.fit_targets
+    monkeypatch.setattr(boosting, "fit_targets", lambda *a: passes.append(1) or original(*a))
+    parts = [fn(part) for _, part in df.orderBy("ts").toPandas().groupby(keys)]
+    assert len(passes) == 1 and [h for part in parts for h in part["h"]] == list(range(1, 25))
+
+
 @pytest.mark.parametrize("model, make, once", [(holt_winters, "_partition_fn", "run"), (sarima, "_batch_fn", "_fit_stack")])
 def test_series_of_any_length_are_fitted_in_one_pass(monkeypatch, model, make, once):
     rng = np.random.default_rng(3)
